@@ -17,7 +17,10 @@ EXCHANGE_TZ = "America/New_York"
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
-_EPOCH_NTZ = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def wall_clock_micros(instant: Column, tz: str = EXCHANGE_TZ) -> Column:
@@ -27,7 +30,7 @@ def wall_clock_micros(instant: Column, tz: str = EXCHANGE_TZ) -> Column:
 
 def micros_to_ntz(micros: Column) -> Column:
     """Timestamp without time zone whose fields are ``micros`` after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
 def to_exchange_time(instant: Column, tz: str = EXCHANGE_TZ) -> Column:
@@ -37,7 +40,7 @@ def to_exchange_time(instant: Column, tz: str = EXCHANGE_TZ) -> Column:
 
 def ntz_micros(ntz: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ntz)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)
 
 
 def micros_of_day(ntz: Column) -> Column:
