@@ -8,11 +8,11 @@ minute) → :func:`fill_minutes`. :func:`null_audit` reports what the fill had t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.timecols import in_session, session_minute, to_exchange_time
-from marketpanel.operators.fill import fill_gaps
+from marketpanel.operators.fill import carry_across_segments, fill_gaps
 from marketpanel.schemas import PRICE_COLUMNS
 from marketpanel.sources.universe import normalized_members
 
@@ -102,8 +102,9 @@ def align_to_grid(
 ) -> DataFrame:
     """One row per (basket, grid minute, traded member), prices null where nothing traded.
 
-    Grid dates come from any landed symbol of the basket. The date × ticker frame per basket is built first (small), then exploded to minutes, so no
-    task expands a whole basket; the left join to the traded rows is an equi-join on the full key.
+    Grid dates come from any landed symbol of the basket. The date × ticker frame per basket
+    is built first (small), then exploded to minutes, so no task expands a whole basket; the
+    left join to the traded rows is an equi-join on the full key.
     """
     member_rows = session_rows.join(normalized_members(members), ["basket", "tic"], "left_semi")
     dates = session_rows.select("basket", "exchange_date").distinct()
@@ -135,10 +136,45 @@ def fill_minutes(aligned: DataFrame, backfill: bool = True) -> DataFrame:
     )
 
 
-def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True) -> DataFrame:
-    """Landed bars → dense regular-session panel (basket, exchange_time, exchange_date, tic, prices)."""
+def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
+                  open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES) -> DataFrame:
+    """Landed bars → dense regular-session panel (basket, exchange_time, exchange_date, tic, prices).
+
+    The same result as :func:`fill_minutes` of :func:`align_to_grid`, planned with one shuffle
+    of the minute rows: grid rows (no values) and traded rows are unioned, partitioned by
+    (basket, tic, exchange date) and sorted by time with a traded row just before its grid row.
+    A grid row then takes its minute's volume from the row before it, and carried values from
+    a forward fill; days are stitched by :func:`carry_across_segments`. The small date × ticker
+    frame is spread over (basket, tic, date) before the minutes are generated, so no task
+    generates a whole ticker's grid.
+    """
     rows = regular_session_rows(bars)
-    return fill_minutes(align_to_grid(rows, members), backfill=backfill)
+    member_rows = rows.join(normalized_members(members), ["basket", "tic"], "left_semi")
+    dates = rows.select("basket", "exchange_date").distinct()
+    tickers = member_rows.select("basket", "tic").distinct()
+    keys = ["basket", "tic", "exchange_date"]
+    frame = dates.join(tickers, "basket").repartition(*keys)
+    null = F.lit(None).cast("double")
+    grid = frame.select(
+        *keys, F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("minute_index")
+    ).select(
+        *keys,
+        session_minute(F.col("exchange_date"), F.col("minute_index"), open_).alias("exchange_time"),
+        *[null.alias(c) for c in PRICE_COLUMNS],
+        F.lit(1).alias("__grid"),
+    )
+    traded = member_rows.select(*keys, "exchange_time", *PRICE_COLUMNS, F.lit(0).alias("__grid"))
+    both = grid.unionByName(traded).repartition(*keys)
+    w = Window.partitionBy(*keys).orderBy("exchange_time", "__grid")
+    inside = w.rowsBetween(Window.unboundedPreceding, 0)
+    same_minute = F.lag("exchange_time").over(w) == F.col("exchange_time")
+    windowed = both.select(
+        *keys, "exchange_time", "__grid",
+        *[F.last(F.col(c), ignorenulls=True).over(inside).alias(f"__ff_{c}") for c in CARRY_COLUMNS],
+        *[F.coalesce(F.when(same_minute, F.lag(c).over(w)), F.lit(0.0)).alias(c) for c in ZERO_COLUMNS],
+    ).where(F.col("__grid") == 1)
+    panel = carry_across_segments(windowed, ["basket", "tic"], "exchange_date", "exchange_time", CARRY_COLUMNS, backfill)
+    return panel.select("basket", "exchange_time", "exchange_date", "tic", *PRICE_COLUMNS)
 
 
 def null_audit(session_rows: DataFrame, members: DataFrame, minutes: int = SESSION_MINUTES) -> DataFrame:

@@ -55,40 +55,61 @@ def fill_gaps(
             out = out.withColumns(filled)
         else:
             seg_keys = keys + [segment]
-            seg = df.groupBy(*seg_keys).agg(
-                *[_seg_last(c, order).alias(f"__last_{c}") for c in carry],
-                *[_seg_first(c, order).alias(f"__first_{c}") for c in carry],
-            )
-            before = Window.partitionBy(*keys).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
-            whole = Window.partitionBy(*keys).orderBy(segment).rowsBetween(
-                Window.unboundedPreceding, Window.unboundedFollowing
-            )
-            bounds = {}
-            for c in carry:
-                bounds[f"__carry_{c}"] = F.last(F.col(f"__last_{c}"), ignorenulls=True).over(before)
-                if backfill:
-                    bounds[f"__head_{c}"] = F.first(F.col(f"__first_{c}"), ignorenulls=True).over(whole)
-            seg = seg.withColumns(bounds).drop(*[f"__last_{c}" for c in carry], *[f"__first_{c}" for c in carry])
-
+            # force hash partitioning on every segment key: a child partitioned by the series
+            # keys alone would also satisfy the window and sort a whole series in one task
+            base = df.repartition(*seg_keys)
             inside = Window.partitionBy(*seg_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-            out = out.withColumns({f"__ff_{c}": F.last(F.col(c), ignorenulls=True).over(inside) for c in carry})
-            out = out.join(seg, seg_keys, "left")
-            filled = {}
-            for c in carry:
-                parts = [F.col(f"__ff_{c}"), F.col(f"__carry_{c}")]
-                if backfill:
-                    parts.append(F.col(f"__head_{c}"))
-                filled[c] = F.coalesce(*parts)
-            out = out.withColumns(filled).drop(
-                *[f"__ff_{c}" for c in carry],
-                *[f"__carry_{c}" for c in carry],
-                *([f"__head_{c}" for c in carry] if backfill else []),
-            )
+            out = base.withColumns({f"__ff_{c}": F.last(F.col(c), ignorenulls=True).over(inside) for c in carry})
+            out = carry_across_segments(out.drop(*carry), keys, segment, order, carry, backfill)
     if zero:
         out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in zero})
     return out.select(*df.columns)
 
 
+def carry_across_segments(
+    windowed: DataFrame,
+    keys: Sequence[str],
+    segment: str,
+    order: str,
+    carry: Sequence[str],
+    backfill: bool = True,
+) -> DataFrame:
+    """Complete a within-segment forward fill (columns ``__ff_<c>``, partitioned by keys +
+    segment) across segments: what is still null takes the last value of an earlier segment,
+    else (with ``backfill``) the first value of the series.
+
+    The per-segment table is aggregated on the windowed frame's own partitioning and joined
+    back on the same keys, so the large side is not shuffled again."""
+    keys = list(keys)
+    seg_keys = keys + [segment]
+    # the first and last non-null forward-filled values of a segment are its first and last
+    # non-null values
+    seg = windowed.groupBy(*seg_keys).agg(
+        *[_seg_last(f"__ff_{c}", order).alias(f"__last_{c}") for c in carry],
+        *[_seg_first(f"__ff_{c}", order).alias(f"__first_{c}") for c in carry],
+    )
+    before = Window.partitionBy(*keys).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys).orderBy(segment).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounds = {}
+    for c in carry:
+        bounds[f"__carry_{c}"] = F.last(F.col(f"__last_{c}"), ignorenulls=True).over(before)
+        if backfill:
+            bounds[f"__head_{c}"] = F.first(F.col(f"__first_{c}"), ignorenulls=True).over(whole)
+    seg = seg.withColumns(bounds).drop(*[f"__last_{c}" for c in carry], *[f"__first_{c}" for c in carry])
+    out = windowed.join(seg, seg_keys, "left")
+    filled = {}
+    for c in carry:
+        parts = [F.col(f"__ff_{c}"), F.col(f"__carry_{c}")]
+        if backfill:
+            parts.append(F.col(f"__head_{c}"))
+        filled[c] = F.coalesce(*parts)
+    return out.withColumns(filled).drop(
+        *[f"__ff_{c}" for c in carry],
+        *[f"__carry_{c}" for c in carry],
+        *([f"__head_{c}" for c in carry] if backfill else []),
+    )
+
+
 def null_cells(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """An aggregate expression counting the null cells of ``columns``."""
     columns = list(columns or df.columns)
