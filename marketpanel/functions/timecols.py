@@ -8,7 +8,6 @@ microseconds, so no step reads ``spark.sql.session.timeZone``.
 from __future__ import annotations
 
 import math
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ MICROS_PER_MINUTE = 60_000_000
 
 
 def _epoch_ntz() -> Column:
-    return F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # from text: a Python datetime literal would pass through the session time zone
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_micros(instant: Column, tz: str = EXCHANGE_TZ) -> Column:
