@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import bars as B
 from marketpanel.operators import clean as C
-from marketpanel.operators.fill import assert_no_nulls, fill_gaps
+from marketpanel.operators.fill import assert_no_nulls, fill_gaps, null_cells
 from marketpanel.operators.indicators import INDICATORS, add_indicators
-from marketpanel.operators.panel import dataset_profile, with_step
+from marketpanel.operators.panel import with_step
 from marketpanel.operators.state import state_vectors
 from marketpanel.schemas import PRICE_COLUMNS
 from marketpanel.sources.files import stage, write_panel
@@ -82,6 +82,15 @@ def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_minutes(_minutes(spark, tables_dir), _members(spark, tables_dir))
 
 
+def staged_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean panel written once to the shared folder (partitioned by basket) and read back.
+
+    Bar jobs use the panel three times (basket value, bar ids, cells); reading it back from
+    the written table cuts the lineage, so a lost executor recomputes from the table and the
+    cleaning shuffles run once."""
+    return stage(clean_panel(spark, tables_dir), spark, "minute-panel", partition_by=["basket"])
+
+
 def clean_minute_panel_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Clean, check that no null remains, write partitioned by basket and return the written panel."""
     panel = clean_panel(spark, tables_dir)
@@ -118,11 +127,11 @@ def _ids(spark: SparkSession, tables_dir: str, panel: DataFrame) -> DataFrame:
 
 
 def bar_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ids(spark, tables_dir, clean_panel(spark, tables_dir)).select("basket", "exchange_time", "running", "bar_id")
+    return _ids(spark, tables_dir, staged_panel(spark, tables_dir)).select("basket", "exchange_time", "running", "bar_id")
 
 
 def _cells(spark: SparkSession, tables_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    panel = panel if panel is not None else clean_panel(spark, tables_dir)
+    panel = panel if panel is not None else staged_panel(spark, tables_dir)
     return B.attach_bar_ids(panel, _ids(spark, tables_dir, panel))
 
 
@@ -189,7 +198,7 @@ def basket_bar_dataset_job(spark: SparkSession, tables_dir: str, out: str | None
     """Clean (written once to the shared folder, null-checked), cut bars, add the nine custom
     features and eight indicators, fill, and write one CSV dataset per basket in (bar_id, tic)
     order. Returns the written dataset; :func:`dataset_report` profiles it."""
-    panel = stage(clean_panel(spark, tables_dir), spark, "minute-panel", partition_by=["basket"])
+    panel = staged_panel(spark, tables_dir)
     assert_no_nulls(panel, PRICE_COLUMNS, "minute panel")
     dataset = stage(basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel))), spark, "bar-dataset")
     write_panel(dataset, out or scratch_path(spark, "bar-dataset-csv"), keys=["bar_id", "tic"], partition_by=["basket"])
@@ -197,15 +206,30 @@ def basket_bar_dataset_job(spark: SparkSession, tables_dir: str, out: str | None
 
 
 def dataset_report(dataset: DataFrame) -> DataFrame:
-    """Rows, columns, tickers, distinct dates, date range and null cells per basket dataset."""
-    return dataset_profile(dataset)
+    """(basket, rows, columns, tickers, dates, first_date, last_date, null_cells) of each basket's
+    bar dataset; one aggregate per basket."""
+    cols = [c for c in dataset.columns if c != "basket"]
+    return dataset.groupBy("basket").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.lit(len(cols)).cast("long").alias("columns"),
+        F.countDistinct("tic").cast("long").alias("tickers"),
+        F.countDistinct("date").cast("long").alias("dates"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        null_cells(dataset, cols).cast("long").alias("null_cells"),
+    )
+
+
+def bar_dataset_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every basket's finished bar dataset, as printed after a dataset build."""
+    panel = staged_panel(spark, tables_dir)
+    dataset = basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel)))
+    return dataset_report(dataset)
 
 
 def step_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dataset = basket_bar_frame(
-        clean_panel(spark, tables_dir),
-        _thresholds(spark, tables_dir, B.basket_dollar(clean_panel(spark, tables_dir))),
-    )
+    panel = staged_panel(spark, tables_dir)
+    dataset = basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel)))
     return with_step(dataset.select("basket", "bar_id", "tic", "date"), "basket", "date").select(
         "basket", "bar_id", "tic", "date", "step"
     )
@@ -214,8 +238,8 @@ def step_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_state_vectors_job(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """One model-input vector per (basket, step) of each basket's training slice: the request's
     own date range unless ``start``/``end`` (ISO text) are given."""
-    panel = clean_panel(spark, tables_dir)
-    dataset = basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel)))
+    panel = staged_panel(spark, tables_dir)
+    dataset = stage(basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel))), spark, "bar-dataset")
     req = _requests(spark, tables_dir).select("basket", "start_date", "end_date")
     sliced = dataset.join(req, "basket")
     lo = F.lit(start) if start else F.col("start_date")
