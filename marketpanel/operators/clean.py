@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.timecols import in_session, session_minute, to_exchange_time
-from marketpanel.operators.fill import carry_across_segments, fill_gaps
+from marketpanel.operators.fill import fill_gaps, first_present, last_present
 from marketpanel.schemas import PRICE_COLUMNS
 from marketpanel.sources.universe import normalized_members
 
@@ -136,44 +136,76 @@ def fill_minutes(aligned: DataFrame, backfill: bool = True) -> DataFrame:
     )
 
 
+def day_carry(member_rows: DataFrame, frame: DataFrame, backfill: bool = True) -> DataFrame:
+    """The value each carried column takes before the first bar of a (basket, tic, exchange_date).
+
+    That is the last value of an earlier date of the series, else (with ``backfill``) the first
+    value of the whole series, which then lies on or after the date. Computed from one
+    first/last row per traded day (combined map-side), completed to every date of ``frame`` and
+    windowed per series over dates only, so it is small next to the minutes.
+    """
+    seg_keys = ["basket", "tic", "exchange_date"]
+    traded_days = member_rows.groupBy(*seg_keys).agg(
+        *[last_present(c, "exchange_time").alias(f"__last_{c}") for c in CARRY_COLUMNS],
+        *[first_present(c, "exchange_time").alias(f"__first_{c}") for c in CARRY_COLUMNS],
+    )
+    days = frame.join(traded_days, seg_keys, "left")
+    series = Window.partitionBy("basket", "tic").orderBy("exchange_date")
+    before = series.rowsBetween(Window.unboundedPreceding, -1)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {}
+    for c in CARRY_COLUMNS:
+        prior = F.last(F.col(f"__last_{c}"), ignorenulls=True).over(before)
+        head = F.first(F.col(f"__first_{c}"), ignorenulls=True).over(whole)
+        carried[f"__carry_{c}"] = F.coalesce(prior, head) if backfill else prior
+    return days.select(*seg_keys, *[v.alias(k) for k, v in carried.items()])
+
+
 def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
                   open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES) -> DataFrame:
     """Landed bars → dense regular-session panel (basket, exchange_time, exchange_date, tic, prices).
 
     The same result as :func:`fill_minutes` of :func:`align_to_grid`, planned with one shuffle
-    of the minute rows: grid rows (no values) and traded rows are unioned, partitioned by
-    (basket, tic, exchange date) and sorted by time with a traded row just before its grid row.
-    A grid row then takes its minute's volume from the row before it, and carried values from
-    a forward fill; days are stitched by :func:`carry_across_segments`. The small date × ticker
-    frame is spread over (basket, tic, date) before the minutes are generated, so no task
-    generates a whole ticker's grid.
+    of the minute rows and no join back: grid rows (no values, but the day's carried values
+    from :func:`day_carry`) and traded rows are unioned, partitioned by (basket, tic, exchange
+    date) and sorted by time with a traded row just before its grid row. A grid row then takes
+    its minute's volume from the row before it, and prices from a forward fill within the day,
+    else the day's carried value. The date × ticker frame is spread over (basket, tic, date)
+    before the minutes are generated, so no task generates a whole ticker's grid.
     """
     rows = regular_session_rows(bars)
     member_rows = rows.join(normalized_members(members), ["basket", "tic"], "left_semi")
     dates = rows.select("basket", "exchange_date").distinct()
     tickers = member_rows.select("basket", "tic").distinct()
     keys = ["basket", "tic", "exchange_date"]
-    frame = dates.join(tickers, "basket").repartition(*keys)
+    frame = dates.join(tickers, "basket")
+    days = day_carry(member_rows, frame, backfill).repartition(*keys)
     null = F.lit(None).cast("double")
-    grid = frame.select(
-        *keys, F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("minute_index")
+    grid = days.select(
+        *keys, *[f"__carry_{c}" for c in CARRY_COLUMNS],
+        F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("minute_index"),
     ).select(
         *keys,
         session_minute(F.col("exchange_date"), F.col("minute_index"), open_).alias("exchange_time"),
         *[null.alias(c) for c in PRICE_COLUMNS],
+        *[f"__carry_{c}" for c in CARRY_COLUMNS],
         F.lit(1).alias("__grid"),
     )
-    traded = member_rows.select(*keys, "exchange_time", *PRICE_COLUMNS, F.lit(0).alias("__grid"))
+    traded = member_rows.select(
+        *keys, "exchange_time", *PRICE_COLUMNS,
+        *[null.alias(f"__carry_{c}") for c in CARRY_COLUMNS],
+        F.lit(0).alias("__grid"),
+    )
     both = grid.unionByName(traded).repartition(*keys)
     w = Window.partitionBy(*keys).orderBy("exchange_time", "__grid")
     inside = w.rowsBetween(Window.unboundedPreceding, 0)
     same_minute = F.lag("exchange_time").over(w) == F.col("exchange_time")
-    windowed = both.select(
+    panel = both.select(
         *keys, "exchange_time", "__grid",
-        *[F.last(F.col(c), ignorenulls=True).over(inside).alias(f"__ff_{c}") for c in CARRY_COLUMNS],
+        *[F.coalesce(F.last(F.col(c), ignorenulls=True).over(inside), F.col(f"__carry_{c}")).alias(c)
+          for c in CARRY_COLUMNS],
         *[F.coalesce(F.when(same_minute, F.lag(c).over(w)), F.lit(0.0)).alias(c) for c in ZERO_COLUMNS],
     ).where(F.col("__grid") == 1)
-    panel = carry_across_segments(windowed, ["basket", "tic"], "exchange_date", "exchange_time", CARRY_COLUMNS, backfill)
     return panel.select("basket", "exchange_time", "exchange_date", "tic", *PRICE_COLUMNS)
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _seg_last(c: str, order: str) -> Column:
+def last_present(c: str, order: str) -> Column:
+    """Aggregate: the non-null value of ``c`` that comes last by ``order`` (null if none)."""
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
 
 
-def _seg_first(c: str, order: str) -> Column:
+def first_present(c: str, order: str) -> Column:
+    """Aggregate: the non-null value of ``c`` that comes first by ``order`` (null if none)."""
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
 
 
@@ -85,8 +87,8 @@ def carry_across_segments(
     # the first and last non-null forward-filled values of a segment are its first and last
     # non-null values
     seg = windowed.groupBy(*seg_keys).agg(
-        *[_seg_last(f"__ff_{c}", order).alias(f"__last_{c}") for c in carry],
-        *[_seg_first(f"__ff_{c}", order).alias(f"__first_{c}") for c in carry],
+        *[last_present(f"__ff_{c}", order).alias(f"__last_{c}") for c in carry],
+        *[first_present(f"__ff_{c}", order).alias(f"__first_{c}") for c in carry],
     )
     before = Window.partitionBy(*keys).orderBy(segment).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys).orderBy(segment).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
