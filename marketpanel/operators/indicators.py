@@ -40,15 +40,33 @@ def bollinger_columns(keys, order, n: int = 20, k: float = 2.0) -> dict:
     return {"boll_ub": m + F.lit(k) * s, "boll_lb": m - F.lit(k) * s}
 
 
-def cci_column(keys, order, n: int = 30):
-    """(tp - mean) / (0.015 × mean absolute deviation about the frame's own mean); null when the
-    deviation is 0. The frame's values are collected (at most ``n``) and folded in the JVM."""
+def add_cci(df: DataFrame, keys, order, n: int = 30, name: str = "cci_30") -> DataFrame:
+    """Adds (tp - mean) / (0.015 × mean absolute deviation about the frame's own mean); null when
+    the deviation is 0. The frame is the current row and up to ``n - 1`` earlier rows, read as
+    ``lag(tp, k)`` (null outside the series, skipped like a null value; a frame without values
+    gives null). Sums run oldest first,
+    so the result is exactly the fold over the collected frame, without collecting; the mean is
+    its own projection so the deviation terms reference it instead of repeating it."""
     tp = (F.col("high") + F.col("low") + F.col("close")) / F.lit(3.0)
-    w = _last_n(keys, order, n)
-    frame = F.collect_list(tp).over(w)
-    mean = F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + x) / F.size(frame)
-    mad = F.aggregate(frame, F.lit(0.0), lambda acc, x: acc + F.abs(x - mean)) / F.size(frame)
-    return F.when(mad != 0, (tp - mean) / (F.lit(CCI_CONSTANT) * mad))
+    w = Window.partitionBy(*keys).orderBy(order)
+    lags = {f"__cci_{k}": F.lag(tp, k).over(w) for k in range(n - 1, 0, -1)}
+    lags["__cci_0"] = tp
+    frame = [F.col(c) for c in lags]
+    zero = F.lit(0.0)
+    size = sum((F.when(x.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for x in frame), F.lit(0))
+    total = zero
+    for x in frame:
+        total = total + F.coalesce(x, zero)
+    out = df.withColumns(lags).withColumns({"__cci_n": size, "__cci_mean": F.try_divide(total, size)})
+    dev = zero
+    for x in frame:
+        dev = dev + F.coalesce(F.abs(x - F.col("__cci_mean")), zero)
+    out = out.withColumn("__cci_mad", F.try_divide(dev, F.col("__cci_n")))
+    cci = F.when(
+        F.col("__cci_mad") != 0,
+        (F.col("__cci_0") - F.col("__cci_mean")) / (F.lit(CCI_CONSTANT) * F.col("__cci_mad")),
+    )
+    return out.withColumn(name, cci).drop(*lags, "__cci_n", "__cci_mean", "__cci_mad")
 
 
 def _ewm(x: np.ndarray, alpha: float) -> np.ndarray:
@@ -98,9 +116,9 @@ def add_indicators(df: DataFrame, keys: Sequence[str], order: str, names: Sequen
         cols.update({k: v for k, v in sma_columns(keys, order).items() if k in names})
     if "boll_ub" in names or "boll_lb" in names:
         cols.update({k: v for k, v in bollinger_columns(keys, order).items() if k in names})
-    if "cci_30" in names:
-        cols["cci_30"] = cci_column(keys, order)
     out = df.withColumns(cols) if cols else df
+    if "cci_30" in names:
+        out = add_cci(out, keys, order)
     ewm_names = [n for n in EWM_INDICATORS if n in names]
     if ewm_names:
         schema = StructType(list(out.schema.fields) + [StructField(n, DoubleType(), True) for n in EWM_INDICATORS])

@@ -121,9 +121,24 @@ def bar_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _thresholds(spark, tables_dir, dollar)
 
 
+def staged_bar_ids(panel: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Bar id of every grid minute of the accepted baskets, written to the shared folder.
+
+    The ids are joined back to the panel's cells; from a written table that join (and the
+    runtime filter Spark derives from it) reads a small scan instead of re-planning the basket
+    value, threshold and running-total stages in every branch."""
+    ids = B.bar_ids(B.basket_dollar(panel), thresholds)
+    return stage(ids, panel.sparkSession, "bar-ids")
+
+
+def staged_bar_stats(panel: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per (basket, bar_id, tic) bar columns and partial sums, aggregated from the cells once and
+    written, since bars, pooled features and indicators all start from them."""
+    return stage(B.bar_cell_stats(B.attach_bar_ids(panel, ids)), panel.sparkSession, "bar-stats")
+
+
 def _ids(spark: SparkSession, tables_dir: str, panel: DataFrame) -> DataFrame:
-    dollar = B.basket_dollar(panel)
-    return B.bar_ids(dollar, _thresholds(spark, tables_dir, dollar))
+    return staged_bar_ids(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel)))
 
 
 def bar_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +151,8 @@ def _cells(spark: SparkSession, tables_dir: str, panel: DataFrame | None = None)
 
 
 def _stats(spark: SparkSession, tables_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    return B.bar_cell_stats(_cells(spark, tables_dir, panel))
+    panel = panel if panel is not None else staged_panel(spark, tables_dir)
+    return staged_bar_stats(panel, _ids(spark, tables_dir, panel))
 
 
 def aggregate_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,10 +197,14 @@ def bar_indicators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def basket_bar_frame(panel: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The full per-(basket, bar_id, tic) dataset from a clean panel, before any write."""
-    dollar = B.basket_dollar(panel)
-    ids = B.bar_ids(dollar, thresholds)
-    stats = B.bar_cell_stats(B.attach_bar_ids(panel, ids))
+    """The full per-(basket, bar_id, tic) dataset from a clean panel; the bar ids and the bar
+    cell stats are written on the way (see :func:`staged_bar_ids`)."""
+    return bar_frame(staged_bar_stats(panel, staged_bar_ids(panel, thresholds)))
+
+
+def bar_frame(stats: DataFrame) -> DataFrame:
+    """Bars, pooled features, embeddings and indicators from the bar cell stats, then filled
+    per (basket, tic) in bar order."""
     bars = B.bars_only(stats)
     features = B.bar_features(stats)
     frame = B.day_embedding(B.time_embedding(bars)).join(features, ["basket", "bar_id"], "left")

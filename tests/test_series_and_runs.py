@@ -50,6 +50,37 @@ def test_macd_and_rsi_match_the_weighted_sum_definition(spark):
     assert got["macd"].iloc[0] == 0.0
 
 
+def brute_cci(tp, n=30):
+    out = []
+    for t in range(len(tp)):
+        frame = [v for v in tp[max(0, t - n + 1): t + 1] if v is not None]
+        if not frame:
+            out.append(None)
+            continue
+        mean = sum(frame) / len(frame)
+        mad = sum(abs(v - mean) for v in frame) / len(frame)
+        out.append(None if mad == 0 or tp[t] is None else (tp[t] - mean) / (0.015 * mad))
+    return out
+
+
+def test_cci_matches_the_frame_definition_with_odd_rows(spark):
+    rng = np.random.default_rng(11)
+    long = [float(v) for v in 50 + np.cumsum(rng.normal(size=75))]
+    flat = [5.0] * 4 + [6.0, 4.0]  # zero deviation first: no value until the price moves
+    rows = [("A", date(2024, 1, 1) + timedelta(days=i), c + 1.0, c - 1.0, c) for i, c in enumerate(long)]
+    rows += [("B", date(2024, 1, 1) + timedelta(days=i), c, c, c) for i, c in enumerate(flat)]
+    rows.append(("A", date(2023, 12, 31), None, 10.0, 11.0))  # a null high: skipped by later frames
+    df = spark.createDataFrame(rows, "tic string, date date, high double, low double, close double")
+    got = {(r["tic"], r["date"]): r["cci_30"] for r in add_indicators(df, ["tic"], "date", ["cci_30"]).collect()}
+    for tic in ("A", "B"):
+        series = sorted((r for r in rows if r[0] == tic), key=lambda r: r[1])
+        tp = [None if r[2] is None else (r[2] + r[3] + r[4]) / 3 for r in series]
+        expected = brute_cci(tp)
+        for r, e in zip(series, expected):
+            g = got[(tic, r[1])]
+            assert (g is None and e is None) or abs(g - e) <= 1e-9 * max(1.0, abs(e)), (tic, r[1], g, e)
+
+
 def test_unknown_indicator_fails(spark):
     with pytest.raises(ValueError):
         add_indicators(_daily(spark, {"A": [1, 2]}), ["tic"], "date", ["close_7_sma"])
