@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators import switching as S
 from marketpanel.operators.runs import performance_stats
+from marketpanel.sources.files import stage
 from marketpanel.sources.tables import read_table
 
 
@@ -17,6 +18,12 @@ def _schedule(spark, tables_dir) -> DataFrame:
     return S.switch_schedule(_curves(spark, tables_dir))
 
 
+def _staged_schedule(spark: SparkSession, curves: DataFrame) -> DataFrame:
+    """The replayed schedule written once to the shared folder, for jobs that read it in several
+    branches: each branch would otherwise replay the per-ensemble recurrence again."""
+    return stage(S.switch_schedule(curves), spark, "switch-schedule")
+
+
 def trailing_reward_job(spark, tables_dir):
     return S.trailing_reward(_curves(spark, tables_dir))
 
@@ -39,7 +46,7 @@ def sparse_action_job(spark, tables_dir):
 
 def route_actions_job(spark, tables_dir):
     return S.route_actions(
-        _schedule(spark, tables_dir),
+        _staged_schedule(spark, _curves(spark, tables_dir)),
         read_table(spark, tables_dir, "switch_actions"),
         read_table(spark, tables_dir, "switch_holdings"),
     )
@@ -47,14 +54,14 @@ def route_actions_job(spark, tables_dir):
 
 def selection_counts_job(spark, tables_dir):
     curves = _curves(spark, tables_dir)
-    return S.selection_counts(S.switch_schedule(curves), curves)
+    return S.selection_counts(_staged_schedule(spark, curves), curves)
 
 
 def strategy_switch_backtest_job(spark, tables_dir) -> DataFrame:
     """Per (ensemble, step): phase, leader, window, the followed account value and the
     ensemble's statistics (cumulative and annual return, volatility, Sharpe, drawdown)."""
     curves = _curves(spark, tables_dir)
-    followed = S.followed_equity(curves, S.switch_schedule(curves))
+    followed = stage(S.followed_equity(curves, _staged_schedule(spark, curves)), spark, "followed-equity")
     stats = performance_stats(
         followed.selectExpr("ensemble_id as path", "step as line", "account_value")
     ).withColumnRenamed("path", "ensemble_id")

@@ -195,6 +195,47 @@ def test_switch_schedule_matches_replay(spark):
             assert r["selections"] == sum(1 for x in rebal if x[2] == r["candidate"])
 
 
+def test_route_actions_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    steps, tics = 40, ["AAA", "BBB", "CCC"]
+    w = [list(1e6 + np.cumsum(rng.normal(0, 1000, size=steps))) for _ in range(5)]
+    schedule = brute_schedule(w)
+    curves = spark.createDataFrame(
+        [("e", j, i, date(2024, 1, 1) + timedelta(days=i), float(w[j][i])) for j in range(5) for i in range(steps)],
+        "ensemble_id string, candidate int, step long, date date, account_value double",
+    )
+    acts = {}
+    for j in range(5):
+        for i in range(steps):
+            draw = np.round(rng.uniform(-1, 1, size=3), 2)
+            if i % 9 == 0:
+                draw = -np.abs(draw) - 0.01  # every action negative: nothing is bought
+            if i % 7 == 0:
+                draw[2] = draw[0] = max(draw)  # a tie for the largest action goes to the first ticker
+            acts.update({(j, i, t): float(a) for t, a in zip(tics, draw)})
+    held = {(i, t): float(rng.integers(0, 3) * 100) for i in range(steps) for t in tics if rng.uniform() < 0.6}
+    actions = spark.createDataFrame([("e", j, i, t, a) for (j, i, t), a in acts.items()],
+                                    "ensemble_id string, candidate int, step long, tic string, action double")
+    holdings = spark.createDataFrame([("e", i, t, h) for (i, t), h in held.items()],
+                                     "ensemble_id string, step long, tic string, shares double")
+    got = {(r["step"], r["tic"]): (r["phase"], r["candidate"], r["final_action"])
+           for r in S.route_actions(S.switch_schedule(curves), actions, holdings).collect()}
+    assert len(got) == steps * len(tics)
+    for step, phase, leader, _ in schedule:
+        if phase == "warmup":
+            expected = {t: (phase, 0, acts[(0, step, t)]) for t in tics}
+        elif phase == "hold":
+            expected = {t: (phase, None, 0.0) for t in tics}
+        else:
+            vec = [acts[(leader, step, t)] for t in tics]
+            top = max(range(len(tics)), key=lambda k: (vec[k], -k))
+            expected = {t: (phase, leader, -held.get((step, t), 0.0) / 100) for t in tics}
+            if vec[top] >= 0:
+                expected[tics[top]] = (phase, leader, 1_000_000.0)
+        for t in tics:
+            assert got[(step, t)] == expected[t], (step, t, got[(step, t)], expected[t])
+
+
 def test_sparse_action_examples(spark):
     actions = spark.createDataFrame(
         [("e", 0, 1, "A", 0.1), ("e", 0, 1, "B", 0.7), ("e", 0, 1, "C", -0.2),
