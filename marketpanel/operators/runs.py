@@ -60,7 +60,10 @@ def run_labels(runs: DataFrame) -> DataFrame:
     k = F.col("__k")
     suffix = F.array_join(F.slice("__parts", -F.least(k, depth), F.least(k, depth)), "/")
     suffixes = with_k.withColumn("__suffix", suffix)
-    shared = suffixes.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("__k", "__suffix")))
+    # counted with a map-side-combined aggregate: a suffix that many runs share (a common
+    # experiment name) is one count row, not one window partition holding all those runs
+    counts = suffixes.groupBy("__k", "__suffix").agg(F.count(F.lit(1)).alias("__n"))
+    shared = suffixes.join(counts, ["__k", "__suffix"])
     unique = shared.where((F.col("__k") < F.size("__parts")) & (F.col("__n") == 1))
     best = unique.groupBy("path").agg(F.min_by("__suffix", "__k").alias("__label"))
     return chosen.join(best, "path", "left").select("path", F.coalesce("__label", "exp_dir").alias("label"))
