@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from marketpanel.operators.ledger import asof_close
+
 ALPHA = 0.3
 WINDOWS = (2, 5, 7)
 WARMUP = 10
@@ -226,25 +228,56 @@ def selection_counts(schedule: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def followed_equity(curves: DataFrame, schedule: DataFrame) -> DataFrame:
-    """(ensemble_id, step, date, phase, leader, window, account_value) of capital that follows
-    the schedule: it starts at candidate 0's first value and, at each step, earns the step
-    return of the candidate led after the previous step. Compounded as a running sum of log
-    returns, so each ensemble is one window pass."""
-    w = Window.partitionBy("ensemble_id", "candidate").orderBy("step")
-    rets = curves.withColumn("__ratio", F.col("account_value") / F.lag("account_value").over(w))
-    prev_leader = F.lag("leader").over(Window.partitionBy("ensemble_id").orderBy("step"))
-    sched = schedule.withColumn("__held", F.coalesce(prev_leader, F.lit(0)))
-    joined = sched.join(
-        rets.select("ensemble_id", "step", F.col("candidate").alias("__held"), "date", "__ratio"),
-        ["ensemble_id", "step", "__held"], "left",
-    )
-    start = curves.where(F.col("candidate") == 0).groupBy("ensemble_id").agg(
-        F.min_by("account_value", "step").alias("__start")
-    )
-    past = Window.partitionBy("ensemble_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    growth = F.exp(F.sum(F.coalesce(F.log(F.col("__ratio")), F.lit(0.0))).over(past))
-    return joined.join(start, "ensemble_id").select(
-        "ensemble_id", "step", "date", "phase", "leader", "window",
-        (F.col("__start") * growth).alias("account_value"),
+def executing_account(
+    holdings: DataFrame,
+    curves: DataFrame,
+    prices: DataFrame,
+    initial: float = 1_000_000.0,
+    cost: float = 0.001,
+) -> DataFrame:
+    """(ensemble_id, step, date, cash, account_value) of the account that executes the routed
+    orders, valued from its recorded holdings.
+
+    The trade at step i is the change from the holdings before step i to those before step
+    i + 1 (absent holdings are 0; the last step has no known trade), executed at the close of
+    the step's date with a proportional ``cost``. cash at step i = ``initial`` minus the signed
+    notional and costs of the trades of earlier steps; account_value = cash + holdings before
+    step i × close at the step's date. Prices are (date, tic, close), taken as of the date (the
+    latest close on or before it). A missing price that a trade needs makes cash null from then
+    on; one that a holding needs makes that step's value null.
+    """
+    keys = ["ensemble_id", "step", "tic"]
+    steps = curves.select("ensemble_id", "step", "date").dropDuplicates(["ensemble_id", "step"])
+    held = holdings.select(*keys, F.col("shares").alias("__held"))
+    upcoming = holdings.select(
+        "ensemble_id", (F.col("step") - 1).alias("step"), "tic", F.col("shares").alias("__next")
+    )
+    continues = steps.select("ensemble_id", (F.col("step") - 1).alias("step"))
+    trades = (
+        held.join(upcoming, keys, "full")
+        .join(continues, ["ensemble_id", "step"], "left_semi")
+        .select(*keys, (F.coalesce("__next", F.lit(0.0)) - F.coalesce("__held", F.lit(0.0))).alias("__trade"))
+    )
+    cells = (
+        held.join(trades, keys, "full")
+        .join(steps, ["ensemble_id", "step"])
+        .select(*keys, "date", F.coalesce("__held", F.lit(0.0)).alias("__held"), F.coalesce("__trade", F.lit(0.0)).alias("__trade"))
+    )
+    priced = cells.join(asof_close(cells, prices), ["tic", "date"], "left")
+    notional = F.col("__trade") * F.col("price")
+    per_step = priced.groupBy("ensemble_id", "step").agg(
+        F.sum(F.when(F.col("__trade") != 0, notional + F.lit(cost) * F.abs(notional))).alias("__flow"),
+        F.count_if((F.col("__trade") != 0) & F.col("price").isNull()).alias("__flow_missing"),
+        F.sum(F.when(F.col("__held") != 0, F.col("__held") * F.col("price"))).alias("__value"),
+        F.count_if((F.col("__held") != 0) & F.col("price").isNull()).alias("__value_missing"),
+    )
+    earlier = Window.partitionBy("ensemble_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = steps.join(per_step, ["ensemble_id", "step"], "left")
+    spent = F.coalesce(F.sum(F.coalesce("__flow", F.lit(0.0))).over(earlier), F.lit(0.0))
+    broken = F.coalesce(F.sum("__flow_missing").over(earlier), F.lit(0)) > 0
+    cash = F.when(~broken, F.lit(initial) - spent)
+    return timeline.withColumn("cash", cash).select(
+        "ensemble_id", "step", "date", "cash",
+        F.when(F.coalesce("__value_missing", F.lit(0)) == 0, F.col("cash") + F.coalesce("__value", F.lit(0.0)))
+        .alias("account_value"),
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpanel.operators import switching as S
+from marketpanel.operators.panel import unique_daily
 from marketpanel.operators.runs import performance_stats
 from marketpanel.sources.files import stage
 from marketpanel.sources.tables import read_table
@@ -58,11 +60,27 @@ def selection_counts_job(spark, tables_dir):
 
 
 def strategy_switch_backtest_job(spark, tables_dir) -> DataFrame:
-    """Per (ensemble, step): phase, leader, window, the followed account value and the
-    ensemble's statistics (cumulative and annual return, volatility, Sharpe, drawdown)."""
+    """Per (ensemble, step): phase, leader and window of the replayed schedule, the executing
+    account's cash and value (its recorded holdings valued at daily closes), and per ensemble the
+    number of rebalances and the statistics of that value (cumulative and annual return,
+    volatility, Sharpe ratio, maximum drawdown)."""
     curves = _curves(spark, tables_dir)
-    followed = stage(S.followed_equity(curves, _staged_schedule(spark, curves)), spark, "followed-equity")
+    schedule = _staged_schedule(spark, curves)
+    prices = unique_daily(read_table(spark, tables_dir, "daily_bars")).select("date", "tic", "close")
+    account = stage(
+        S.executing_account(read_table(spark, tables_dir, "switch_holdings"), curves, prices),
+        spark, "switch-account",
+    )
     stats = performance_stats(
-        followed.selectExpr("ensemble_id as path", "step as line", "account_value")
+        account.selectExpr("ensemble_id as path", "step as line", "account_value")
     ).withColumnRenamed("path", "ensemble_id")
-    return followed.join(stats, "ensemble_id")
+    counts = S.selection_counts(schedule, curves).groupBy("ensemble_id").agg(F.max("total").alias("rebalances"))
+    return (
+        schedule.join(account, ["ensemble_id", "step"])
+        .join(counts, "ensemble_id", "left")
+        .join(stats, "ensemble_id", "left")
+        .select(
+            "ensemble_id", "step", "date", "phase", "leader", "window", "cash", "account_value", "rebalances",
+            "cumulative_return", "annual_return", "annual_volatility", "sharpe", "max_drawdown",
+        )
+    )

@@ -236,6 +236,46 @@ def test_route_actions_match_brute_force(spark):
             assert got[(step, t)] == expected[t], (step, t, got[(step, t)], expected[t])
 
 
+def test_executing_account_values_recorded_holdings(spark):
+    days = [date(2024, 1, 1) + timedelta(days=i) for i in range(5)]
+    curves = spark.createDataFrame(
+        [("e", j, i, days[i], 1e6) for j in range(2) for i in range(5)],
+        "ensemble_id string, candidate int, step long, date date, account_value double",
+    )
+    held = {0: {"A": 0.0, "B": 0.0}, 1: {"A": 10.0}, 2: {"A": 10.0, "B": 5.0}, 3: {"A": 0.0, "B": 5.0}, 4: {"A": 2.0, "B": 5.0}}
+    holdings = spark.createDataFrame([("e", i, t, v) for i, d in held.items() for t, v in d.items()],
+                                     "ensemble_id string, step long, tic string, shares double")
+    close = {("A", 0): 100.0, ("A", 1): 110.0, ("A", 3): 90.0, ("A", 4): 95.0,  # no row on day 2: as of day 1
+             ("B", 0): 50.0, ("B", 1): 52.0, ("B", 2): 51.0, ("B", 3): 49.0, ("B", 4): 48.0}
+    prices = spark.createDataFrame([(days[i], t, c) for (t, i), c in close.items()], "date date, tic string, close double")
+
+    def price(t, i):
+        return close.get((t, i), close.get((t, i - 1)))
+
+    cash, expected = 1e6, {}
+    for i in range(5):
+        value = sum(held[i].get(t, 0.0) * price(t, i) for t in "AB")
+        expected[i] = (cash, cash + value)
+        if i < 4:
+            for t in "AB":
+                n = (held[i + 1].get(t, 0.0) - held[i].get(t, 0.0)) * price(t, i)
+                cash -= n + 0.001 * abs(n)
+    got = {r["step"]: (r["cash"], r["account_value"]) for r in S.executing_account(holdings, curves, prices).collect()}
+    assert sorted(got) == list(range(5))
+    for i in range(5):
+        assert np.allclose(got[i], expected[i]), (i, got[i], expected[i])
+
+    # a ticker without any price, bought at step 2: cash breaks from step 3 on
+    schema = "ensemble_id string, step long, tic string, shares double"
+    bought = holdings.unionByName(spark.createDataFrame([("e", 3, "C", 1.0), ("e", 4, "C", 1.0)], schema))
+    got2 = {r["step"]: (r["cash"], r["account_value"]) for r in S.executing_account(bought, curves, prices).collect()}
+    assert got2[2] == got[2] and got2[3] == (None, None) and got2[4] == (None, None)
+    # held throughout and never traded: cash is intact, the values are unknown
+    kept = holdings.unionByName(spark.createDataFrame([("e", i, "C", 1.0) for i in range(5)], schema))
+    got3 = {r["step"]: (r["cash"], r["account_value"]) for r in S.executing_account(kept, curves, prices).collect()}
+    assert all(got3[i] == (got[i][0], None) for i in range(5))
+
+
 def test_sparse_action_examples(spark):
     actions = spark.createDataFrame(
         [("e", 0, 1, "A", 0.1), ("e", 0, 1, "B", 0.7), ("e", 0, 1, "C", -0.2),
