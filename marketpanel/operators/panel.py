@@ -38,24 +38,32 @@ def vix_series(market: DataFrame, name: str = "vix") -> DataFrame:
     return market.where((F.col("series") == F.lit(name)) & F.col("value").isNotNull()).select("date", "value")
 
 
-def attach_market_series(rows: DataFrame, market: DataFrame, name: str = "vix") -> DataFrame:
+def attach_market_series(rows: DataFrame, market: DataFrame, name: str = "vix",
+                         dates: DataFrame | None = None) -> DataFrame:
     """Adds ``name``: the series' value at the row's date, else the latest earlier known value,
     else the earliest later one.
 
     The as-of lookup runs on a date table (the rows' distinct dates and the series' dates),
-    bounded by the calendar, then joins back on date."""
+    bounded by the calendar, then joins back on date. ``dates``, when given, is a cheaper frame
+    with the same dates as ``rows`` to take them from."""
     series = vix_series(market, name)
-    needed = rows.select("date").distinct()
+    needed = (dates if dates is not None else rows).select("date").distinct()
     dates = needed.join(series, "date", "full_outer").withColumn("__s", F.lit(name))
     filled = fill_gaps(dates, keys=["__s"], order="date", carry=["value"], segment=None)
     lookup = filled.join(needed, "date", "left_semi").select("date", F.col("value").alias(name))
     return rows.join(F.broadcast(lookup), "date", "left")
 
 
-def densify(rows: DataFrame, values: Sequence[str], by: str = "basket", fill: float = 0.0) -> DataFrame:
-    """Every seen date × every delivered ticker per universe; missing values become ``fill``."""
-    dates = rows.select(by, "date").distinct()
-    tickers = rows.select(by, "tic").distinct()
+def densify(rows: DataFrame, values: Sequence[str], by: str = "basket", fill: float = 0.0,
+            keys: DataFrame | None = None) -> DataFrame:
+    """Every seen date × every delivered ticker per universe; missing values become ``fill``.
+
+    ``keys`` (by, date, tic), when given, supplies the dates and tickers instead of ``rows``: a
+    frame with the same keys that is cheaper to read, so the values' own stages (pandas passes
+    Spark cannot prune) run once."""
+    source = keys if keys is not None else rows
+    dates = source.select(by, "date").distinct()
+    tickers = source.select(by, "tic").distinct()
     frame = dates.join(tickers, by)
     out = frame.join(rows.select(by, "date", "tic", *values), [by, "date", "tic"], "left")
     return out.fillna(fill, subset=list(values))
@@ -73,14 +81,14 @@ def daily_panel_dataset(rows: DataFrame, market: DataFrame, lookback: int = 252)
     base = rows.select("basket", "date", "tic", "open", "high", "low", "close", "volume")
     ind = add_indicators(base, keys=["basket", "tic"], order="date")
     ind = fill_gaps(ind, keys=["basket", "tic"], order="date", carry=list(INDICATORS), segment=None)
-    ind = attach_market_series(ind, market, "vix")
+    ind = attach_market_series(ind, market, "vix", dates=base)
     turb = turbulence(base.select("basket", "date", "tic", "close"), by="basket", lookback=lookback)
     delivered = ind.join(turb, ["basket", "date"], "left").withColumns({
         "day": F.weekday(F.col("date")).cast("double"),
         "volume": F.coalesce(F.col("volume"), F.lit(0.0)),
     })
     values = ["close", "high", "low", "open", "volume", "day", *INDICATORS, "vix", "turbulence"]
-    return densify(delivered, values).select("basket", "date", "tic", *values)
+    return densify(delivered, values, keys=base).select("basket", "date", "tic", *values)
 
 
 def date_split(df: DataFrame, start: str, end: str, by: str = "basket", date_col: str = "date") -> DataFrame:
