@@ -14,7 +14,8 @@ from marketpanel.schemas import BASKET_REQUESTS
 from marketpanel.sources.files import read_panel, write_panel
 from marketpanel.sources.ingest import ingest_chunks, plan_chunks, read_store
 from marketpanel.sources.tables import read_table
-from marketpanel.streaming.incremental import read_store as read_current, start_incremental_ingest
+from marketpanel.streaming.incremental import merge_batch, start_incremental_ingest
+from marketpanel.streaming.incremental import read_store as read_current
 
 
 def _requests(spark, rows):
@@ -83,6 +84,16 @@ def test_streaming_upsert_survives_a_restart(spark, data_root, scratch_dir):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_replayed_batch_leaves_the_store_unchanged(spark, data_root, scratch_dir):
+    rows = read_table(spark, os.path.join(data_root, "odd"), "minute_bars")
+    store, staging = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "staging")
+    merge_batch(rows, 0, store, staging)
+    first = sorted(read_current(spark, store).collect())
+    merge_batch(rows, 0, store, staging)  # the same batch again, as after a failure before its commit
+    assert sorted(read_current(spark, store).collect()) == first
+    assert len(first) == chunk_dedup(rows).count()
+
+
 def test_panel_csv_round_trip_with_and_without_index(spark, scratch_dir):
     df = spark.createDataFrame(
         [("u", date(2024, 1, 2), "A", 1.0 / 3.0), ("u", date(2024, 1, 3), "A", 1e-17), ("v", date(2024, 1, 2), "B", None)],
