@@ -9,6 +9,7 @@ from marketpanel.operators.ledger import value_ledger
 from marketpanel.operators.panel import unique_daily
 from marketpanel.session import scratch_path
 from marketpanel.sources.files import write_panel
+from marketpanel.sources.runfiles import read_equity_files, read_progress_logs
 from marketpanel.sources.tables import read_table
 
 
@@ -70,3 +71,18 @@ def write_ledger_results(spark, tables_dir) -> str:
     path = scratch_path(spark, "ledger-results")
     ledger_valuation_job(spark, tables_dir, out=path)
     return path
+
+
+def compare_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """The run comparison of the ``results.csv`` files found under ``root`` on disk."""
+    return R.run_comparison(read_equity_files(spark, root))
+
+
+def report_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """Performance statistics of every ``results.csv`` file found under ``root`` on disk."""
+    return R.performance_stats(read_equity_files(spark, root))
+
+
+def curves_of_log_files(spark: SparkSession, root: str, smooth: int = 1) -> DataFrame:
+    """Smoothed training curves of the ``progress.csv`` logs found under ``root`` on disk."""
+    return R.metric_curves(R.metric_log_long(read_progress_logs(spark, root)), smooth)
