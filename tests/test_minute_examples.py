@@ -151,3 +151,44 @@ def test_bar_laws_on_shared_tables(spark, data_root):
     assert abs(bars.agg(F.sum("volume")).first()[0] - accepted.agg(F.sum("volume")).first()[0]) < 1e-6
     feats = B.bar_features(stats)
     assert feats.where("hhi < 0 or hhi > 1 + 1e-12").count() == 0
+
+
+def test_clean_panel_matches_brute_force_over_sparse_days(spark):
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(3)
+    days = [datetime(2025, 1, d, 14, 30, tzinfo=UTC) for d in (6, 7, 8, 9)]  # 09:30 New York
+    rows, trades = [], {}
+    for tic, active in (("AAA", (0, 1, 2, 3)), ("BBB", (3,)), ("CCC", (0, 2))):
+        for d in active:
+            for minute in rng.sample(range(391), 6):
+                price = round(rng.uniform(5, 50), 2)
+                vwap = None if rng.random() < 0.3 else price + 0.5
+                volume = None if rng.random() < 0.2 else float(rng.randint(1, 9))
+                row = list(minute_row("b", tic, days[d] + timedelta(minutes=minute), price, volume=volume))
+                row[12] = vwap
+                rows.append(tuple(row))
+                trades[(tic, d, minute)] = (price, price + 1, price - 1, price, volume, 2.0, vwap)
+    m = members(spark, [("b", "AAA", 0), ("b", "BBB", 1), ("b", "CCC", 2)])
+    got = {(r["tic"], r["exchange_time"]): tuple(r[c] for c in ("open", "high", "low", "close", "volume", "trade_count", "vwap"))
+           for r in C.clean_minutes(frame(spark, rows), m).collect()}
+    for tic in ("AAA", "BBB", "CCC"):
+        series = [trades.get((tic, d, minute)) for d in range(4) for minute in range(391)]
+        filled = []
+        for k in range(7):
+            col = [s[k] if s else None for s in series]
+            if k in (4, 5):
+                filled.append([0.0 if v is None else v for v in col])
+                continue
+            last = None
+            for i, v in enumerate(col):
+                last = v if v is not None else last
+                col[i] = last
+            nxt = next(v for v in col if v is not None)
+            filled.append([nxt if v is None else v for v in col])
+        for i in range(4 * 391):
+            d, minute = divmod(i, 391)
+            key = (tic, datetime(2025, 1, 6 + d, 9, 30) + timedelta(minutes=minute))
+            assert got[key] == tuple(f[i] for f in filled), (key, got[key])
+    assert len(got) == 3 * 4 * 391
