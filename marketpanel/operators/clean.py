@@ -174,7 +174,12 @@ def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
     before the minutes are generated, so no task generates a whole ticker's grid.
     """
     rows = regular_session_rows(bars)
-    member_rows = rows.join(normalized_members(members), ["basket", "tic"], "left_semi")
+    # the date is never null (the timestamp is not); stated here, the traded rows and the
+    # per-day carry table plan the same deduplicated scan, which Spark then runs once (the
+    # carry table's join would otherwise add this filter to its own copy only)
+    member_rows = rows.join(normalized_members(members), ["basket", "tic"], "left_semi").where(
+        F.col("exchange_date").isNotNull()
+    )
     dates = rows.select("basket", "exchange_date").distinct()
     tickers = member_rows.select("basket", "tic").distinct()
     keys = ["basket", "tic", "exchange_date"]
