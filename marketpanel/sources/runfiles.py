@@ -28,21 +28,13 @@ TIMESTEPS = "time_total_timesteps"
 FPS = "time_fps"
 
 
-def _listed(spark: SparkSession, root: str, name: str, fmt: str, options: dict | None = None, schema=None):
-    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", name)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.format(fmt).load(root)
-
-
 def file_headers(spark: SparkSession, root: str, name: str) -> dict[str, list[str]]:
     """Header columns of every file called ``name`` under ``root``, by path.
 
     One text scan: the first line of each file is the line with the smallest row id in the
     file's first split. The result has one entry per file."""
-    lines = _listed(spark, root, name, "text").select(
+    listed = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", name).text(root)
+    lines = listed.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"),
