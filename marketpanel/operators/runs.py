@@ -77,11 +77,12 @@ def progress_axis(points: DataFrame) -> DataFrame:
     """(path, line, x_date, x_frac): the date text as wall-clock time ('yyyy-MM-dd HH:mm:ss' or
     'yyyy-MM-dd'; an impossible date gives null) and i / (n - 1), 0 for a one-point run."""
     parsed = F.col("date").try_cast("timestamp_ntz")
-    w = _run_window()
-    i = F.row_number().over(w) - 1
-    n = F.count(F.lit(1)).over(Window.partitionBy("path"))
+    i = F.row_number().over(_run_window()) - 1
+    # the point count is a map-side-combined aggregate, not a window buffering the whole run
+    sizes = points.groupBy("path").agg(F.count(F.lit(1)).alias("__n"))
+    n = F.col("__n")
     x_frac = F.when(n > 1, i / (n - 1)).otherwise(F.lit(0.0))
-    return points.select(
+    return points.join(sizes, "path").select(
         "path", "line",
         parsed.alias("x_date"),
         x_frac.cast("double").alias("x_frac"),
@@ -90,8 +91,10 @@ def progress_axis(points: DataFrame) -> DataFrame:
 
 def cumulative_return(points: DataFrame) -> DataFrame:
     """(path, line, cum_return) = (value / value at the first line - 1) × 100."""
-    first = F.first("account_value").over(_run_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return points.select(
+    # the value at the smallest line, as a map-side-combined aggregate joined back
+    firsts = points.groupBy("path").agg(F.min_by("account_value", "line").alias("__first"))
+    first = F.col("__first")
+    return points.join(firsts, "path").select(
         "path", "line",
         ((F.try_divide(F.col("account_value"), F.when(first != 0, first)) - 1) * 100).alias("cum_return"),
     )
