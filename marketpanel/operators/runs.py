@@ -69,20 +69,75 @@ def run_labels(runs: DataFrame) -> DataFrame:
     return chosen.join(best, "path", "left").select("path", F.coalesce("__label", "exp_dir").alias("label"))
 
 
-def _run_window(order: str = "line"):
-    return Window.partitionBy("path").orderBy(order)
+SEGMENT_LINES = 1 << 16
 
 
-def progress_axis(points: DataFrame) -> DataFrame:
+# Running values along a run are computed per segment of ``segment_lines`` consecutive lines and
+# completed from a one-row-per-segment table windowed over the run's segments, so no task sorts
+# a whole result file however long it is.
+
+def _segmented(points: DataFrame, segment_lines: int) -> DataFrame:
+    return points.withColumn("__seg", F.floor(F.col("line") / F.lit(segment_lines)).cast("long"))
+
+
+def _in_segment():
+    return Window.partitionBy("path", "__seg").orderBy("line")
+
+
+def _earlier_segments():
+    return Window.partitionBy("path").orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_running_peak(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """Adds ``__peak``: the largest non-null account_value at lines up to and including the row."""
+    s = _segmented(points, segment_lines)
+    inside = F.max("account_value").over(_in_segment().rowsBetween(Window.unboundedPreceding, 0))
+    segs = s.groupBy("path", "__seg").agg(F.max("account_value").alias("__seg_max"))
+    prior = segs.select("path", "__seg", F.max("__seg_max").over(_earlier_segments()).alias("__prior"))
+    return (
+        s.withColumn("__inside", inside).join(prior, ["path", "__seg"])
+        .withColumn("__peak", F.greatest("__inside", "__prior"))
+        .drop("__inside", "__prior", "__seg")
+    )
+
+
+def with_point_index(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """Adds ``__i``: the row's position in its run in line order, from 0."""
+    s = _segmented(points, segment_lines)
+    segs = s.groupBy("path", "__seg").agg(F.count(F.lit(1)).alias("__n"))
+    prior = segs.select("path", "__seg", F.coalesce(F.sum("__n").over(_earlier_segments()), F.lit(0)).alias("__prior"))
+    return (
+        s.withColumn("__inside", F.row_number().over(_in_segment()))
+        .join(prior, ["path", "__seg"])
+        .withColumn("__i", (F.col("__prior") + F.col("__inside") - 1).cast("long"))
+        .drop("__inside", "__prior", "__seg")
+    )
+
+
+def with_previous_value(values: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """Adds ``__prev``: the account_value of the run's previous row in line order (rows with a
+    value only, so it is the previous non-null value); null on the first row."""
+    s = _segmented(values, segment_lines)
+    segs = s.groupBy("path", "__seg").agg(F.max_by("account_value", "line").alias("__seg_last"))
+    prior = segs.select("path", "__seg", F.last("__seg_last", ignorenulls=True).over(_earlier_segments()).alias("__prior"))
+    return (
+        s.withColumn("__inside", F.lag("account_value").over(_in_segment()))
+        .join(prior, ["path", "__seg"])
+        .withColumn("__prev", F.coalesce("__inside", "__prior"))
+        .drop("__inside", "__prior", "__seg")
+    )
+
+
+def progress_axis(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """(path, line, x_date, x_frac): the date text as wall-clock time ('yyyy-MM-dd HH:mm:ss' or
     'yyyy-MM-dd'; an impossible date gives null) and i / (n - 1), 0 for a one-point run."""
     parsed = F.col("date").try_cast("timestamp_ntz")
-    i = F.row_number().over(_run_window()) - 1
+    i = F.col("__i")
     # the point count is a map-side-combined aggregate, not a window buffering the whole run
     sizes = points.groupBy("path").agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
     x_frac = F.when(n > 1, i / (n - 1)).otherwise(F.lit(0.0))
-    return points.join(sizes, "path").select(
+    return with_point_index(points, segment_lines).join(sizes, "path").select(
         "path", "line",
         parsed.alias("x_date"),
         x_frac.cast("double").alias("x_frac"),
@@ -100,10 +155,10 @@ def cumulative_return(points: DataFrame) -> DataFrame:
     )
 
 
-def drawdown(points: DataFrame) -> DataFrame:
+def drawdown(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """(path, line, drawdown) = (value / running peak - 1) × 100, nulls skipped by the peak."""
-    peak = F.max("account_value").over(_run_window().rowsBetween(Window.unboundedPreceding, 0))
-    return points.select(
+    peak = F.col("__peak")
+    return with_running_peak(points, segment_lines).select(
         "path", "line",
         ((F.try_divide(F.col("account_value"), F.when(peak != 0, peak)) - 1) * 100).alias("drawdown"),
     )
@@ -122,14 +177,15 @@ def run_comparison(equity: DataFrame) -> DataFrame:
     return summary.join(run_labels(runs), "path").select("path", "label", "final_return", "max_drawdown", "points")
 
 
-def performance_stats(equity: DataFrame, periods_per_year: int = 252, risk_free: float = 0.0) -> DataFrame:
+def performance_stats(equity: DataFrame, periods_per_year: int = 252, risk_free: float = 0.0,
+                      segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """(path, cumulative_return, annual_return, annual_volatility, sharpe, max_drawdown) per file
     with any account value; step returns over consecutive non-null values, fractions not percent."""
-    vals = equity.where(F.col("account_value").isNotNull())
-    w = _run_window()
-    prev = F.lag("account_value").over(w)
-    peak = F.max("account_value").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    steps = vals.select(
+    vals = equity.where(F.col("account_value").isNotNull()).select("path", "line", "account_value")
+    prev = F.col("__prev")
+    peak = F.col("__peak")
+    running = with_running_peak(with_previous_value(vals, segment_lines), segment_lines)
+    steps = running.select(
         "path", "line", "account_value",
         (F.try_divide(F.col("account_value"), F.when(prev != 0, prev)) - 1).alias("r"),
         (F.try_divide(F.col("account_value"), F.when(peak != 0, peak)) - 1).alias("dd"),

@@ -3,6 +3,7 @@ made-up inputs."""
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 import numpy as np
@@ -303,6 +304,25 @@ def test_run_statistics_examples(spark):
     assert stats["cumulative_return"] == pytest.approx(0.1)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_run_values_do_not_depend_on_segment_length(spark, data_root, tables):
+    from marketpanel.sources.tables import read_table
+
+    eq = read_table(spark, os.path.join(data_root, tables), "run_equity")
+    for f in (R.progress_axis, R.drawdown):
+        whole, parts = f(eq), f(eq, segment_lines=3)  # many segments per run
+        assert whole.count() == parts.count()
+        assert whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+    # the statistics are sums over the run, so another plan may add in another order
+    whole = {r["path"]: r for r in R.performance_stats(eq).collect()}
+    parts = {r["path"]: r for r in R.performance_stats(eq, segment_lines=3).collect()}
+    assert whole.keys() == parts.keys()
+    for path, a in whole.items():
+        for c, x in a.asDict().items():
+            y = parts[path][c]
+            assert (x is None and y is None) or x == y or abs(x - y) <= 1e-9 * max(1.0, abs(x)), (path, c, x, y)
+
+
 def test_run_labels_take_the_shortest_unique_suffix(spark):
     rows = []
     for p in ("a/x/run1/results/results.csv", "b/x/run1/results/results.csv", "a/y/run2/results/results.csv",
