@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpanel.llm.rows import WORD, numbered, read_documents, text_of
+from marketpanel.llm.rows import WORD, numbered, read_documents, staged, text_of
 
 #: A repeated run of lines is removed if it has at least so many words.
 MIN_WORDS = 50
@@ -36,7 +36,8 @@ def document_lines(rows: DataFrame) -> DataFrame:
 def run_prefixes(lines: DataFrame, min_words: int, backwards: bool) -> DataFrame:
     """The shortest run of at least ``min_words`` words from each line on (or up to each line).
 
-    (row, doc_id, first_line, last_line, run), where equal ``run`` structs mean equal runs. Lines
+    (row, doc_id, first_line, last_line, run), where ``run`` is a struct of the run's name and its
+    numbers of words and characters; equal structs mean equal runs. Lines
     too near the end (or start) of their document to have such a run give no row. As each line has
     a word, a run has at most ``min_words`` lines, which bounds the doubling steps.
     """
@@ -65,7 +66,7 @@ def run_prefixes(lines: DataFrame, min_words: int, backwards: bool) -> DataFrame
         end = F.when(F.col("n_lines") >= 2**k, F.col(f"last.end_{k}")).otherwise(end)
     return ranked.select(
         "row", "doc_id", F.least("line", "last.line").alias("first_line"), F.greatest("line", "last.line").alias("last_line"),
-        F.struct(F.lit(backwards).alias("backwards"), "n_lines", "run_words", "run_chars", start.alias("start"), end.alias("end")).alias("run"),
+        F.struct(F.xxhash64(F.lit(backwards), "n_lines", start, end).alias("name"), "run_words", "run_chars").alias("run"),
     )
 
 
@@ -75,7 +76,7 @@ def later_copies(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Earlier means: in a document with a lower doc_id, in an earlier row of that id, or further up
     in the same text.
     """
-    lines = document_lines(rows)
+    lines = staged(document_lines(rows), "lines")
     runs = run_prefixes(lines, min_words, False).unionByName(run_prefixes(lines, min_words, True))
     place = F.struct("doc_id", "row", "first_line")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
