@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +35,9 @@ def with_scores(docs: DataFrame, score: Callable[[list[str]], np.ndarray]) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(score)
 
     @F.pandas_udf("double")
-    def scored(texts: Iterator) -> Iterator:
-        for batch in texts:
-            yield batch.iloc[:0].astype("float64") if batch.empty else batch.__class__(
-                np.concatenate([shared.value(batch.iloc[i : i + 256].tolist()) for i in range(0, len(batch), 256)])
-            )
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            parts = [shared.value(texts.iloc[i : i + 256].tolist()) for i in range(0, len(texts), 256)]
+            yield pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     return docs.select(F.struct("*").alias("doc")).withColumn("score", scored(text_of()))
