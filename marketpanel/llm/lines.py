@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.rows import WORD, numbered, read_documents, staged, text_of
 
+#: Where a text is cut into lines: before each line with a word. Blank lines go with the line above.
+LINE_BREAK = r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])"
+BLANKS = "\x20\x09\x0A\x0B\x0C\x0D"
 #: A repeated run of lines is removed if it has at least so many words.
 MIN_WORDS = 50
 
 
 def document_lines(rows: DataFrame) -> DataFrame:
-    """(row, doc_id, line long, name long, n_words, n_chars) of every line that has a word."""
-    lines = rows.select("row", "doc.doc_id", F.posexplode(F.split(text_of(), "\n")).alias("line", "content"))
+    """(row, doc_id, line long, name long, n_words, n_chars) of every line that has a word.
+
+    Blanks at the end of a line, and blank lines below it, make no difference to its name."""
+    lines = rows.select("row", "doc.doc_id", F.posexplode(F.split(text_of(), LINE_BREAK)).alias("line", "content"))
     return lines.select(
-        "row", "doc_id", "line", F.xxhash64("content").alias("name"),
+        "row", "doc_id", "line", F.xxhash64(F.rtrim("content", F.lit(BLANKS))).alias("name"),
         F.regexp_count("content", F.lit(WORD)).cast("long").alias("n_words"),
-        F.length("content").cast("long").alias("n_chars"),
+        F.length(F.rtrim("content", F.lit(BLANKS))).cast("long").alias("n_chars"),
     ).where("n_words > 0")
 
 
@@ -87,15 +92,15 @@ def later_copies(rows: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the lines of later copies, with the columns n_lines_removed and n_lines.
 
-    A blank line stays, unless it lies inside a removed run. A text that loses all lines becomes
-    empty; null stays null. Rows are never dropped. An n_chars column is brought up to date;
+    Blank lines are removed with the line above them. A text that loses all lines becomes empty;
+    null stays null. Rows are never dropped. An n_chars column is brought up to date;
     other columns stay as they are, but for those named like the two new ones, which are replaced.
     """
     rows = numbered(docs, "line-documents")
     marked = rows.join(later_copies(rows, min_words), "row", "left")
     removed = F.flatten(F.transform("spans", lambda s: F.sequence(s["first_line"], s["last_line"])))
     marked = marked.withColumn("removed", F.array_distinct(removed))
-    lines = F.split("doc.text", "\n")
+    lines = F.split("doc.text", LINE_BREAK)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n")
