@@ -67,72 +67,81 @@ class WordScores:
         return 1 / (1 + np.exp(-np.clip(np.array(sums) + self.bias, -30, 30)))
 
 
-def swaps(words: set[str]) -> list[tuple[str, str]]:
-    """Each identity term of a text with every other term of its set."""
-    return [(w, other) for terms in IDENTITY_TERMS for w in terms if w in words for other in terms if other != w]
-
-
-class Sparse:
-    """Rows of (column, value) pairs that are multiplied with dense vectors."""
+class Links:
+    """A sparse matrix of ones (or given values), as the column of each entry and the row sizes."""
 
-    def __init__(self, rows: list[list[tuple[int, float]]], n_columns: int):
-        self.n_rows, self.n_columns = len(rows), n_columns
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        self.column = np.array([c for r in rows for c, _ in r], np.int64)
-        self.value = np.array([v for r in rows for _, v in r], np.float64)
+    def __init__(self, columns: list[np.ndarray], n_columns: int, values: list[np.ndarray] | None = None):
+        self.n_rows, self.n_columns = len(columns), n_columns
+        self.row = np.repeat(np.arange(len(columns), dtype=np.int32), [len(c) for c in columns])
+        self.column = np.concatenate([np.zeros(0, np.int32), *columns])
+        self.value = 1.0 if values is None else np.concatenate([np.zeros(0), *values])
 
     def times(self, x: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.value * x[self.column], self.n_rows)
 
-    def transposed_times(self, y: np.ndarray) -> np.ndarray:
+    def back(self, y: np.ndarray) -> np.ndarray:
+        """The transposed matrix times ``y``."""
         return np.bincount(self.column, self.value * y[self.row], self.n_columns)
 
 
+def swaps(words: set[str]) -> list[tuple[str, str]]:
+    """Each identity term of a text with every other term of its set."""
+    return [(w, other) for terms in IDENTITY_TERMS for w in terms if w in words for other in terms if other != w]
+
+
 def train(texts: list[str], labels: np.ndarray, swap_penalty: float = 1.0, sparsity: float = 3e-4, steps: int = 200) -> WordScores:
     """Fits the classifier by accelerated proximal gradient steps, both labels with the same total
     weight.
 
     Without texts, or with one label only, the score is the same for every text."""
     rate = (labels.sum() + 1) / (len(labels) + 2)
-    bias = float(np.log(rate / (1 - rate)))
     if len(set(labels.tolist())) < 2:
-        return WordScores({}, bias)
-    found = [set(words_of(t.lower())) for t in texts]
-    counts = Counter(f for words in found for w in words for f in features(w))
+        return WordScores({}, float(np.log(rate / (1 - rate))))
+    number: dict[str, int] = {}
+    found, changed = [], []
+    for text in texts:
+        words = set(words_of(text.lower()))
+        found.append(np.array([number.setdefault(w, len(number)) for w in words], np.int32))
+        changed += [np.array([number.setdefault(w, len(number)) for w in pair], np.int32) for pair in swaps(words)]
+    in_text = Links(found, len(number))
+    exchanges = Links(changed, len(number), [np.array([-1.0, 1.0])] * len(changed))
+    spelled = [features(w) for w in number]
+    counts: Counter[str] = Counter()
+    for n, own in zip(in_text.back(np.ones(len(texts))), spelled):
+        counts.update(dict.fromkeys(own, int(n)))
     terms = {f for group in IDENTITY_TERMS for w in group for f in features(w)}
-    column = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n >= MIN_TEXTS or f in terms))}
-    column |= {f: len(column) + i for i, f in enumerate(sorted(terms - column.keys()))}
-
-    def row(words: set[str]) -> list[tuple[int, float]]:
-        return [(column[f], 1.0) for w in words for f in features(w) if f in column]
+    column = {f: i for i, f in enumerate(f for f, n in counts.items() if n >= MIN_TEXTS or f in terms)}
+    if not column:
+        return WordScores({}, float(np.log(rate / (1 - rate))))
+    made_of = Links([np.array([column[f] for f in own if f in column], np.int32) for own in spelled], len(column))
 
-    x = Sparse([row(words) for words in found], len(column))
-    changes = Sparse([[*row({new}), *((c, -v) for c, v in row({old}))] for words in found for old, new in swaps(words)], len(column))
-    # Frequent features get smaller steps, so that all converge at about the same pace.
-    scale = 1 / np.sqrt(1 + np.bincount(x.column, minlength=len(column)))
     importance = np.where(labels > 0, 0.5 / rate, 0.5 / (1 - rate)) / len(labels)
-    w = ahead = np.zeros(len(column))
-    b, momentum = 0.0, 1.0
+    # Frequent features get smaller steps, so that all converge at about the same pace.
+    scale = 1 / np.sqrt(1 + made_of.back(in_text.back(np.ones(len(texts)))))
+
+    def penalty(words: np.ndarray) -> np.ndarray:
+        return 2 * swap_penalty / len(labels) * exchanges.back(exchanges.times(words))
+
     # The largest curvature of the loss in the scaled weights, by power iteration.
-    products = np.ones(len(column))
+    direction, curvature = np.ones(len(column)), 1.0
     for _ in range(20):
-        products = scale * (
-            x.transposed_times(importance * x.times(scale * products)) / 4
-            + 2 * swap_penalty / len(labels) * changes.transposed_times(changes.times(scale * products))
-        )
-        curvature = np.linalg.norm(products)
-        products /= curvature
+        words = made_of.times(scale * direction)
+        direction = scale * made_of.back(in_text.back(importance * in_text.times(words)) / 4 + penalty(words))
+        curvature = max(float(np.linalg.norm(direction)), 1e-12)
+        direction /= curvature
     size = 1 / (1.1 * curvature)
+    w = ahead = np.zeros(len(column))
+    bias, momentum = 0.0, 1.0
     for _ in range(steps):
-        wrong = (1 / (1 + np.exp(-np.clip(x.times(scale * ahead) + b, -30, 30))) - labels) * importance
-        slope = scale * (x.transposed_times(wrong) + 2 * swap_penalty / len(labels) * changes.transposed_times(changes.times(scale * ahead)))
-        step = ahead - size * slope
+        words = made_of.times(scale * ahead)
+        wrong = (1 / (1 + np.exp(-np.clip(in_text.times(words) + bias, -30, 30))) - labels) * importance
+        step = ahead - size * scale * made_of.back(in_text.back(wrong) + penalty(words))
         new = np.sign(step) * np.maximum(np.abs(step) - size * sparsity * scale, 0)
-        b -= 2 * wrong.sum()
+        bias -= 2 * wrong.sum()
         faster = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, w, momentum = new + (momentum - 1) / faster * (new - w), new, faster
     weights = scale * w
-    return WordScores({f: float(weights[i]) for f, i in column.items() if weights[i]}, float(b))
+    return WordScores({f: float(weights[i]) for f, i in column.items() if weights[i]}, float(bias))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
