@@ -32,7 +32,7 @@ IDENTITY_TERMS = (
     ("cristiano", "musulmán", "judío"), ("mujer", "hombre"), ("mujeres", "hombres"),
 )
 #: Labelled texts to train on.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 4_000
 #: Beginnings of words that are features beside the whole words.
 PREFIXES = (4, 6)
 MIN_TEXTS = 3
