@@ -4,15 +4,15 @@ and CSV round trips."""
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketpanel.operators.clean import chunk_dedup
-from marketpanel.schemas import BASKET_REQUESTS
+from marketpanel.schemas import BASKET_REQUESTS, MINUTE_BARS
 from marketpanel.sources.files import read_panel, write_panel
-from marketpanel.sources.ingest import ingest_chunks, plan_chunks, read_store
+from marketpanel.sources.ingest import ingest_chunks, ingest_log, plan_chunks, read_store
 from marketpanel.sources.tables import read_table
 from marketpanel.streaming.incremental import merge_batch, start_incremental_ingest
 from marketpanel.streaming.incremental import read_store as read_current
@@ -59,6 +59,39 @@ def test_second_run_lands_nothing_and_refresh_upserts(spark, data_root, scratch_
     assert keys.where("count > 1").count() == 0
 
 
+def _minute(chunk_end: date, day: int, close: float, basket: str = "a") -> tuple:
+    at = datetime(2025, 1, day, 15, tzinfo=timezone.utc)
+    return (basket, date(2025, 1, 1), chunk_end, datetime(2025, 3, day, tzinfo=timezone.utc), "AAA", at, close, close, close, close, 1.0, 1.0, close)
+
+
+def test_extended_request_lands_its_new_rows(spark, scratch_dir):
+    short = _requests(spark, [("a", "minute", "2025-01-01", "2025-01-15", 1, None, "made-up request")])
+    longer = _requests(spark, [("a", "minute", "2025-01-01", "2025-02-01", 1, None, "made-up request")])
+    minutes = spark.createDataFrame(
+        [_minute(date(2025, 1, 15), 5, 1.0), _minute(date(2025, 2, 1), 5, 2.0), _minute(date(2025, 2, 1), 20, 3.0)],
+        MINUTE_BARS,
+    )
+    store = os.path.join(scratch_dir, "store")
+    assert [r["stored_rows"] for r in ingest_chunks(spark, short, minutes, store).report.collect()] == [1]
+    extended = ingest_chunks(spark, longer, minutes, store)
+    assert extended.landed_chunks == 1
+    assert [(str(r["chunk_end"]), r["stored_rows"]) for r in extended.report.collect()] == [("2025-02-01", 2)]
+    assert read_store(spark, store).count() == 2
+
+
+def test_empty_chunks_and_rejections_are_recorded_once(spark, scratch_dir):
+    requests = _requests(spark, [
+        ("a", "minute", "2025-01-01", "2025-02-01", 1, None, "made-up request without rows"),
+        ("b", "minute", "2025-01-01", "2025-02-31", 1, None, "impossible end date"),
+    ])
+    store = os.path.join(scratch_dir, "store")
+    minutes = spark.createDataFrame([], MINUTE_BARS)
+    assert ingest_chunks(spark, requests, minutes, store).landed_chunks == 1
+    again = ingest_chunks(spark, requests, minutes, store)
+    assert again.landed_chunks == 0 and [r["stored_rows"] for r in again.report.collect()] == [0]
+    assert sorted((r["basket"], r["reason"]) for r in ingest_log(spark, store).collect()) == [("a", None), ("b", "invalid end_date")]
+
+
 def test_streaming_upsert_survives_a_restart(spark, data_root, scratch_dir):
     tables = os.path.join(data_root, "sf0.001")
     table = pq.read_table(os.path.join(tables, "minute_bars.parquet"))
