@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpanel.llm.packing import encode_documents
-from marketpanel.llm.rows import numbered, read_documents, staged
+from marketpanel.llm.rows import hash_sample, numbered, read_documents, staged
 from marketpanel.llm.tokens import tokenizer_path
 from marketpanel.session import scratch_path
 
 END_OF_DOCUMENT = 2
 DICTIONARY_BYTES = 112_640
-#: The dictionary is trained on the first ids of so many documents, chosen by a hash of the row.
+#: The dictionary is trained on the first ids of about so many documents, chosen by a hash of the row.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 4_000, 4_096
 #: A block is closed once it has so many compressed bytes.
 BLOCK_BYTES = 4_000_000
@@ -40,8 +40,8 @@ BLOCKS = (
 
 def train_dictionary(encoded: DataFrame) -> bytes:
     """A zstandard dictionary for id arrays; empty if there is too little to train on."""
-    sample = encoded.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_DOCUMENTS).select(F.substring("ids", 1, SAMPLE_BYTES))
-    samples = [bytes(ids) for (ids,) in sample.collect()]
+    sample = hash_sample(encoded.select("row", "ids"), "row", SAMPLE_DOCUMENTS).select(F.substring("ids", 1, SAMPLE_BYTES))
+    samples = sorted(bytes(ids) for (ids,) in sample.collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.rows import text_of
+from marketpanel.llm.rows import hash_sample, text_of
 
 #: A document is predicted to have the label from this score on.
 THRESHOLD = 0.7
@@ -21,13 +21,13 @@ def fold(n_folds: int) -> Column:
 
 
 def sampled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[list[str], np.ndarray]:
-    """Texts and labels (0 or 1) of at most ``most`` labelled documents, chosen by a hash of the id.
+    """Texts and labels (0 or 1) of about ``most`` labelled documents, chosen by a hash of the id.
 
     Rows without a label or a text are no training rows."""
-    rows = docs.select("doc_id", "text").join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
-    rows = rows.where("label is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(most)
-    found = rows.select("text", F.col("label").cast("int")).collect()
-    return [r[0] for r in found], np.array([r[1] for r in found], np.float64)
+    marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label is not null")
+    rows = docs.select("doc_id", "text").join(hash_sample(marked, "doc_id", most), "doc_id").where("text is not null")
+    found = sorted(tuple(r) for r in rows.select("doc_id", "label", "text").collect())
+    return [text for _, _, text in found], np.array([label for _, label, _ in found], np.float64)
 
 
 def with_scores(docs: DataFrame, score: Callable[[list[str]], np.ndarray]) -> DataFrame:

@@ -32,6 +32,12 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
     return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
 
 
+def hash_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """About ``most`` rows of ``df`` (all, if there are fewer), chosen by a hash of ``key``."""
+    share = most / max(df.count(), most)
+    return df if share == 1 else df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def text_of(column: str = "doc.text"):
     """The text column, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
