@@ -76,6 +76,13 @@ def regular_session_rows(bars: DataFrame, open_: str = SESSION_OPEN, close: str
     )
 
 
+def grid_values(rows: DataFrame) -> DataFrame:
+    """``rows`` with null values where a bar does not start on a full minute, and so belongs to no
+    minute of the grid. The rows stay, as they count for the grid's dates and tickers."""
+    on_grid = F.date_trunc("minute", "exchange_time") == F.col("exchange_time")
+    return rows.withColumns({c: F.when(on_grid, F.col(c)) for c in PRICE_COLUMNS})
+
+
 def session_grid(session_rows: DataFrame, open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES) -> DataFrame:
     """Every session minute of each exchange date on which a basket has any in-session bar."""
     dates = session_rows.select("basket", "exchange_date").distinct()
@@ -165,8 +172,8 @@ def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
                   open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES) -> DataFrame:
     """Landed bars → dense regular-session panel (basket, exchange_time, exchange_date, tic, prices).
 
-    The same result as :func:`fill_minutes` of :func:`align_to_grid`, planned with one shuffle
-    of the minute rows and no join back: grid rows (no values, but the day's carried values
+    The same result as :func:`fill_minutes` of :func:`align_to_grid`, planned without
+    a join back to the minutes: grid rows (no values, but the day's carried values
     from :func:`day_carry`) and traded rows are unioned, partitioned by (basket, tic, exchange
     date) and sorted by time with a traded row just before its grid row. A grid row then takes
     its minute's volume from the row before it, and prices from a forward fill within the day,
@@ -177,9 +184,9 @@ def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
     # the date is never null (the timestamp is not); stated here, the traded rows and the
     # per-day carry table plan the same deduplicated scan, which Spark then runs once (the
     # carry table's join would otherwise add this filter to its own copy only)
-    member_rows = rows.join(normalized_members(members), ["basket", "tic"], "left_semi").where(
+    member_rows = grid_values(rows.join(normalized_members(members), ["basket", "tic"], "left_semi").where(
         F.col("exchange_date").isNotNull()
-    )
+    ))
     dates = rows.select("basket", "exchange_date").distinct()
     tickers = member_rows.select("basket", "tic").distinct()
     keys = ["basket", "tic", "exchange_date"]
@@ -222,7 +229,7 @@ def null_audit(session_rows: DataFrame, members: DataFrame, minutes: int = SESSI
     basket with grid minutes counts every minute in all seven columns.
     """
     m = normalized_members(members)
-    rows = session_rows.join(m, ["basket", "tic"], "left_semi")
+    rows = grid_values(session_rows.join(m, ["basket", "tic"], "left_semi"))
     grid = session_rows.groupBy("basket").agg((F.countDistinct("exchange_date") * F.lit(minutes)).alias("grid_minutes"))
     present = rows.groupBy("basket", "tic").agg(*[F.count(F.col(c)).alias(c) for c in PRICE_COLUMNS])
     per_member = m.join(grid, "basket").join(present, ["basket", "tic"], "left")

@@ -137,7 +137,7 @@ def head_tail(df: DataFrame, n: int = 5, order: Sequence[str] = ("date", "tic"),
 
 
 def to_wide(df: DataFrame, fields: Sequence[str], tickers: Sequence[str], by: str = "basket", time: str = "date") -> DataFrame:
-    """Long panel → one row per (by, time) with a ``<field>__<tic>`` column per field and ticker."""
+    """Long panel → one row per (by, time) with a ``<tic>_<field>`` column per field and ticker."""
     return df.groupBy(by, time).pivot("tic", list(tickers)).agg(*[F.first(F.col(f)).alias(f) for f in fields])
 
 

@@ -130,8 +130,9 @@ def with_previous_value(values: DataFrame, segment_lines: int = SEGMENT_LINES) -
 
 def progress_axis(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """(path, line, x_date, x_frac): the date text as wall-clock time ('yyyy-MM-dd HH:mm:ss' or
-    'yyyy-MM-dd'; an impossible date gives null) and i / (n - 1), 0 for a one-point run."""
-    parsed = F.col("date").try_cast("timestamp_ntz")
+    'yyyy-MM-dd'; any other text and an impossible date give null) and i / (n - 1), 0 for a one-point run."""
+    well_formed = F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
+    parsed = F.when(well_formed, F.col("date").try_cast("timestamp_ntz"))
     i = F.col("__i")
     # the point count is a map-side-combined aggregate, not a window buffering the whole run
     sizes = points.groupBy("path").agg(F.count(F.lit(1)).alias("__n"))

@@ -171,7 +171,7 @@ def sparse_action(actions: DataFrame, holdings: DataFrame, hmax: int = HMAX) ->
     rank = F.row_number().over(
         Window.partitionBy("ensemble_id", "candidate", "step").orderBy(F.col("action").desc(), F.col("tic"))
     )
-    sell = -F.coalesce(F.col("__held"), F.lit(0.0)) / F.lit(float(hmax))
+    sell = F.lit(0.0) - F.coalesce(F.col("__held"), F.lit(0.0)) / F.lit(float(hmax))  # not -0.0
     return joined.select(
         "ensemble_id", "candidate", "step", "tic",
         F.when((rank == 1) & (F.col("action") >= 0), F.lit(BUY_ALL)).otherwise(sell).alias("sparse"),

@@ -217,11 +217,13 @@ def bar_frame(stats: DataFrame) -> DataFrame:
 def basket_bar_dataset_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Clean (written once to the shared folder, null-checked), cut bars, add the nine custom
     features and eight indicators, fill, and write one CSV dataset per basket in (bar_id, tic)
-    order. Returns the written dataset; :func:`dataset_report` profiles it."""
+    order, and their profile (:func:`dataset_report`) beside them. Returns the written dataset."""
     panel = staged_panel(spark, tables_dir)
     assert_no_nulls(panel, PRICE_COLUMNS, "minute panel")
     dataset = stage(basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel))), spark, "bar-dataset")
-    write_panel(dataset, out or scratch_path(spark, "bar-dataset-csv"), keys=["bar_id", "tic"], partition_by=["basket"])
+    out = out or scratch_path(spark, "bar-dataset-csv")
+    write_panel(dataset, out, keys=["bar_id", "tic"], partition_by=["basket"])
+    write_panel(dataset_report(dataset), f"{out}-report", keys=["basket"])
     return dataset
 
 

@@ -8,7 +8,7 @@ from marketpanel.operators import runs as R
 from marketpanel.operators.ledger import value_ledger
 from marketpanel.operators.panel import unique_daily
 from marketpanel.session import scratch_path
-from marketpanel.sources.files import write_panel
+from marketpanel.sources.files import stage, write_panel
 from marketpanel.sources.runfiles import read_equity_files, read_progress_logs
 from marketpanel.sources.tables import read_table
 
@@ -58,12 +58,13 @@ def training_log_curves_job(spark, tables_dir, smooth: int = 1):
 
 
 def ledger_valuation_job(spark, tables_dir, out: str | None = None) -> DataFrame:
-    """Value every run's fills and write (date, account_value) per run with a header."""
+    """Value every run's fills and write (date, account_value) per run with a header, to ``out`` or
+    a new folder below the shared one."""
     fills = read_table(spark, tables_dir, "trade_fills")
     prices = unique_daily(read_table(spark, tables_dir, "daily_bars")).select("date", "tic", "close")
-    ledger = value_ledger(fills, prices)
-    if out is not None:
-        write_panel(ledger.select("run", "step", "date", "account_value"), out, keys=["step"], partition_by=["run"])
+    ledger = stage(value_ledger(fills, prices), spark, "ledger")
+    results = ledger.select("run", "date", "account_value")
+    write_panel(results, out or scratch_path(spark, "ledger-results"), keys=["date"], partition_by=["run"])
     return ledger
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from marketpanel.session import scratch_path
+from marketpanel.sources.runfiles import file_headers
 
 
 def _formatted(df: DataFrame) -> DataFrame:
@@ -51,23 +52,25 @@ def read_panel(
     path: str,
     schema: StructType,
     partition_columns: Sequence[StructField] = (),
-    index_column: bool | None = None,
 ) -> DataFrame:
-    """Read a panel CSV by column name with a declared schema.
+    """Read panel CSV files by column name with a declared schema.
 
-    A leading unnamed index column (a header starting with a comma) is accepted: with
-    ``index_column`` None the header of one file decides; its values are dropped."""
-    if index_column is None:
-        header = spark.read.text(path).limit(1).first()
-        index_column = bool(header) and header[0].startswith(",")
-    fields = list(schema.fields)
-    if index_column:
-        fields = [StructField("_c0", StringType(), True), *fields]
-    full = StructType(fields + list(partition_columns))
-    df = spark.read.option("header", True).option("enforceSchema", False).schema(full).csv(path)
-    if index_column:
-        df = df.drop("_c0")
-    return df
+    Files may order their columns differently, lack some (read as null) or have others, such as an
+    unnamed index column, which are left out."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in file_headers(spark, path, "*.csv").items():
+        groups.setdefault(tuple(header), []).append(file)
+    types = {f.name: f.dataType for f in schema.fields}
+    wanted = [*schema.fields, *partition_columns]
+    out = spark.createDataFrame([], StructType(wanted))
+    for header, files in sorted(groups.items()):
+        fields = [StructField(c if c in types else f"__other_{i}", types.get(c, StringType())) for i, c in enumerate(header)]
+        reader = spark.read.option("header", True).schema(StructType([*fields, *partition_columns]))
+        rows = (reader.option("basePath", path) if partition_columns else reader).csv(files)
+        out = out.unionByName(rows.select(*(
+            F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in wanted
+        )))
+    return out
 
 
 def stage(df: DataFrame, spark: SparkSession, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -144,3 +144,20 @@ def test_panel_csv_round_trip_with_and_without_index(spark, scratch_dir):
     got = read_panel(spark, indexed, schema).orderBy("date").collect()
     assert [r["close"] for r in got] == [1.0 / 3.0, 1e-17]
     assert str(got[0]["date"]) == "2024-01-02"
+
+
+def test_panel_files_with_reordered_and_missing_columns(spark, scratch_dir):
+    for name, content in (("a.csv", "tic,close\nA,1.5\n"), ("b.csv", ",close,extra,tic\n0,2.5,x,B\n"), ("c.csv", "tic\nC\n")):
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write(content)
+    schema = StructType([StructField("tic", StringType()), StructField("close", DoubleType())])
+    assert sorted(map(tuple, read_panel(spark, scratch_dir, schema).collect())) == [("A", 1.5), ("B", 2.5), ("C", None)]
+
+
+def test_ledger_results_are_written_per_run(spark, data_root, scratch_dir):
+    from marketpanel.plans.runs import ledger_valuation_job
+
+    out = os.path.join(scratch_dir, "results")
+    ledger = ledger_valuation_job(spark, os.path.join(data_root, "sf0.001"), out=out)
+    written = spark.read.option("header", True).csv(out)
+    assert written.columns == ["date", "account_value", "run"] and written.count() == ledger.count()

@@ -192,3 +192,19 @@ def test_clean_panel_matches_brute_force_over_sparse_days(spark):
             key = (tic, datetime(2025, 1, 6 + d, 9, 30) + timedelta(minutes=minute))
             assert got[key] == tuple(f[i] for f in filled), (key, got[key])
     assert len(got) == 3 * 4 * 391
+
+
+def test_bars_off_the_full_minute_belong_to_no_grid_minute(spark):
+    opening = datetime(2025, 1, 6, 14, 30, tzinfo=UTC)  # 09:30 New York
+    rows = frame(spark, [
+        minute_row("b", "AAA", opening, 10.0), minute_row("b", "AAA", opening.replace(second=30), 99.0),
+        minute_row("b", "BBB", opening.replace(day=7, second=30), 5.0),
+    ])
+    who = members(spark, [("b", "AAA", 0), ("b", "BBB", 1)])
+    session = C.regular_session_rows(rows)
+    expected = C.fill_minutes(C.align_to_grid(session, who))
+    panel = C.clean_minutes(rows, who)
+    assert panel.exceptAll(expected.select(*panel.columns)).count() == 0 and panel.count() == expected.count()
+    assert panel.where("tic = 'AAA' and close <> 10").count() == 0
+    nulls = {(r["tic"], r["column_name"]): r["nulls"] for r in C.null_audit(session, who).collect()}
+    assert nulls["AAA", "close"] == 2 * C.SESSION_MINUTES - 1 and nulls["BBB", "close"] == 2 * C.SESSION_MINUTES

@@ -358,3 +358,10 @@ def test_state_vector_layout(spark):
     got = state_vectors(rows, ["f"]).first()
     assert got["tickers"] == ["A", "B"]
     assert got["state"] == [1_000_000.0, 1.0, 2.0, 0.0, 0.0, 10.0, 20.0]
+
+
+def test_progress_axis_reads_only_the_two_date_forms(spark):
+    texts = ["2025-03-01", "2025-03-01 10:20:30", "2025", "2025-3-1", "2025-03-01 10:20:30+02:00", "2025-02-31", None]
+    points = spark.createDataFrame([("p", i, t, 1.0) for i, t in enumerate(texts)], "path string, line long, date string, account_value double")
+    found = R.progress_axis(points).orderBy("line").collect()
+    assert [r["x_date"] is not None for r in found] == [True, True, False, False, False, False, False]
