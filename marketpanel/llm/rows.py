@@ -18,7 +18,7 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, which cuts its lineage."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
