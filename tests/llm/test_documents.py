@@ -172,9 +172,7 @@ def test_base_counts_and_verdicts(documents):
     texts += ["one two three four five " * 4, " lead", "a b c d e a b c d e", "", "#" * 300 + " $$$" * 40]
     docs = documents(*enumerate(texts), (900, None))
     found = {r.doc_id: r for r in perplexity.judge(docs).collect()}
-    for i, text in enumerate([*texts, *[""] * 816]):
-        if i not in found:
-            continue
+    for i, text in [*enumerate(texts), (900, "")]:
         words, seen, dup = WORDS(text), set(), 0
         for line in text.split("\n"):
             if WORDS(line):
@@ -204,10 +202,10 @@ def test_rules_on_odd_rows(clashing):
 
 def test_forms():
     # Addresses and numbers are made up.
-    text = "a@b.com_x@y.org 1.2.3.4.5.6.7.8 999.1.1.1 4111 1111 1111 1111, +1 (234) 555-1234 é me@x"
+    text = "a@b.com_x@y.org 1.2.3.4.5.6.7.8 , 999.1.1.1 , 4111 1111 1111 1111, +1 (234) 555-1234 é me@x"
     assert [text[a:b] for a, _, b in identifiers.spans_by_form(text)] == [
-        "a@b.com_x", "1.2.3.4", "5.6.7.8", "4111 1111 1111 1111", "+1 (234) 555-1234"
-    ] or [text[a:b] for a, _, b in identifiers.spans_by_form(text)][:2] == ["a@b.com", "_x@y.org"]
+        "a@b.com", "_x@y.org", "1.2.3.4", "5.6.7.8", "4111 1111 1111 1111", "+1 (234) 555-1234"
+    ]
 
 
 def test_context_discovers_unseen_identifiers(documents):
