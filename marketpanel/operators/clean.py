@@ -44,7 +44,7 @@ def read_window(bars: DataFrame, members: DataFrame, start, end) -> DataFrame:
 
 def chunk_dedup(bars: DataFrame) -> DataFrame:
     """One row per (basket, symbol, timestamp): the row of the earliest chunk_start, and among
-    those the latest fetched_at. A hash aggregate with map-side combine, not a sorted window."""
+    those the latest fetched_at. An aggregate with map-side combine, not a window."""
     rank = F.struct(F.col("chunk_start"), (-F.unix_micros(F.col("fetched_at"))).alias("f"))
     chosen = F.min_by(F.struct(*[F.col(c) for c in PRICE_COLUMNS]), rank)
     return (
@@ -169,7 +169,7 @@ def day_carry(member_rows: DataFrame, frame: DataFrame, backfill: bool = True) -
 
 
 def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
-                  open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES) -> DataFrame:
+                  open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES, by_range: bool = False) -> DataFrame:
     """Landed bars → dense regular-session panel (basket, exchange_time, exchange_date, tic, prices).
 
     The same result as :func:`fill_minutes` of :func:`align_to_grid`, planned without
@@ -178,7 +178,11 @@ def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
     date) and sorted by time with a traded row just before its grid row. A grid row then takes
     its minute's volume from the row before it, and prices from a forward fill within the day,
     else the day's carried value. The date × ticker frame is spread over (basket, tic, date)
-    before the minutes are generated, so no task generates a whole ticker's grid.
+    before the minutes are generated, so no task generates a whole ticker's grid, and the generated
+    minutes meet the traded rows without being shuffled.
+
+    ``by_range`` spreads the panel by key ranges instead, for a writer that makes one folder per
+    basket: a task then holds few baskets and writes few files.
     """
     rows = regular_session_rows(bars)
     # the date is never null (the timestamp is not); stated here, the traded rows and the
@@ -208,7 +212,10 @@ def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
         *[null.alias(f"__carry_{c}") for c in CARRY_COLUMNS],
         F.lit(0).alias("__grid"),
     )
-    both = grid.unionByName(traded).repartition(*keys)
+    if by_range:
+        both = grid.unionByName(traded).repartitionByRange(*keys)
+    else:
+        both = grid.unionByName(traded.repartition(*keys))
     w = Window.partitionBy(*keys).orderBy("exchange_time", "__grid")
     inside = w.rowsBetween(Window.unboundedPreceding, 0)
     same_minute = F.lag("exchange_time").over(w) == F.col("exchange_time")

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-INDICATORS = ("macd", "boll_ub", "boll_lb", "rsi_30", "cci_30", "dx_30", "close_30_sma", "close_60_sma")
+from marketpanel.schemas import INDICATORS
+
 EWM_INDICATORS = ("macd", "rsi_30", "dx_30")
 CCI_CONSTANT = 0.015
 

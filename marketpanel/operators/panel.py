@@ -28,10 +28,24 @@ def unique_daily(daily: DataFrame) -> DataFrame:
 
 
 def universe_rows(daily: DataFrame, requests: DataFrame, members: DataFrame, dedup: bool = True) -> DataFrame:
-    """(basket, date, tic, open, high, low, close, adj_close, volume) of every daily universe."""
+    """(basket, date, tic, open, high, low, close, adj_close, volume) of every daily universe.
+
+    Joined on ticker and month, so that a ticker that every universe asks for is spread over many
+    tasks instead of meeting all of them in one."""
     bars = unique_daily(daily) if dedup else daily
-    uni = daily_universe_members(requests, members)
-    return bars.join(uni, "tic").where(in_text_range("date")).select("basket", *bars.columns)
+    uni = daily_universe_members(requests, members).withColumn(
+        "__month", F.explode(F.sequence(_month_of_text("start_date"), _month_of_text("end_date")))
+    )
+    month = F.year("date") * 12 + F.month("date")
+    return bars.withColumn("__month", month).join(uni, ["tic", "__month"]).where(in_text_range("date")).select(
+        "basket", *bars.columns
+    )
+
+
+def _month_of_text(bound: str):
+    """Months since year 0 of an ISO date text, which may name an impossible day."""
+    part = F.split(bound, "-")
+    return F.get(part, F.lit(0)).try_cast("int") * 12 + F.coalesce(F.get(part, F.lit(1)).try_cast("int"), F.lit(1))
 
 
 def vix_series(market: DataFrame, name: str = "vix") -> DataFrame:
@@ -136,19 +150,17 @@ def head_tail(df: DataFrame, n: int = 5, order: Sequence[str] = ("date", "tic"),
     return head.unionByName(tail).select("part", "rank", *cols)
 
 
-def to_wide(df: DataFrame, fields: Sequence[str], tickers: Sequence[str], by: str = "basket", time: str = "date") -> DataFrame:
-    """Long panel → one row per (by, time) with a ``<tic>_<field>`` column per field and ticker."""
-    return df.groupBy(by, time).pivot("tic", list(tickers)).agg(*[F.first(F.col(f)).alias(f) for f in fields])
+def to_wide(df: DataFrame, fields: Sequence[str], by: str = "basket", time: str = "date") -> DataFrame:
+    """Long panel → one row per (by, time): ``tickers`` in name order and, for each field, an array
+    with the tickers' values. A densified panel has the same tickers at every time, so a field's
+    arrays are the rows of its time × ticker matrix, however many tickers there are."""
+    cells = F.sort_array(F.collect_list(F.struct("tic", *fields)))
+    return df.groupBy(by, time).agg(cells.alias("__cells")).select(
+        by, time, F.col("__cells.tic").alias("tickers"), *[F.col(f"__cells.{f}").alias(f) for f in fields]
+    )
 
 
-def to_long(wide: DataFrame, fields: Sequence[str], tickers: Sequence[str], by: str = "basket", time: str = "date") -> DataFrame:
-    """Inverse of :func:`to_wide`; cells of tickers without a row at that time are left out."""
-    structs = [
-        F.struct(F.lit(t).alias("tic"), *[F.col(f"`{t}_{f}`").alias(f) for f in fields]) for t in tickers
-    ]
-    exploded = wide.select(by, time, F.explode(F.array(*structs)).alias("__c"))
-    out = exploded.select(by, time, "__c.*")
-    present = F.lit(False)
-    for f in fields:
-        present = present | F.col(f).isNotNull()
-    return out.where(present)
+def to_long(wide: DataFrame, fields: Sequence[str], by: str = "basket", time: str = "date") -> DataFrame:
+    """Inverse of :func:`to_wide`: (by, time, tic, *fields)."""
+    cells = wide.select(by, time, F.explode(F.arrays_zip("tickers", *fields)).alias("__c"))
+    return cells.select(by, time, F.col("__c.tickers").alias("tic"), *[F.col(f"__c.{f}").alias(f) for f in fields])

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.operators.fill import last_present
 from marketpanel.schemas import TRAIN_METRICS
 
 PREFERRED_SUFFIX = "/results/results.csv"
@@ -60,15 +61,27 @@ def run_labels(runs: DataFrame) -> DataFrame:
     k = F.col("__k")
     suffix = F.array_join(F.slice("__parts", -F.least(k, depth), F.least(k, depth)), "/")
     suffixes = with_k.withColumn("__suffix", suffix)
-    # counted with a map-side-combined aggregate: a suffix that many runs share (a common
-    # experiment name) is one count row, not one window partition holding all those runs
-    counts = suffixes.groupBy("__k", "__suffix").agg(F.count(F.lit(1)).alias("__n"))
-    shared = suffixes.join(counts, ["__k", "__suffix"])
-    unique = shared.where((F.col("__k") < F.size("__parts")) & (F.col("__n") == 1))
-    best = unique.groupBy("path").agg(F.min_by("__suffix", "__k").alias("__label"))
+    # one map-side-combined aggregate finds the suffixes that a single run has, and that run: runs
+    # that share a suffix (a common experiment name) never meet in one task
+    single = suffixes.groupBy("__k", "__suffix").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("path").alias("path"), F.min(F.size("__parts")).alias("__depth")
+    ).where((F.col("__n") == 1) & (F.col("__k") < F.col("__depth")))
+    best = single.groupBy("path").agg(F.min_by("__suffix", "__k").alias("__label"))
     return chosen.join(best, "path", "left").select("path", F.coalesce("__label", "exp_dir").alias("label"))
 
 
+def given_labels(runs: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """(path, label): the caller's ``labels``, one per chosen run in path order, exactly as given.
+    A list that does not have one label per run raises ``ValueError``."""
+    chosen = runs.where("chosen").select("path")
+    count = chosen.count()
+    if count != len(labels):
+        raise ValueError(f"{len(labels)} labels given for {count} runs")
+    numbered = chosen.select("path", F.row_number().over(Window.orderBy("path")).alias("__position"))
+    given = runs.sparkSession.createDataFrame(list(enumerate(labels, 1)), "__position int, label string")
+    return numbered.join(given, "__position").select("path", "label")
+
+
 SEGMENT_LINES = 1 << 16
 
 
@@ -128,20 +141,52 @@ def with_previous_value(values: DataFrame, segment_lines: int = SEGMENT_LINES) -
     )
 
 
+def wall_clock(text: str = "date"):
+    """The date text as wall-clock time ('yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd'); any other text and
+    an impossible date give null."""
+    well_formed = F.col(text).rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
+    return F.when(well_formed, F.col(text).try_cast("timestamp_ntz"))
+
+
+def _position_share(i: str, n: str):
+    return F.when(F.col(n) > 1, F.col(i) / (F.col(n) - 1)).otherwise(F.lit(0.0)).cast("double")
+
+
+def _percent_change(value, base):
+    """(value / base - 1) × 100, null where the base is 0."""
+    return (F.try_divide(value, F.when(base != 0, base)) - 1) * 100
+
+
 def progress_axis(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
-    """(path, line, x_date, x_frac): the date text as wall-clock time ('yyyy-MM-dd HH:mm:ss' or
-    'yyyy-MM-dd'; any other text and an impossible date give null) and i / (n - 1), 0 for a one-point run."""
-    well_formed = F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
-    parsed = F.when(well_formed, F.col("date").try_cast("timestamp_ntz"))
-    i = F.col("__i")
+    """(path, line, x_date, x_frac): the point's :func:`wall_clock` time and its position
+    i / (n - 1), 0 for a one-point run."""
     # the point count is a map-side-combined aggregate, not a window buffering the whole run
     sizes = points.groupBy("path").agg(F.count(F.lit(1)).alias("__n"))
-    n = F.col("__n")
-    x_frac = F.when(n > 1, i / (n - 1)).otherwise(F.lit(0.0))
     return with_point_index(points, segment_lines).join(sizes, "path").select(
-        "path", "line",
-        parsed.alias("x_date"),
-        x_frac.cast("double").alias("x_frac"),
+        "path", "line", wall_clock().alias("x_date"), _position_share("__i", "__n").alias("x_frac")
+    )
+
+
+def comparison_curves(equity: DataFrame, labels: Sequence[str] | None = None,
+                      segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """(path, line, label, x_date, x_frac, cum_return, drawdown) of every point of the chosen runs,
+    ready to plot on a common axis. ``labels`` replace the automatic ones (:func:`given_labels`).
+    Points without a value or a valid date stay, with null where nothing can be known."""
+    runs = discover_equity_runs(equity)
+    points = chosen_points(equity, runs)
+    per_run = points.groupBy("path").agg(
+        F.count(F.lit(1)).alias("__n"), F.min_by("account_value", "line").alias("__first")
+    )
+    names = run_labels(runs) if labels is None else given_labels(runs, labels)
+    value = F.col("account_value")
+    return (
+        with_running_peak(with_point_index(points, segment_lines), segment_lines)
+        .join(per_run.join(names, "path"), "path")
+        .select(
+            "path", "line", "label", wall_clock().alias("x_date"), _position_share("__i", "__n").alias("x_frac"),
+            _percent_change(value, F.col("__first")).alias("cum_return"),
+            _percent_change(value, F.col("__peak")).alias("drawdown"),
+        )
     )
 
 
@@ -149,35 +194,63 @@ def cumulative_return(points: DataFrame) -> DataFrame:
     """(path, line, cum_return) = (value / value at the first line - 1) × 100."""
     # the value at the smallest line, as a map-side-combined aggregate joined back
     firsts = points.groupBy("path").agg(F.min_by("account_value", "line").alias("__first"))
-    first = F.col("__first")
     return points.join(firsts, "path").select(
-        "path", "line",
-        ((F.try_divide(F.col("account_value"), F.when(first != 0, first)) - 1) * 100).alias("cum_return"),
+        "path", "line", _percent_change(F.col("account_value"), F.col("__first")).alias("cum_return")
     )
 
 
 def drawdown(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """(path, line, drawdown) = (value / running peak - 1) × 100, nulls skipped by the peak."""
-    peak = F.col("__peak")
     return with_running_peak(points, segment_lines).select(
-        "path", "line",
-        ((F.try_divide(F.col("account_value"), F.when(peak != 0, peak)) - 1) * 100).alias("drawdown"),
+        "path", "line", _percent_change(F.col("account_value"), F.col("__peak")).alias("drawdown")
+    )
+
+
+def run_returns(points: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """(path, final_return, max_drawdown, points) per run, in percent: one pass over the points."""
+    value = F.col("account_value")
+    return with_running_peak(points, segment_lines).groupBy("path").agg(
+        _percent_change(F.max_by("account_value", "line"), F.min_by("account_value", "line")).alias("final_return"),
+        F.min(_percent_change(value, F.col("__peak"))).alias("max_drawdown"),
+        F.count(F.lit(1)).cast("long").alias("points"),
     )
 
 
 def run_comparison(equity: DataFrame) -> DataFrame:
     """(path, label, final_return, max_drawdown, points) per chosen run."""
     runs = discover_equity_runs(equity)
-    pts = chosen_points(equity, runs)
-    metrics = cumulative_return(pts).join(drawdown(pts), ["path", "line"])
-    summary = metrics.groupBy("path").agg(
-        F.max_by("cum_return", "line").alias("final_return"),
-        F.min("drawdown").alias("max_drawdown"),
-        F.count(F.lit(1)).cast("long").alias("points"),
-    )
+    summary = run_returns(chosen_points(equity, runs))
     return summary.join(run_labels(runs), "path").select("path", "label", "final_return", "max_drawdown", "points")
 
 
+def experiment_overview(equity: DataFrame, logs: DataFrame) -> DataFrame:
+    """(exp_dir, final_return, max_drawdown, sharpe, training_runs, timesteps, reward_mean) of every
+    experiment directory that has a chosen backtest, training logs or both.
+
+    A log lies at ``<exp_dir>/results/<run>/progress.csv``. timesteps adds up the logs' largest step
+    counts; reward_mean averages the last known reward of the logs that have one."""
+    runs = discover_equity_runs(equity)
+    points = chosen_points(equity, runs)
+    backtests = (
+        runs.where("chosen").select("path", "exp_dir")
+        .join(run_returns(points), "path", "left")
+        .join(performance_stats(points).select("path", "sharpe"), "path", "left")
+        .select("exp_dir", "final_return", "max_drawdown", "sharpe")
+    )
+    per_log = logs.groupBy("path").agg(
+        F.max("time_total_timesteps").alias("__steps"), last_present("train_reward_mean", "row").alias("__reward")
+    )
+    training = per_log.groupBy(F.regexp_replace("path", "/results/[^/]*/[^/]*$", "").alias("exp_dir")).agg(
+        F.count(F.lit(1)).alias("training_runs"),
+        F.sum("__steps").cast("long").alias("timesteps"),
+        F.avg("__reward").alias("reward_mean"),
+    )
+    return backtests.join(training, "exp_dir", "full").select(
+        "exp_dir", "final_return", "max_drawdown", "sharpe",
+        F.coalesce("training_runs", F.lit(0)).cast("long").alias("training_runs"), "timesteps", "reward_mean",
+    )
+
+
 def performance_stats(equity: DataFrame, periods_per_year: int = 252, risk_free: float = 0.0,
                       segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """(path, cumulative_return, annual_return, annual_volatility, sharpe, max_drawdown) per file

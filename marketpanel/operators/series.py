@@ -77,16 +77,13 @@ def smoothed_closes(daily: DataFrame, keys=("tic",), order: str = "date", window
 
 def price_variants(daily: DataFrame, keys=("tic",), order: str = "date", window: int = 6,
                    beta: float = 2 / 7, shift: bool = True) -> DataFrame:
-    """(variant, *keys, date, open, high, low, close, volume) for the four variants, close
-    replaced by the smoothed value; rows whose new close is null are dropped. One pass computes
-    all four columns, then an unpivot fans them out."""
-    keys = list(keys)
+    """``variant`` and the columns of ``daily`` for the four variants: close replaced by the smoothed
+    value, all else copied; rows whose new close is null are dropped. One pass computes all four
+    columns, then an unpivot fans them out."""
     smooth = smoothed_closes(daily, keys, order, window, beta, shift)
     cols = {f"close_{v}": v for v in VARIANTS}
-    long = smooth.select(*keys, order, "open", "high", "low", "volume", *cols).unpivot(
-        [*keys, order, "open", "high", "low", "volume"], list(cols), "__variant", "close"
-    )
+    copied = [c for c in daily.columns if c != "close"]
+    long = smooth.drop("close").unpivot(copied, list(cols), "__variant", "close")
     return long.where(F.col("close").isNotNull()).select(
-        F.regexp_replace(F.col("__variant"), "^close_", "").alias("variant"),
-        *keys, order, "open", "high", "low", "close", "volume",
+        F.regexp_replace(F.col("__variant"), "^close_", "").alias("variant"), *daily.columns
     )

@@ -238,46 +238,35 @@ def executing_account(
     """(ensemble_id, step, date, cash, account_value) of the account that executes the routed
     orders, valued from its recorded holdings.
 
-    The trade at step i is the change from the holdings before step i to those before step
-    i + 1 (absent holdings are 0; the last step has no known trade), executed at the close of
-    the step's date with a proportional ``cost``. cash at step i = ``initial`` minus the signed
-    notional and costs of the trades of earlier steps; account_value = cash + holdings before
-    step i × close at the step's date. Prices are (date, tic, close), taken as of the date (the
-    latest close on or before it). A missing price that a trade needs makes cash null from then
-    on; one that a holding needs makes that step's value null.
+    The account starts with ``initial`` cash and no shares: holdings recorded before step 0 do not
+    count, nor do those of a ticker that had no price yet at the step before, where they would have
+    been bought.
+    The trade at step i is the change from the holdings before step i to those before step i + 1
+    (absent holdings are 0), executed at the close of the step's date with a proportional ``cost``.
+    cash is the amount before the step's trades; account_value adds the holdings before the step at
+    its close. Prices are (date, tic, close), taken as of the date (the latest close on or before it).
     """
     keys = ["ensemble_id", "step", "tic"]
     steps = curves.select("ensemble_id", "step", "date").dropDuplicates(["ensemble_id", "step"])
-    held = holdings.select(*keys, F.col("shares").alias("__held"))
-    upcoming = holdings.select(
-        "ensemble_id", (F.col("step") - 1).alias("step"), "tic", F.col("shares").alias("__next")
+    bought_on = steps.select("ensemble_id", (F.col("step") + 1).alias("step"), "date")
+    recorded = holdings.join(bought_on, ["ensemble_id", "step"])
+    bought = recorded.join(asof_close(recorded, prices), ["tic", "date"]).where(F.col("price").isNotNull())
+    held = bought.select(*keys, F.col("shares").alias("__held"))
+    upcoming = held.select("ensemble_id", (F.col("step") - 1).alias("step"), "tic", F.col("__held").alias("__next"))
+    cells = held.join(upcoming, keys, "full").join(steps, ["ensemble_id", "step"]).select(
+        *keys, "date",
+        F.coalesce("__held", F.lit(0.0)).alias("__held"),
+        (F.coalesce("__next", F.lit(0.0)) - F.coalesce("__held", F.lit(0.0))).alias("__trade"),
     )
-    continues = steps.select("ensemble_id", (F.col("step") - 1).alias("step"))
-    trades = (
-        held.join(upcoming, keys, "full")
-        .join(continues, ["ensemble_id", "step"], "left_semi")
-        .select(*keys, (F.coalesce("__next", F.lit(0.0)) - F.coalesce("__held", F.lit(0.0))).alias("__trade"))
-    )
-    cells = (
-        held.join(trades, keys, "full")
-        .join(steps, ["ensemble_id", "step"])
-        .select(*keys, "date", F.coalesce("__held", F.lit(0.0)).alias("__held"), F.coalesce("__trade", F.lit(0.0)).alias("__trade"))
-    )
-    priced = cells.join(asof_close(cells, prices), ["tic", "date"], "left")
     notional = F.col("__trade") * F.col("price")
-    per_step = priced.groupBy("ensemble_id", "step").agg(
+    # every share held was bought at a known price, so none is missing here
+    per_step = cells.join(asof_close(cells, prices), ["tic", "date"]).groupBy("ensemble_id", "step").agg(
         F.sum(F.when(F.col("__trade") != 0, notional + F.lit(cost) * F.abs(notional))).alias("__flow"),
-        F.count_if((F.col("__trade") != 0) & F.col("price").isNull()).alias("__flow_missing"),
         F.sum(F.when(F.col("__held") != 0, F.col("__held") * F.col("price"))).alias("__value"),
-        F.count_if((F.col("__held") != 0) & F.col("price").isNull()).alias("__value_missing"),
     )
     earlier = Window.partitionBy("ensemble_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    timeline = steps.join(per_step, ["ensemble_id", "step"], "left")
-    spent = F.coalesce(F.sum(F.coalesce("__flow", F.lit(0.0))).over(earlier), F.lit(0.0))
-    broken = F.coalesce(F.sum("__flow_missing").over(earlier), F.lit(0)) > 0
-    cash = F.when(~broken, F.lit(initial) - spent)
-    return timeline.withColumn("cash", cash).select(
+    spent = F.coalesce(F.sum("__flow").over(earlier), F.lit(0.0))
+    return steps.join(per_step, ["ensemble_id", "step"], "left").withColumn("cash", F.lit(initial) - spent).select(
         "ensemble_id", "step", "date", "cash",
-        F.when(F.coalesce("__value_missing", F.lit(0)) == 0, F.col("cash") + F.coalesce("__value", F.lit(0.0)))
-        .alias("account_value"),
+        (F.col("cash") + F.coalesce("__value", F.lit(0.0))).alias("account_value"),
     )

@@ -3,8 +3,7 @@ and covariance of the previous ``lookback`` dates (Kritzman & Li, 2010).
 
 Each universe's dates are numbered and cut into blocks of ``lookback`` dates. A block needs its
 own dates plus the ``lookback`` dates before it, so every return row is copied into at most two
-blocks; each block is solved in one Arrow-batched pandas task with a pseudo-inverse, and blocks
-run in parallel. A task holds 2 × lookback dates × tickers returns, independent of history length.
+blocks; each block is solved in one Arrow-batched pandas task, and blocks run in parallel. A task holds 2 × lookback dates × tickers returns, independent of history length.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 LOOKBACK = 252
+RELATIVE_CUTOFF = 1e-15  # variances below this share of the largest count as zero
 
 
 def date_index(rows: DataFrame, by: str = "basket") -> DataFrame:
@@ -36,6 +36,16 @@ def ticker_returns(rows: DataFrame, by: str = "basket") -> DataFrame:
     ).where(F.col("ret").isNotNull()).withColumn("ret", F.col("ret") - 1)
 
 
+def squared_distance(centred: np.ndarray, diff: np.ndarray) -> float:
+    """diff' Σ⁺ diff for the sample covariance Σ of the ``centred`` history (dates × tickers).
+
+    Taken from the singular values of the history itself: Σ (tickers × tickers) is never formed, so
+    the work is linear in tickers once they outnumber the dates."""
+    _, s, directions = np.linalg.svd(centred, full_matrices=False)
+    keep = s * s > RELATIVE_CUTOFF * s[0] * s[0]
+    return float((len(centred) - 1) * np.sum((directions[keep] @ diff / s[keep]) ** 2))
+
+
 def _solve_block(pdf: pd.DataFrame, by: str, lookback: int, out_cols: list[str]) -> pd.DataFrame:
     block = int(pdf["__block"].iloc[0])
     first, last = block * lookback, (block + 1) * lookback - 1
@@ -58,10 +68,7 @@ def _solve_block(pdf: pd.DataFrame, by: str, lookback: int, out_cols: list[str])
             if cols.any():
                 h = hist[:, cols]
                 mu = h.mean(axis=0)
-                cov = np.cov(h, rowvar=False, ddof=1)
-                cov = np.atleast_2d(cov)
-                diff = today[cols] - mu
-                value = float(diff @ np.linalg.pinv(cov) @ diff)
+                value = squared_distance(h - mu, today[cols] - mu)
         out.append((key, dates.loc[i], value))
     return pd.DataFrame(out, columns=out_cols)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from marketpanel.operators import panel as P
 from marketpanel.operators.indicators import INDICATORS, add_indicators
-from marketpanel.operators.series import price_variants, smoothed_closes
+from marketpanel.operators.series import add_ema, price_variants, rolling_max, rolling_mean, rolling_min
 from marketpanel.operators.turbulence import turbulence
 from marketpanel.schemas import DAILY_BARS
 from marketpanel.session import scratch_path
@@ -64,24 +64,26 @@ def daily_indicators_job(spark, tables_dir):
     return _indicator_job(spark, tables_dir, list(INDICATORS))
 
 
-def _smoothed(spark, tables_dir) -> DataFrame:
-    return smoothed_closes(unique_daily(spark, tables_dir).select("tic", "date", "close"))
+def _rolling_close(spark, tables_dir, name: str, series) -> DataFrame:
+    rows = unique_daily(spark, tables_dir)
+    return rows.select("tic", "date", series(rows, ["tic"], "date").alias(name))
 
 
 def rolling_close_min_job(spark, tables_dir):
-    return _smoothed(spark, tables_dir).select("tic", "date", "close_min")
+    return _rolling_close(spark, tables_dir, "close_min", rolling_min)
 
 
 def rolling_close_max_job(spark, tables_dir):
-    return _smoothed(spark, tables_dir).select("tic", "date", "close_max")
+    return _rolling_close(spark, tables_dir, "close_max", rolling_max)
 
 
 def rolling_close_mean_job(spark, tables_dir):
-    return _smoothed(spark, tables_dir).select("tic", "date", "close_mean")
+    return _rolling_close(spark, tables_dir, "close_mean", rolling_mean)
 
 
 def ema_close_job(spark, tables_dir):
-    return _smoothed(spark, tables_dir).select("tic", "date", "close_ema")
+    rows = unique_daily(spark, tables_dir).select("tic", "date", "close")
+    return add_ema(rows, ["tic"], "date").select("tic", "date", "close_ema")
 
 
 def price_variant_datasets_job(spark, tables_dir, out: str | None = None) -> DataFrame:
@@ -148,20 +150,26 @@ def panel_csv_round_trip_job(spark, tables_dir, out: str | None = None) -> DataF
     return back.select("basket", "date", "tic", *P.PANEL_VALUES)
 
 
+def panel_variant_datasets_job(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """The finished panel of each universe in four variants of its close, zero rows included,
+    written as one CSV dataset per universe and variant in (date, tic) order."""
+    panel = daily_panel_frame(spark, tables_dir)
+    variants = stage(price_variants(panel, keys=["basket", "tic"]), spark, "panel-variants")
+    path = out or scratch_path(spark, "panel-variants-csv")
+    write_panel(variants, path, keys=["date", "tic"], partition_by=["basket", "variant"])
+    return variants
+
+
 def train_test_split_job(spark, tables_dir, start: str = TRADE_START, end: str = TRADE_END):
-    dataset = daily_panel_frame(spark, tables_dir)
-    return P.date_split(dataset, start, end).select("basket", "step", "date", "tic", "close")
+    """The trading slice of each universe's panel; only prices are needed, so no feature is built."""
+    prices = P.densify_daily_panel(_universe(spark, tables_dir))
+    return P.date_split(prices, start, end).select("basket", "step", "date", "tic", "close")
 
 
 def wide_panel_export_job(spark, tables_dir, out: str | None = None) -> DataFrame:
-    """Export each universe's rows as a date × (ticker, field) matrix, then read it back long.
-
-    The ticker list is the universes' delivered tickers (bounded by the requests)."""
-    rows = P.densify_daily_panel(_universe(spark, tables_dir))
-    tickers = sorted(r["tic"] for r in rows.select("tic").distinct().collect())
-    fields = list(P.PRICE_FIELDS)
-    wide = P.to_wide(rows, fields, tickers)
+    """Export each universe's rows as a date × (field, ticker) matrix, then read it back long."""
+    wide = P.to_wide(P.densify_daily_panel(_universe(spark, tables_dir)), P.PRICE_FIELDS)
     path = out or scratch_path(spark, "wide-panel")
     wide.write.mode("overwrite").parquet(path)
     back = spark.read.schema(wide.schema).parquet(path)
-    return P.to_long(back, fields, tickers).select("basket", "date", "tic", *fields)
+    return P.to_long(back, P.PRICE_FIELDS).select("basket", "date", "tic", *P.PRICE_FIELDS)

@@ -17,6 +17,7 @@ from marketpanel.operators import clean as C
 from marketpanel.operators.fill import assert_no_nulls, fill_gaps, null_cells
 from marketpanel.operators.indicators import INDICATORS, add_indicators
 from marketpanel.operators.panel import with_step
+from marketpanel.operators.revisions import revision_audit
 from marketpanel.operators.state import state_vectors
 from marketpanel.schemas import PRICE_COLUMNS
 from marketpanel.sources.files import stage, write_panel
@@ -63,6 +64,10 @@ def regular_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.regular_session_rows(_minutes(spark, tables_dir)).drop("exchange_date")
 
 
+def landing_revision_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revision_audit(_minutes(spark, tables_dir))
+
+
 def session_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.session_grid(C.regular_session_rows(_minutes(spark, tables_dir)))
 
@@ -83,17 +88,17 @@ def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean panel written once to the shared folder (partitioned by basket) and read back.
+    """The clean panel written once to the shared folder and read back.
 
     Bar jobs use the panel three times (basket value, bar ids, cells); reading it back from
     the written table cuts the lineage, so a lost executor recomputes from the table and the
     cleaning shuffles run once."""
-    return stage(clean_panel(spark, tables_dir), spark, "minute-panel", partition_by=["basket"])
+    return stage(clean_panel(spark, tables_dir), spark, "minute-panel")
 
 
 def clean_minute_panel_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Clean, check that no null remains, write partitioned by basket and return the written panel."""
-    panel = clean_panel(spark, tables_dir)
+    panel = C.clean_minutes(_minutes(spark, tables_dir), _members(spark, tables_dir), by_range=True)
     path = out or scratch_path(spark, "minute-panel")
     panel.write.mode("overwrite").partitionBy("basket").parquet(path)
     written = spark.read.schema(panel.schema).parquet(path)
@@ -250,22 +255,24 @@ def bar_dataset_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def step_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = staged_panel(spark, tables_dir)
-    dataset = basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel)))
-    return with_step(dataset.select("basket", "bar_id", "tic", "date"), "basket", "date").select(
+    """The rank of each bar's date in its basket, from the bars' end times alone."""
+    bars = B.day_embedding(B.bars_only(_stats(spark, tables_dir)))
+    return with_step(bars.select("basket", "bar_id", "tic", "date"), "basket", "date").select(
         "basket", "bar_id", "tic", "date", "step"
     )
 
 
 def training_state_vectors_job(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """One model-input vector per (basket, step) of each basket's training slice: the request's
-    own date range unless ``start``/``end`` (ISO text) are given."""
+    """One model-input vector per (basket, step) of each basket's training slice.
+
+    Unless ``start``/``end`` (ISO text) are given, the slice runs from the request's start up to the
+    first day of the month its end date names: that last month is kept for trading."""
     panel = staged_panel(spark, tables_dir)
     dataset = stage(basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel))), spark, "bar-dataset")
     req = _requests(spark, tables_dir).select("basket", "start_date", "end_date")
     sliced = dataset.join(req, "basket")
     lo = F.lit(start) if start else F.col("start_date")
-    hi = F.lit(end) if end else F.col("end_date")
+    hi = F.lit(end) if end else F.concat(F.substring("end_date", 1, 7), F.lit("-01"))
     sliced = sliced.where((F.col("date") >= lo) & (F.col("date") < hi)).drop("start_date", "end_date")
     stepped = with_step(sliced, "basket", "date")
     features = [*INDICATORS, "duration", "avg_tick_size", *BAR_FEATURES]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators import runs as R
-from marketpanel.operators.ledger import value_ledger
+from marketpanel.operators.indicators import INDICATORS, add_indicators
+from marketpanel.operators.ledger import backtest_states, index_comparison, strategy_and_index, value_ledger
 from marketpanel.operators.panel import unique_daily
 from marketpanel.session import scratch_path
 from marketpanel.sources.files import stage, write_panel
@@ -45,6 +46,26 @@ def backtest_run_comparison_job(spark, tables_dir):
     return R.run_comparison(_equity(spark, tables_dir))
 
 
+def backtest_comparison_curves_job(spark, tables_dir, labels: list[str] | None = None):
+    return R.comparison_curves(_equity(spark, tables_dir), labels)
+
+
+def experiment_overview_job(spark, tables_dir):
+    return R.experiment_overview(_equity(spark, tables_dir), read_table(spark, tables_dir, "train_progress"))
+
+
+def backtest_index_comparison_job(spark, tables_dir):
+    prices = unique_daily(read_table(spark, tables_dir, "daily_bars")).select("date", "tic", "close")
+    values = strategy_and_index(read_table(spark, tables_dir, "trade_fills"), prices)
+    return index_comparison(stage(values, spark, "strategy-and-index"))
+
+
+def backtest_state_vectors_job(spark, tables_dir):
+    bars = unique_daily(read_table(spark, tables_dir, "daily_bars")).select("date", "tic", "high", "low", "close")
+    indicators = add_indicators(bars, keys=["tic"], order="date").select("date", "tic", "close", *INDICATORS)
+    return backtest_states(read_table(spark, tables_dir, "trade_fills"), indicators)
+
+
 def backtest_performance_report_job(spark, tables_dir):
     return R.performance_stats(_equity(spark, tables_dir))
 

@@ -137,6 +137,19 @@ NULL_AUDIT_SQL = _with(MEMBERS, DEDUP, SESSION, GRID, ALIGNED) + f""", audit_row
 )
 SELECT basket, tic, column_name, CAST(nulls AS BIGINT) AS nulls FROM ({_NULL_COUNTS}) WHERE nulls > 0"""
 
+_DIFFERS = " OR ".join(f"f.{c} IS DISTINCT FROM l.{c}" for c in _PRICES)
+
+LANDING_REVISION_AUDIT_SQL = f"""WITH b AS (SELECT basket, chunk_start, fetched_at, symbol, "timestamp", {_NN} FROM minute_bars),
+f AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY basket, chunk_start, symbol, "timestamp" ORDER BY fetched_at) = 1),
+l AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY basket, symbol, "timestamp" ORDER BY fetched_at DESC, chunk_start DESC) = 1)
+SELECT f.basket, f.chunk_start, f.symbol, count(*) AS minutes,
+  count(*) FILTER (WHERE l.fetched_at > f.fetched_at) AS relanded,
+  count(*) FILTER (WHERE l.fetched_at > f.fetched_at AND ({_DIFFERS})) AS revised,
+  CASE WHEN count(*) FILTER (WHERE l.fetched_at > f.fetched_at AND f.close = 0) = 0
+    THEN avg(l.close / nullif(f.close, 0)) FILTER (WHERE l.fetched_at > f.fetched_at) END AS close_ratio
+FROM f JOIN l ON l.basket = f.basket AND l.symbol = f.symbol AND l."timestamp" = f."timestamp"
+GROUP BY f.basket, f.chunk_start, f.symbol"""
+
 MINUTE_MEASURES_SQL = _with(*_MINUTE_CHAIN) + """SELECT basket, exchange_time, tic,
   vwap * volume AS vol_price,
   CASE WHEN trade_count <> 0 THEN volume / trade_count END AS tick_size,
@@ -372,10 +385,10 @@ BACKTEST_RUN_COMPARISON_SQL = _with(RUNS, LABELS, _CUM) + """SELECT c.path, l.la
   arg_max(c.cum_return, c.line) AS final_return, min(c.drawdown) AS max_drawdown, CAST(count(*) AS BIGINT) AS points
 FROM cum c JOIN labels l ON c.path = l.path GROUP BY c.path, l.label"""
 
-BACKTEST_PERFORMANCE_REPORT_SQL = """WITH v AS (
+_VALUES = """v AS (
   SELECT path, line, account_value FROM run_equity WHERE account_value IS NOT NULL AND NOT isnan(account_value)
-),
-r AS (
+)"""
+_STATISTICS = """r AS (
   SELECT path, line, account_value,
     account_value / nullif(lag(account_value) OVER (PARTITION BY path ORDER BY line), 0) - 1 AS r,
     account_value / nullif(max(account_value) OVER (PARTITION BY path ORDER BY line ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) - 1 AS dd
@@ -385,13 +398,39 @@ g AS (
   SELECT path, arg_min(account_value, line) AS first, arg_max(account_value, line) AS last,
     count(r) AS n, avg(r) AS mean_r, stddev_samp(r) AS sd, min(dd) AS max_drawdown
   FROM r GROUP BY path
+),
+stats AS (
+  SELECT path, last / nullif(first, 0) - 1 AS cumulative_return,
+    CASE WHEN n > 0 THEN pow(last / nullif(first, 0), 252.0 / n) - 1 END AS annual_return,
+    sd * sqrt(252) AS annual_volatility,
+    CASE WHEN n >= 2 AND sd <> 0 THEN mean_r / sd * sqrt(252) END AS sharpe,
+    max_drawdown
+  FROM g
+)"""
+
+BACKTEST_PERFORMANCE_REPORT_SQL = _with(_VALUES, _STATISTICS) + "SELECT * FROM stats"
+
+BACKTEST_COMPARISON_CURVES_SQL = f"""SELECT path, line, label, x_date, x_frac, cum_return, drawdown
+FROM ({PROGRESS_AXIS_SQL}) JOIN ({CUMULATIVE_RETURN_SQL}) USING (path, line)
+JOIN ({DRAWDOWN_SQL}) USING (path, line) JOIN ({RUN_LABELS_SQL}) USING (path)"""
+
+EXPERIMENT_OVERVIEW_SQL = f"""WITH b AS (
+  SELECT exp_dir, final_return, c.max_drawdown, sharpe
+  FROM ({DISCOVER_EQUITY_RUNS_SQL}) d JOIN ({BACKTEST_RUN_COMPARISON_SQL}) c USING (path)
+  LEFT JOIN ({BACKTEST_PERFORMANCE_REPORT_SQL}) s USING (path)
+),
+logs AS (
+  SELECT path, max(time_total_timesteps) AS steps,
+    arg_max(train_reward_mean, "row") FILTER (WHERE NOT isnan(train_reward_mean)) AS reward
+  FROM train_progress GROUP BY path
+),
+t AS (
+  SELECT array_to_string(string_split(path, '/')[:-4], '/') AS exp_dir, count(*) AS training_runs,
+    CAST(sum(steps) AS BIGINT) AS timesteps, avg(reward) AS reward_mean
+  FROM logs GROUP BY 1
 )
-SELECT path, last / nullif(first, 0) - 1 AS cumulative_return,
-  CASE WHEN n > 0 THEN pow(last / nullif(first, 0), 252.0 / n) - 1 END AS annual_return,
-  sd * sqrt(252) AS annual_volatility,
-  CASE WHEN n >= 2 AND sd <> 0 THEN mean_r / sd * sqrt(252) END AS sharpe,
-  max_drawdown
-FROM g"""
+SELECT exp_dir, final_return, max_drawdown, sharpe, coalesce(training_runs, 0) AS training_runs, timesteps, reward_mean
+FROM b FULL JOIN t USING (exp_dir)"""
 
 _METRICS = ("reward_mean", "loss", "value_loss", "entropy_loss", "approx_kl", "explained_variance")
 _LONG = " UNION ALL ".join(
@@ -438,6 +477,43 @@ SELECT run, step, date, cash, account_value,
   (account_value - lag(account_value) OVER (PARTITION BY run ORDER BY step)) * 0.0001 AS reward
 FROM acct"""
 
+BACKTEST_INDEX_COMPARISON_SQL = """WITH u AS (SELECT DISTINCT date, tic, close FROM daily_bars),
+spans AS (SELECT run, min(date) AS first, max(date) AS last FROM trade_fills GROUP BY run),
+tics AS (SELECT DISTINCT run, tic FROM trade_fills),
+days AS (
+  SELECT run, date FROM trade_fills
+  UNION SELECT t.run, u.date FROM tics t JOIN spans s ON s.run = t.run JOIN u ON u.tic = t.tic AND u.date BETWEEN s.first AND s.last
+),
+cells AS (
+  SELECT d.run, d.date, t.tic, p.close AS price,
+    (SELECT coalesce(sum(f.shares), 0) FROM trade_fills f WHERE f.run = d.run AND f.tic = t.tic AND f.date <= d.date) AS held
+  FROM days d JOIN tics t ON t.run = d.run ASOF LEFT JOIN u p ON p.tic = t.tic AND p.date <= d.date
+),
+paid AS (
+  SELECT f.run, f.date, sum(f.shares * p.close + 0.001 * abs(f.shares * p.close)) AS flow,
+    count(*) - count(p.close) AS missing
+  FROM trade_fills f ASOF LEFT JOIN u p ON p.tic = f.tic AND p.date <= f.date GROUP BY f.run, f.date
+),
+strategy AS (
+  SELECT c.run, c.date, CASE WHEN count(*) FILTER (WHERE held <> 0 AND price IS NULL) = 0
+      AND (SELECT sum(missing) FROM paid p WHERE p.run = c.run AND p.date <= c.date) = 0
+    THEN 1000000 - (SELECT sum(flow) FROM paid p WHERE p.run = c.run AND p.date <= c.date)
+      + coalesce(sum(CASE WHEN held <> 0 THEN held * price END), 0) END AS value
+  FROM cells c GROUP BY c.run, c.date
+),
+first_day AS (SELECT c.run, c.tic FROM cells c JOIN spans s ON s.run = c.run AND s.first = c.date WHERE c.price IS NOT NULL),
+index_value AS (SELECT run, date, sum(price) AS value FROM cells JOIN first_day USING (run, tic) GROUP BY run, date),
+v AS (
+  SELECT 'strategy ' || run AS path, date AS line, value AS account_value FROM strategy WHERE value IS NOT NULL
+  UNION ALL SELECT 'index ' || run, date, value FROM index_value WHERE value IS NOT NULL
+),
+""" + _STATISTICS + """
+SELECT d.run, d.days, s.cumulative_return AS strategy_return, i.cumulative_return AS index_return,
+  s.cumulative_return - i.cumulative_return AS excess_return, s.sharpe AS strategy_sharpe, i.sharpe AS index_sharpe,
+  s.max_drawdown AS strategy_max_drawdown, i.max_drawdown AS index_max_drawdown
+FROM (SELECT run, count(*) AS days FROM days GROUP BY run) d
+LEFT JOIN stats s ON s.path = 'strategy ' || d.run LEFT JOIN stats i ON i.path = 'index ' || d.run"""
+
 # ---------------------------------------------------------------- switching
 
 CURVES = "w AS (SELECT DISTINCT ensemble_id, candidate, step, account_value FROM switch_curves)"

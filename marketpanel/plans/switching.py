@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketpanel.operators import switching as S
 from marketpanel.operators.panel import unique_daily
 from marketpanel.operators.runs import performance_stats
-from marketpanel.sources.files import stage
+from marketpanel.session import scratch_path
+from marketpanel.sources.files import stage, write_panel
 from marketpanel.sources.tables import read_table
 
 
@@ -59,28 +60,34 @@ def selection_counts_job(spark, tables_dir):
     return S.selection_counts(_staged_schedule(spark, curves), curves)
 
 
-def strategy_switch_backtest_job(spark, tables_dir) -> DataFrame:
-    """Per (ensemble, step): phase, leader and window of the replayed schedule, the executing
-    account's cash and value (its recorded holdings valued at daily closes), and per ensemble the
-    number of rebalances and the statistics of that value (cumulative and annual return,
-    volatility, Sharpe ratio, maximum drawdown)."""
+def strategy_switch_backtest_job(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Run the switching ensembles: per (ensemble, step) the replayed schedule, the routed actions in
+    ticker order and the executing account's cash and value.
+
+    Written below ``out`` (or a new folder in the shared one): ``results``, each ensemble's (date,
+    account_value); ``selections``, the rebalances each candidate won; ``statistics``, the return,
+    volatility, Sharpe ratio and maximum drawdown of each ensemble."""
     curves = _curves(spark, tables_dir)
-    schedule = _staged_schedule(spark, curves)
+    actions = read_table(spark, tables_dir, "switch_actions")
+    holdings = read_table(spark, tables_dir, "switch_holdings")
     prices = unique_daily(read_table(spark, tables_dir, "daily_bars")).select("date", "tic", "close")
-    account = stage(
-        S.executing_account(read_table(spark, tables_dir, "switch_holdings"), curves, prices),
-        spark, "switch-account",
+    schedule = _staged_schedule(spark, curves)
+    account = stage(S.executing_account(holdings, curves, prices), spark, "switch-account")
+
+    out = out or scratch_path(spark, "switch-backtest")
+    write_panel(account.select("ensemble_id", "date", "account_value"), f"{out}/results", ["date"], ["ensemble_id"])
+    write_panel(S.selection_counts(schedule, curves), f"{out}/selections", ["ensemble_id", "candidate"])
+    stats = performance_stats(account.withColumnsRenamed({"ensemble_id": "path", "step": "line"}))
+    write_panel(stats.withColumnRenamed("path", "ensemble_id"), f"{out}/statistics", ["ensemble_id"])
+
+    routed = S.route_actions(schedule, actions, holdings).groupBy("ensemble_id", "step").agg(
+        F.sort_array(F.collect_list(F.struct("tic", "final_action"))).alias("__cells")
     )
-    stats = performance_stats(
-        account.selectExpr("ensemble_id as path", "step as line", "account_value")
-    ).withColumnRenamed("path", "ensemble_id")
-    counts = S.selection_counts(schedule, curves).groupBy("ensemble_id").agg(F.max("total").alias("rebalances"))
     return (
         schedule.join(account, ["ensemble_id", "step"])
-        .join(counts, "ensemble_id", "left")
-        .join(stats, "ensemble_id", "left")
+        .join(routed, ["ensemble_id", "step"], "left")
         .select(
-            "ensemble_id", "step", "date", "phase", "leader", "window", "cash", "account_value", "rebalances",
-            "cumulative_return", "annual_return", "annual_volatility", "sharpe", "max_drawdown",
+            "ensemble_id", "step", "date", "phase", "leader", "window",
+            F.col("__cells.final_action").alias("actions"), "cash", "account_value",
         )
     )

@@ -7,16 +7,18 @@ import os
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.operators import runs as R
 from marketpanel.operators import switching as S
-from marketpanel.operators.indicators import add_indicators
-from marketpanel.operators.ledger import value_ledger
+from marketpanel.operators.indicators import INDICATORS, add_indicators
+from marketpanel.operators.ledger import backtest_states, value_ledger
 from marketpanel.operators.series import price_variants, smoothed_closes
 from marketpanel.operators.state import state_vectors
-from marketpanel.operators.turbulence import turbulence
+from marketpanel.operators.turbulence import squared_distance, turbulence
+from marketpanel.plans.daily import daily_panel_frame, panel_variant_datasets_job
 
 
 def _daily(spark, closes_by_tic, start=date(2024, 1, 1)):
@@ -266,15 +268,12 @@ def test_executing_account_values_recorded_holdings(spark):
     for i in range(5):
         assert np.allclose(got[i], expected[i]), (i, got[i], expected[i])
 
-    # a ticker without any price, bought at step 2: cash breaks from step 3 on
+    # neither holdings recorded before step 0 nor those of a ticker without any price count
     schema = "ensemble_id string, step long, tic string, shares double"
-    bought = holdings.unionByName(spark.createDataFrame([("e", 3, "C", 1.0), ("e", 4, "C", 1.0)], schema))
-    got2 = {r["step"]: (r["cash"], r["account_value"]) for r in S.executing_account(bought, curves, prices).collect()}
-    assert got2[2] == got[2] and got2[3] == (None, None) and got2[4] == (None, None)
-    # held throughout and never traded: cash is intact, the values are unknown
-    kept = holdings.unionByName(spark.createDataFrame([("e", i, "C", 1.0) for i in range(5)], schema))
-    got3 = {r["step"]: (r["cash"], r["account_value"]) for r in S.executing_account(kept, curves, prices).collect()}
-    assert all(got3[i] == (got[i][0], None) for i in range(5))
+    odd = holdings.where("step > 0").unionByName(
+        spark.createDataFrame([("e", 0, "A", 7.0), *[("e", i, "C", 1.0) for i in range(5)]], schema)
+    )
+    assert {r["step"]: (r["cash"], r["account_value"]) for r in S.executing_account(odd, curves, prices).collect()} == got
 
 
 def test_sparse_action_examples(spark):
@@ -360,6 +359,65 @@ def test_state_vector_layout(spark):
     assert got["state"] == [1_000_000.0, 1.0, 2.0, 0.0, 0.0, 10.0, 20.0]
 
 
+def test_backtest_states_hold_what_was_known_before_the_fills(spark):
+    day = [date(2024, 1, i) for i in range(1, 6)]
+    fills = spark.createDataFrame(
+        [("r", 0, day[1], "B", 10.0), ("r", 1, day[2], "A", 5.0), ("r", 1, day[2], "B", -4.0), ("r", 2, day[4], "A", -5.0)],
+        "run string, step long, date date, tic string, shares double",
+    )
+    quotes = [(day[0], "B", 2.0), (day[2], "A", 7.0), (day[2], "B", 3.0), (day[3], "A", 8.0)]
+    indicators = spark.createDataFrame(
+        [(d, t, c, *[c + k / 10 for k in range(len(INDICATORS))]) for d, t, c in quotes],
+        "date date, tic string, close double, " + ", ".join(f"{n} double" for n in INDICATORS),
+    )
+    got = {r["step"]: r for r in backtest_states(fills, indicators).collect()}
+    cash = [1e6, 1e6 - 20 * 1.001]
+    cash.append(cash[1] - 35 * 1.001 + 12 * 0.999)
+    price = [(None, 2.0), (7.0, 3.0), (8.0, 3.0)]
+    held = [(0.0, 0.0), (0.0, 10.0), (5.0, 6.0)]
+    for i in range(3):
+        features = [None if p is None else p + k / 10 for k in range(len(INDICATORS)) for p in price[i]]
+        state = got[i]["state"]
+        assert state[0] == pytest.approx(cash[i])
+        assert state[1:] == [*price[i], *held[i], *features]
+    assert [got[i]["trades"] for i in range(3)] == [[0.0, 10.0], [5.0, -4.0], [-5.0, 0.0]]
+
+
+def test_given_labels_replace_the_automatic_ones(spark):
+    equity = _equity(spark, [1.0, 2.0], "x/b/results/results.csv").unionByName(_equity(spark, [1.0], "x/a/results/results.csv"))
+    rows = R.comparison_curves(equity, ["same", "same"]).collect()
+    assert len(rows) == 3 and {r["label"] for r in rows} == {"same"}
+    named = {r["path"]: r["label"] for r in R.comparison_curves(equity, ["first", "second"]).collect()}
+    assert named == {"x/a/results/results.csv": "first", "x/b/results/results.csv": "second"}
+    with pytest.raises(ValueError):
+        R.comparison_curves(equity, ["only one"])
+
+
+def test_turbulence_with_more_tickers_than_dates(spark):
+    rng = np.random.default_rng(5)
+    history, today = rng.normal(size=(6, 9)), rng.normal(size=9)
+    centred = history - history.mean(axis=0)
+    covariance = centred.T @ centred / 5
+    expected = today @ np.linalg.pinv(covariance, rcond=1e-10, hermitian=True) @ today
+    assert squared_distance(centred, today) == pytest.approx(expected)
+
+
+def test_panel_variants_copy_every_other_column(spark, data_root):
+    panel = daily_panel_frame(spark, os.path.join(data_root, "sf0.001")).toPandas().sort_values(["basket", "tic", "date"])
+    found = panel_variant_datasets_job(spark, os.path.join(data_root, "sf0.001")).toPandas()
+    series = panel.groupby(["basket", "tic"])["close"]
+    expected = {
+        "min": series.transform(lambda x: x.shift().rolling(6, min_periods=1).min()),
+        "max": series.transform(lambda x: x.shift().rolling(6, min_periods=1).max()),
+        "mean": series.transform(lambda x: x.shift().rolling(6, min_periods=1).mean()),
+        "ema": series.transform(lambda x: x.ewm(alpha=2 / 7, adjust=False).mean().shift()),
+    }
+    for variant, close in expected.items():
+        want = panel.assign(close=close).dropna(subset=["close"]).reset_index(drop=True)
+        have = found[found["variant"] == variant].drop(columns="variant").sort_values(["basket", "tic", "date"])
+        pd.testing.assert_frame_equal(have.reset_index(drop=True), want, check_exact=False)
+
+
 def test_progress_axis_reads_only_the_two_date_forms(spark):
     texts = ["2025-03-01", "2025-03-01 10:20:30", "2025", "2025-3-1", "2025-03-01 10:20:30+02:00", "2025-02-31", None]
     points = spark.createDataFrame([("p", i, t, 1.0) for i, t in enumerate(texts)], "path string, line long, date string, account_value double")
