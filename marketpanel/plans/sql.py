@@ -169,6 +169,18 @@ BAR_IDS_SQL = _with(*_MINUTE_CHAIN, DOLLAR, THRESHOLDS, IDS) + "SELECT basket, e
 AGGREGATE_BARS_SQL = _with(*_BAR_CHAIN, BARS) + """SELECT basket, bar_id, tic, start_time, end_time,
   CAST(duration AS BIGINT) AS duration, open, high, low, close, volume, trade_count, avg_tick_size, vwap FROM bars"""
 
+_TRAINING_THRESHOLDS = """thresholds AS (
+  SELECT basket, floor(avg(total) / max(n)) AS threshold FROM (
+    SELECT d.basket, d.exchange_date, sum(d.dollar) AS total, coalesce(max(r.num_bars_per_day), 10) AS n
+    FROM dollar d JOIN basket_requests r ON r.basket = d.basket AND r.kind = 'minute'
+    WHERE strftime(d.exchange_date, '%Y-%m-%d') < r.end_date[:7] || '-01' GROUP BY d.basket, d.exchange_date
+  ) GROUP BY basket HAVING floor(avg(total) / max(n)) > 0
+)"""
+
+INCREMENTAL_DOLLAR_BARS_SQL = _with(*_MINUTE_CHAIN, DOLLAR, _TRAINING_THRESHOLDS, IDS, CELLS, BARS) + """SELECT
+  basket, bar_id, tic, start_time, end_time,
+  CAST(duration AS BIGINT) AS duration, open, high, low, close, volume, trade_count, avg_tick_size, vwap FROM bars"""
+
 PARTICIPATION_RATE_SQL = _with(*_BAR_CHAIN) + """SELECT basket, exchange_time, tic, bar_id, close * volume AS dollar_vol,
   close * volume / nullif(sum(close * volume) OVER (PARTITION BY basket, bar_id), 0) AS rate
 FROM cells"""

@@ -10,12 +10,15 @@ import pyarrow.parquet as pq
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketpanel.operators.clean import chunk_dedup
+from marketpanel.plans.sql import INCREMENTAL_DOLLAR_BARS_SQL
 from marketpanel.schemas import BASKET_REQUESTS, MINUTE_BARS
 from marketpanel.sources.files import read_panel, write_panel
 from marketpanel.sources.ingest import ingest_chunks, ingest_log, plan_chunks, read_store
 from marketpanel.sources.tables import read_table
+from marketpanel.streaming.dollar_bars import read_bars, start_incremental_bars
 from marketpanel.streaming.incremental import merge_batch, start_incremental_ingest
 from marketpanel.streaming.incremental import read_store as read_current
+from tests.compare import compare_frames, duckdb_result
 
 
 def _requests(spark, rows):
@@ -117,6 +120,21 @@ def test_streaming_upsert_survives_a_restart(spark, data_root, scratch_dir):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_streamed_bars_do_not_depend_on_order_or_restarts(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(tables, "minute_bars.parquet"))
+    source, root = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "bars")
+    os.makedirs(source)
+    half = table.num_rows // 2
+    sources = (read_table(spark, tables, "basket_members"), read_table(spark, tables, "basket_requests"))
+    for k, part in enumerate((table.slice(half), table.slice(0, half + 50))):  # later rows first, 50 of them twice
+        pq.write_table(part, os.path.join(source, f"part-{k}.parquet"))
+        start_incremental_bars(spark, source, *sources, root).awaitTermination()
+    expected = duckdb_result(INCREMENTAL_DOLLAR_BARS_SQL, tables)
+    assert len(expected) > 0
+    assert compare_frames(read_bars(spark, root).toPandas(), expected) == []
+
+
 def test_replayed_batch_leaves_the_store_unchanged(spark, data_root, scratch_dir):
     rows = read_table(spark, os.path.join(data_root, "odd"), "minute_bars")
     store, staging = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "staging")
