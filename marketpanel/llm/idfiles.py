@@ -20,8 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpanel.llm.packing import encode_documents
-from marketpanel.llm.rows import hash_sample, numbered, read_documents, staged
+from marketpanel.llm.packing import ENCODED, encode_documents, encoded_batches, texts_to_encode
+from marketpanel.llm.rows import hash_sample, read_documents, staged, with_row
 from marketpanel.llm.tokens import tokenizer_path
 from marketpanel.session import scratch_path
 
@@ -40,24 +40,34 @@ BLOCKS = (
 
 def train_dictionary(encoded: DataFrame) -> bytes:
     """A zstandard dictionary for id arrays; empty if there is too little to train on."""
-    sample = hash_sample(encoded.select("row", "ids"), "row", SAMPLE_DOCUMENTS).select(F.substring("ids", 1, SAMPLE_BYTES))
-    samples = sorted(bytes(ids) for (ids,) in sample.collect())
+    samples = sorted(bytes(ids) for (ids,) in encoded.select(F.substring("ids", 1, SAMPLE_BYTES)).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
         return b""
 
 
-def write_id_files(encoded: DataFrame, path: str) -> None:
-    """Writes (row, doc_id, n_tokens, ids) to a new folder ``path``."""
-    spark = encoded.sparkSession
-    dictionary = train_dictionary(encoded)
+def compressed_documents(rows: DataFrame, tokenizer: str, end_id: int, dictionary: bytes) -> DataFrame:
+    """(row, source, doc_id, n_tokens, ids): as :func:`encode_documents`, with each document's ids
+    compressed on their own."""
+    shared = rows.sparkSession.sparkContext.broadcast(dictionary)
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared.value)).compress
+        for batch in encoded_batches(batches, tokenizer, end_id):
+            frames = pa.array([compress(ids.as_buffer()) for ids in batch["ids"]], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", frames)
+
+    return texts_to_encode(rows).mapInArrow(compressed, ENCODED)
+
+
+def write_blocks(documents: DataFrame, dictionary: bytes, path: str) -> None:
+    """Writes (row, doc_id, n_tokens, ids), the ids compressed with ``dictionary``, to a new folder."""
+    spark = documents.sparkSession
     sha256 = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(sha256, dictionary)], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")
-    shared = spark.sparkContext.broadcast(dictionary)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared.value)).compress
         doc_ids, offsets, tokens, frames, block, range_ = [], [0], [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
@@ -70,8 +80,8 @@ def write_id_files(encoded: DataFrame, path: str) -> None:
         for batch in batches:
             for start in range(0, len(batch), 64):
                 part = batch.slice(start, 64)
-                for range_, doc_id, n, ids in zip(*(part[c].to_pylist() for c in ("range", "doc_id", "n_tokens", "ids"))):
-                    frames.append(compress(ids))
+                for range_, doc_id, n, frame in zip(*(part[c].to_pylist() for c in ("range", "doc_id", "n_tokens", "ids"))):
+                    frames.append(frame)
                     doc_ids.append(doc_id)
                     tokens.append(n)
                     offsets.append(offsets[-1] + len(frames[-1]))
@@ -86,7 +96,7 @@ def write_id_files(encoded: DataFrame, path: str) -> None:
         ("range", pa.int32()), ("block", pa.int32()), ("dictionary_sha256", pa.string()), ("n_tokens", pa.int64()),
         ("doc_ids", longs), ("offsets", longs), ("tokens", longs), ("payload", pa.binary()),
     ])
-    ordered = encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+    ordered = documents.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
     ordered.select(F.spark_partition_id().alias("range"), "doc_id", "n_tokens", "ids").mapInArrow(blocks, BLOCKS).write.option(
         "compression", "none"
     ).parquet(f"{path}/blocks")
@@ -151,8 +161,9 @@ def encode_to_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = EN
     An empty or null text is its end id alone. Null doc_ids come first; documents of one id keep the
     order of their rows. Other columns are ignored.
     """
-    rows = numbered(docs.select("doc_id", F.lit(None).cast("string").alias("source"), "text"), "id-documents")
-    write_id_files(staged(encode_documents(rows, tokenizer, end_id), "ids"), path)
+    rows = with_row(docs.select("doc_id", F.lit(None).cast("string").alias("source"), "text"))
+    dictionary = train_dictionary(encode_documents(hash_sample(rows, "row", SAMPLE_DOCUMENTS), tokenizer, end_id))
+    write_blocks(staged(compressed_documents(rows, tokenizer, end_id, dictionary), "compressed-ids"), dictionary, path)
 
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpanel.llm.rows import numbered, read_documents, staged, text_of
+from marketpanel.llm.rows import read_documents, staged, text_of, with_row
 from marketpanel.llm.tokens import Encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 1024
@@ -32,25 +32,31 @@ PARTITION_TOKENS = 4_000_000
 #: A source supplies at most so many tokens before the debts are compared again.
 PIECE_TOKENS = 1024
 
+ENCODED = "row long, source string, doc_id long, n_tokens long, ids binary"
 PIECES = "row long, source string, start long, length long, ids_crc32 long, doc_tokens long, sequence long, offset long"
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """(row, source, doc_id, n_tokens, ids) of batches with row, source, doc_id and text."""
+    encoder, end = Encoder(tokenizer), end_id.to_bytes(4, "little")
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            ids = [encoder.encode(text) + end for text in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part["row"], part["source"], part["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
+                ["row", "source", "doc_id", "n_tokens", "ids"],
+            )
+
+
+def texts_to_encode(rows: DataFrame) -> DataFrame:
+    return rows.select("row", F.col("doc.source").cast("string").alias("source"), F.col("doc.doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+
+
 def encode_documents(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(row, source, doc_id, n_tokens, ids binary): each text's ids and the end id, as little-endian
     unsigned 32-bit integers."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), end_id.to_bytes(4, "little")
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                ids = [encoder.encode(text) + end for text in part["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part["row"], part["source"], part["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["row", "source", "doc_id", "n_tokens", "ids"],
-                )
-
-    texts = rows.select("row", F.col("doc.source").cast("string").alias("source"), F.col("doc.doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    return texts.mapInArrow(encode, "row long, source string, doc_id long, n_tokens long, ids binary")
+    return texts_to_encode(rows).mapInArrow(lambda batches: encoded_batches(batches, tokenizer, end_id), ENCODED)
 
 
 def sequence_lengths(n_tokens: int, most: int) -> Iterator[int]:
@@ -97,8 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUE
     ``sequence_tokens`` is a power of two. An empty or null text is its end id alone; null ids and
     null sources stay null, and repeated rows are packed once each. Other columns are ignored.
     """
-    rows = numbered(docs.select("doc_id", "source", "text"), "pack-documents")
-    encoded = staged(encode_documents(rows, tokenizer, end_id), "pack-ids")
+    encoded = staged(encode_documents(with_row(docs.select("doc_id", "source", "text")), tokenizer, end_id), "pack-ids")
     n_tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 0
     n_parts = -(-n_tokens // PARTITION_TOKENS) or 1
     part = F.pmod(F.xxhash64("row"), F.lit(n_parts))

@@ -22,14 +22,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Staged rows (row long, doc struct of all columns of ``docs``).
+def with_row(docs: DataFrame) -> DataFrame:
+    """(row long, doc struct of all columns of ``docs``), for a single pass whose result is staged.
 
-    The number is written with the row, so that a task that runs again cannot change it, and
-    repeated rows and null ids stay apart. The struct keeps any column names of the input
-    clear of those that an operator adds.
+    The number keeps repeated rows and null ids apart. The struct keeps any column names of the
+    input clear of those that an operator adds. Two passes may number the rows differently: where
+    results of several are joined by row, take :func:`numbered`.
     """
-    return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The rows of :func:`with_row`, staged, so that a task that runs again cannot change a number."""
+    return staged(with_row(docs), name)
 
 
 def hash_sample(df: DataFrame, key: str, most: int) -> DataFrame:
