@@ -8,7 +8,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers. The memory is emptied when it is full.
+#: Pieces whose ids a worker remembers. The memory is emptied when it is full.
 REMEMBERED = 1_000_000
 
 
@@ -29,56 +29,55 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class Encoder:
-    """Encodes whole texts to little-endian unsigned 32-bit ids.
+class Encoder(dict):
+    """Encodes whole texts to little-endian unsigned 32-bit ids; its entries are the ids of pieces.
 
-    Both kinds of vocabulary split a text at every blank, unless three or more stand together or the
-    text ends with two, so the pieces in between can be encoded one by one and each distinct piece
-    only once. A piece of Western European letters with ASCII punctuation behind it is two
-    words for the merging model, which is asked directly; other pieces, and texts with longer
-    blanks or the spelling of a special token, take all steps of the tokenizer.
+    Both kinds of vocabulary split a text at blanks, so the pieces in between can be encoded one by
+    one and each distinct piece only once. A piece of Western European letters goes straight to the
+    merging model, and ASCII punctuation behind it is a piece of its own; other pieces take all steps
+    of the tokenizer. So do whole texts with the spelling of a special token, with signs that only
+    one side reads as blanks and, where blanks have ids, with three or more together or two at the end.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.letters = byte_letters()
         self.merge = self.tokenizer.model.tokenize
         self.lowers = self.plain("A") == self.plain("a")
         self.keeps_spaces = self.plain(" a") != self.plain("a")
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.irregular = re.compile("|".join([r"\s\s(?:\s|$)", "\0", *special])).search
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.irregular = [*special, *("\0" if self.keeps_spaces else "\x1c\x1d\x1e\x1f")]
+        self.long_blank = re.compile(r"\s\s(?:\s|$)").search
 
     def plain(self, text: str) -> bytes:
         """The ids straight from the tokenizer."""
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def merged(self, word: str) -> bytes:
-        """Ids of one word as the merging model sees it."""
-        if word not in self.words:
-            letters = word.encode().decode("latin-1").translate(self.letters)
-            self.words[word] = array("I", [t.id for t in self.merge(letters)]).tobytes()
-        return self.words[word]
-
-    def learn(self, piece: str) -> bytes:
-        """Ids of a new piece."""
+    def __missing__(self, piece: str) -> bytes:
+        """Ids of a new piece, which are remembered."""
         if not (plain := PLAIN_WORD(piece)):
-            return self.plain(piece)
-        space, word, marks = plain.groups()
-        ids = self.merged((space if self.keeps_spaces else "") + (word.lower() if self.lowers else word))
-        return ids + self.merged(marks) if marks else ids
+            ids = self.plain(piece)
+        else:
+            space, word, marks = plain.groups()
+            word = (space if self.keeps_spaces else "") + (word.lower() if self.lowers else word)
+            if marks or word != piece:
+                ids = self[word] + (self[marks] if marks else b"")
+            else:
+                letters = word.encode().decode("latin-1").translate(self.letters)
+                ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+        self[piece] = ids
+        return ids
+
+    def pieces(self, text: str) -> list[str]:
+        if not self.keeps_spaces:
+            return text.split()
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
     def encode(self, text: str) -> bytes:
-        if self.irregular(text):
+        if any(sign in text for sign in self.irregular) or self.keeps_spaces and self.long_blank(text):
             return self.plain(text)
-        pieces = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-        new = set(pieces).difference(self.pieces)
-        if new:
-            if len(self.pieces) + len(new) > REMEMBERED:
-                self.pieces.clear()
-                self.words.clear()
-                new = set(pieces)
-            self.pieces.update((p, self.learn(p)) for p in new)
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.pieces(text)))
