@@ -1,10 +1,10 @@
-"""Packing documents into training sequences that keep the mixture of their sources.
+"""Packing documents into training sequences that each keep the mixture of their sources.
 
-Documents are dealt to partitions of about equal size, where each source has a queue. Sequences are
-filled by deficit round-robin: for every piece that is placed, each source earns its share of the
-piece's tokens, and the source that is owed most supplies the next piece. What a source is owed is
-carried from sequence to sequence, and from partition to partition: a partition starts with what
-the partitions before it left open, which follows from a small table of token counts.
+Documents are dealt to partitions of about equal size, where each source is one stream of tokens.
+The streams are cut into short turns, and a turn is due when its source has come as far as all
+tokens together. Turns in that order fill the sequences, so each sequence has the partition's
+mixture to within a few turns. Inside a sequence, the turns of a source stand together, which leaves
+its text in long pieces.
 
 Every token is placed once. The last tokens of a partition fill sequences whose lengths are powers
 of two, so nothing is padded.
@@ -13,12 +13,11 @@ of two, so nothing is padded.
 from __future__ import annotations
 
 import zlib
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +28,11 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 #: A partition has about so many tokens; they are packed by one task.
 PARTITION_TOKENS = 4_000_000
-#: A source supplies at most so many tokens before the debts are compared again.
-PIECE_TOKENS = 1024
+#: A turn is this part of a sequence.
+TURNS = 128
 
 ENCODED = "row long, source string, doc_id long, n_tokens long, ids binary"
-PIECES = "row long, source string, start long, length long, ids_crc32 long, doc_tokens long, sequence long, offset long"
+PIECES = "doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -67,33 +66,48 @@ def sequence_lengths(n_tokens: int, most: int) -> Iterator[int]:
         n_tokens -= length
 
 
-def pack(docs: pd.DataFrame, shares: dict[str | None, float], owed: dict[str | None, float], most: int) -> pd.DataFrame:
-    """Packs the documents of one partition; ``owed`` has the tokens owed to each source at its start."""
-    queues: dict[str | None, deque] = {}
-    for doc in docs.sort_values("row").itertuples(index=False):
-        queues.setdefault(doc.source, deque()).append((doc.row, doc.ids, doc.n_tokens))
-    names = list(queues)
-    share = np.array([shares[s] for s in names])
-    debt = np.array([owed[s] for s in names])
-    waiting = np.ones(len(names), bool)
-    done = [0] * len(names)  # tokens already placed of the document at the head of each queue
-    pieces = []
-    for sequence, room in enumerate(sequence_lengths(int(docs.n_tokens.sum()), most)):
-        offset = 0
-        while offset < room:
-            turn = int(np.where(waiting, debt, -np.inf).argmax())
-            row, ids, n_tokens = queues[turn_name := names[turn]][0]
-            start = done[turn]
-            length = min(n_tokens - start, room - offset, PIECE_TOKENS)
-            pieces.append((row, turn_name, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), n_tokens, sequence, offset))
-            debt += share * length
-            debt[turn] -= length
-            offset += length
-            done[turn] = start + length
-            if done[turn] == n_tokens:
-                queues[turn_name].popleft()
-                done[turn], waiting[turn] = 0, bool(queues[turn_name])
-    return pd.DataFrame(pieces, columns=["row", "source", "start", "length", "ids_crc32", "doc_tokens", "sequence", "offset"])
+def portions(tokens: np.ndarray, lengths: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sequence, source, tokens) of what each source supplies to each sequence, in the order of places.
+
+    ``tokens`` has the number of tokens of each source, ``lengths`` those of each sequence."""
+    n_turns = -(-tokens // turn)
+    source = np.repeat(np.arange(len(tokens)), n_turns)
+    start = turn * (np.arange(len(source)) - np.repeat(np.cumsum(n_turns) - n_turns, n_turns))
+    length = np.minimum(turn, tokens[source] - start)
+    due = np.argsort((start + length / 2) / tokens[source], kind="stable")
+    turn_ends, sequence_ends = np.cumsum(length[due]), np.cumsum(lengths)
+    cuts = np.union1d(turn_ends, sequence_ends)
+    source = source[due][np.searchsorted(turn_ends, cuts)]
+    sequence = np.searchsorted(sequence_ends, cuts)
+    # Each sequence begins with another source, so that none always stands first.
+    places, place = np.unique(sequence * len(tokens) + (source + sequence) % len(tokens), return_inverse=True)
+    sequence = places // len(tokens)
+    return sequence, (places - sequence) % len(tokens), np.bincount(place, np.diff(cuts, prepend=0)).astype(np.int64)
+
+
+def pack(docs: pa.Table, most: int) -> pa.Table:
+    """Packs the documents of one partition into sequences that are numbered from 0."""
+    names = docs["source"].combine_chunks().dictionary_encode(null_encoding="encode")
+    source, n_tokens = names.indices.to_numpy(), docs["n_tokens"].to_numpy()
+    lengths = np.fromiter(sequence_lengths(int(n_tokens.sum()), most), np.int64)
+    sequence, supplier, supplied = portions(np.bincount(source, n_tokens).astype(np.int64), lengths, max(1, most // TURNS))
+    # The streams of all sources, one behind the other, are cut where a document or a portion ends.
+    stream, taken = np.lexsort((docs["row"].to_numpy(), source)), np.lexsort((sequence, supplier))
+    doc_ends, portion_ends = np.cumsum(n_tokens[stream]), np.cumsum(supplied[taken])
+    cuts = np.union1d(doc_ends, portion_ends)
+    at, portion = np.searchsorted(doc_ends, cuts), taken[np.searchsorted(portion_ends, cuts)]
+    length = np.diff(cuts, prepend=0)
+    doc, start = stream[at], cuts - length - (doc_ends - n_tokens[stream])[at]
+    placed = np.argsort(portion, kind="stable")
+    doc, start, length, sequence = doc[placed], start[placed], length[placed], sequence[portion[placed]]
+    offset = np.cumsum(length) - length - (np.cumsum(lengths) - lengths)[sequence]
+    ids = [memoryview(i.as_buffer()) for i in docs["ids"]]
+    sums = [zlib.crc32(ids[d][4 * a : 4 * (a + n)]) for d, a, n in zip(doc.tolist(), start.tolist(), length.tolist())]
+    own = docs.select(["doc_id", "source", "n_tokens"]).take(doc)
+    return pa.table({
+        "doc_id": own["doc_id"], "source": own["source"], "start": start, "length": length, "ids_crc32": pa.array(sums, pa.int64()),
+        "doc_tokens": own["n_tokens"], "sequence_id": sequence, "offset": offset,
+    })
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
@@ -106,36 +120,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUE
     encoded = staged(encode_documents(with_row(docs.select("doc_id", "source", "text")), tokenizer, end_id), "pack-ids")
     n_tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 0
     n_parts = -(-n_tokens // PARTITION_TOKENS) or 1
-    part = F.pmod(F.xxhash64("row"), F.lit(n_parts))
-    counts = encoded.groupBy(part.alias("part"), "source").agg(F.sum("n_tokens").alias("n"))
-    totals = counts.groupBy("part").agg(F.sum("n").alias("part_tokens"))
-    shares = counts.groupBy(F.col("source").alias("name")).agg((F.sum("n") / n_tokens).alias("share"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # How many sequences and tokens come before a partition, and what each source had of them.
-    tail = F.bit_count(F.col("part_tokens") % sequence_tokens)
-    n_sequences = F.floor(F.col("part_tokens") / sequence_tokens) + tail
-    starts = totals.select(
-        "part",
-        F.coalesce(F.sum(n_sequences).over(before.partitionBy(F.lit(0))), F.lit(0)).alias("first_sequence"),
-        F.coalesce(F.sum("part_tokens").over(before.partitionBy(F.lit(0))), F.lit(0)).alias("tokens_before"),
-    )
-    had = F.coalesce(F.sum("n").over(before.partitionBy("source")), F.lit(0))
-    debts = counts.withColumn("had", had).join(starts, "part").join(shares, F.col("source").eqNullSafe(F.col("name")))
-    plan = debts.groupBy("part", "first_sequence").agg(
-        F.collect_list(F.struct("source", "share", (F.col("share") * F.col("tokens_before") - F.col("had")).alias("owed"))).alias("sources")
-    )
-
-    def pack_part(key: tuple, documents: pd.DataFrame, plans: pd.DataFrame) -> pd.DataFrame:
-        sources = plans.sources[0]
-        pieces = pack(documents, {s["source"]: s["share"] for s in sources}, {s["source"]: s["owed"] for s in sources}, sequence_tokens)
-        return pieces.assign(sequence=pieces.sequence + plans.first_sequence[0])
-
-    dealt = encoded.select(part.alias("part"), "row", "source", "n_tokens", "ids")
-    pieces = dealt.groupBy("part").cogroup(plan.groupBy("part")).applyInPandas(pack_part, PIECES)
-    ids = encoded.select("row", "doc_id")
-    return pieces.join(ids, "row").select(
-        "doc_id", "source", "start", "length", "ids_crc32", "doc_tokens", F.col("sequence").alias("sequence_id"), "offset"
-    )
+    dealt = encoded.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(n_parts)))
+    totals = dealt.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    n_sequences = F.floor(F.col("n") / sequence_tokens) + F.bit_count(F.col("n") % sequence_tokens)
+    before = Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    plan = totals.select("part", F.coalesce(F.sum(n_sequences).over(before), F.lit(0)).alias("first_sequence"))
+
+    def pack_part(documents: pa.Table, plans: pa.Table) -> pa.Table:
+        pieces = pack(documents, sequence_tokens)
+        numbers = pc.add(pieces["sequence_id"], plans["first_sequence"][0])
+        return pieces.set_column(pieces.column_names.index("sequence_id"), "sequence_id", numbers)
+
+    return dealt.groupBy("part").cogroup(plan.groupBy("part")).applyInArrow(pack_part, PIECES)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,6 +112,18 @@ def test_packing_keeps_the_mixture(documents):
     assert share[:-1].between(0.65, 0.85).all()
 
 
+def test_every_sequence_has_the_mixture(documents):
+    # Each document is longer than a sequence.
+    weights = {"a": 12, "b": 6, "c": 3, None: 3}
+    docs = documents(*((i, "word " * 700, s) for i, s in enumerate(s for s, n in weights.items() for _ in range(n))))
+    pieces = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), sequence_tokens=512).toPandas()
+    full = pieces[pieces.groupby("sequence_id").length.transform("sum") == 512]
+    shares = full.assign(source=full.source.fillna("none")).pivot_table("length", "sequence_id", "source", "sum", 0) / 512
+    assert len(shares) == 32
+    for source, n in weights.items():
+        assert (shares[source or "none"] - n / 24).abs().max() < 0.03
+
+
 def test_id_files_round_trip(documents, spark, scratch_dir):
     texts = [(i, t) for i, t in enumerate(ODD_TEXTS)] + [(40, None), (None, "first"), (7, "seven again")] + [(100 + i, f"text number {i} " * 9) for i in range(60)]
     path = f"{scratch_dir}/ids"
