@@ -3,9 +3,9 @@
 Emails, IP addresses, card and phone numbers are found by their form. They are the seeds of a
 bootstrap: the words before a seed are a pattern, and other tokens that look like identifiers and
 stand behind the same words are instances of that pattern. Patterns and instances form a graph, on
-which Spark scores both in turn: a pattern by the share of its instances that are trusted, an
-instance by the patterns that vouch for it. Tokens behind patterns with a high score are added to
-what was found by form.
+which Spark scores both in turn: a pattern by the share of its instances that are known from
+elsewhere, an instance by the trusted patterns that vouch for it. Tokens behind patterns with a high
+score are added to what was found by form.
 """
 
 from __future__ import annotations
@@ -112,20 +112,25 @@ def trusted_patterns(candidates: DataFrame) -> DataFrame:
     """The patterns whose instances are identifiers, from (pattern, instance, seed).
 
     A seed has score 1. Each round scores a pattern by the mean score of its distinct instances, and
-    any other instance by 1 - product of (1 - score) over its patterns with enough instances."""
+    any other instance by 1 - product of (1 - score) over its trusted patterns. The score that counts
+    for a pattern leaves out what the pattern itself vouched for, so it only rises by what is known
+    from elsewhere."""
     edges = candidates.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     edges = staged(edges.withColumn("score", F.col("seed").cast("double")), "pattern-graph")
     for _ in range(ROUNDS):
-        patterns = edges.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where(F.col("n") >= MIN_INSTANCES)
-        vouched = edges.join(patterns, "pattern").groupBy("instance").agg(
-            (1 - F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999)))))).alias("vouched")
-        )
-        edges = staged(edges.join(vouched, "instance", "left").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("vouched", F.lit(0.0))).alias("score")
+        doubts = trusted(edges).select("pattern", F.log(1 - F.least("trust", F.lit(0.999))).alias("doubt"))
+        in_all = edges.join(doubts, "pattern").groupBy("instance").agg(F.sum("doubt").alias("doubts"))
+        others = F.coalesce("doubts", F.lit(0.0)) - F.coalesce("doubt", F.lit(0.0))
+        edges = staged(edges.join(doubts, "pattern", "left").join(in_all, "instance", "left").select(
+            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp(others)).alias("score")
         ), "pattern-graph")
-    return edges.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where(
-        (F.col("n") >= MIN_INSTANCES) & (F.col("trust") >= MIN_SCORE)
-    ).select("pattern")
+    return trusted(edges).select("pattern")
+
+
+def trusted(edges: DataFrame) -> DataFrame:
+    """(pattern, trust, n) of the patterns with enough instances and a high mean score."""
+    patterns = edges.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("n"))
+    return patterns.where((F.col("n") >= MIN_INSTANCES) & (F.col("trust") >= MIN_SCORE))
 
 
 def listed(spans: str):

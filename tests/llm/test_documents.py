@@ -217,5 +217,12 @@ def test_context_discovers_unseen_identifiers(documents):
     assert found[51].spans == "" and found[52].spans == "" and found[3].n_email == 1 and len(found) == 15
 
 
+def test_context_of_ordinary_numbers_is_not_trusted(documents):
+    # Made-up orders: one in four is named by an email address, the others by a plain number.
+    texts = [f"we sent order {f'person{i}@mail.example' if i % 4 == 0 else f'number-{i}'} today" for i in range(40)]
+    found = identifiers.find_identifiers(documents(*enumerate(texts))).collect()
+    assert sum(r.n_email for r in found) == 10 and sum(r.n_other for r in found) == 0
+
+
 def test_identifiers_of_odd_rows(clashing):
     assert identifiers.find_identifiers(clashing).count() == 9
