@@ -1,10 +1,10 @@
 """Finding personal identifiers by their form, and others by the words around them.
 
 Emails, IP addresses, card and phone numbers are found by their form. They are the seeds of a
-bootstrap: the words before a seed are a pattern, and other tokens that look like identifiers and
-stand behind the same words are instances of that pattern. Patterns and instances form a graph, on
+bootstrap: the words around a seed give patterns of several lengths, and other tokens that look like
+identifiers and stand between the same words are instances of those patterns. Patterns and instances form a graph, on
 which Spark scores both in turn: a pattern by the share of its instances that are known from
-elsewhere, an instance by the trusted patterns that vouch for it. Tokens behind patterns with a high
+elsewhere, an instance by the trusted patterns that vouch for it. Tokens in patterns with a high
 score are added to what was found by form.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm.rows import numbered, read_documents, staged, text_of
@@ -29,15 +29,18 @@ FORMS = {
     "card": regex.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: A token that could be an identifier: some length, with a digit.
-CANDIDATE = regex.compile(r"(?<![^\s\"'<(\[])(?=[^\s]{0,64}[0-9])[A-Za-z0-9][A-Za-z0-9._@/+:-]{4,63}[A-Za-z0-9](?![^\s\"'>)\],.;:!?])")
+#: A token that could be an identifier: some length, with a digit or put together as user names are.
+CANDIDATE = regex.compile(r"(?<![^\s\"'<(\[])(?=[^\s]{0,64}(?:[0-9_@]|[a-z][A-Z]|[A-Za-z][./][A-Za-z]))[A-Za-z0-9][A-Za-z0-9._@/+:-]{4,63}[A-Za-z0-9](?![^\s\"'>)\],.;:!?])")
 CONTEXT = regex.compile(r"[^\W\d_]+")
-CONTEXT_WORDS, CONTEXT_CHARS = 2, 40
+#: So many words before and behind a token are its context, from so many characters on each side.
+WORDS_BEFORE, WORDS_BEHIND, CONTEXT_CHARS = 3, 2, 40
+#: The start or end of a line, as a word of the context.
+EDGE = "|"
 #: A pattern needs so many distinct instances, and such a score, to add spans of its own.
 MIN_INSTANCES, MIN_SCORE, ROUNDS = 5, 0.6, 3
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-CANDIDATES = "array<struct<pattern:string,instance:long,seed:boolean,start:int,end:int>>"
+CANDIDATES = "array<struct<before:string,behind:string,instance:long,seed:boolean,start:int,end:int>>"
 
 
 def luhn(digits: str) -> bool:
@@ -68,11 +71,25 @@ def spans_by_form(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
-def pattern_before(text: str, start: int) -> str | None:
-    """The last words before a place on its line, in lower case; None if there are fewer."""
-    line = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2]
-    words = CONTEXT.findall(line)[-CONTEXT_WORDS:]
-    return " ".join(words).lower() if len(words) == CONTEXT_WORDS else None
+def context(text: str, start: int, end: int) -> tuple[str, str]:
+    """The words before and behind a place on its line, in lower case, with the line's edges."""
+    at = max(0, start - CONTEXT_CHARS)
+    _, edge, line = text[at:start].rpartition("\n")
+    before = CONTEXT.findall(line)
+    # Where the line goes on beyond the characters that were read, the outermost word may be cut.
+    before = [EDGE, *before] if edge or not at else before[1:]
+    line, edge, _ = text[end : end + CONTEXT_CHARS].partition("\n")
+    behind = CONTEXT.findall(line)
+    behind = [*behind, EDGE] if edge or end + CONTEXT_CHARS >= len(text) else behind[:-1]
+    return " ".join(before[-WORDS_BEFORE:]).lower(), " ".join(behind[:WORDS_BEHIND]).lower()
+
+
+def patterns_of(before: Column, behind: Column) -> Column:
+    """The last words before a token, in several lengths, and the last one with the words behind it."""
+    nearest = F.substring_index(before, " ", -1)
+    alone = [F.substring_index(before, " ", -n) for n in range(1, WORDS_BEFORE + 1)]
+    around = [F.concat(nearest, F.lit(" _ "), F.substring_index(behind, " ", n)) for n in range(1, WORDS_BEHIND + 1)]
+    return F.array_except(F.array(*alone, *around), F.array(F.lit(""), F.lit(EDGE)))
 
 
 def number_of(instance: str) -> int:
@@ -94,8 +111,8 @@ def scan(rows: DataFrame) -> DataFrame:
                     taken[a:b] = b"\1" * (b - a)
                 places += [(*m.span(), False) for m in CANDIDATE.finditer(text) if not taken or not any(taken[m.start() : m.end()])]
                 candidates.append([
-                    {"pattern": p, "instance": number_of(text[a:b]), "seed": seed, "start": a, "end": b}
-                    for a, b, seed in places if (p := pattern_before(text, a))
+                    {"before": around[0], "behind": around[1], "instance": number_of(text[a:b]), "seed": seed, "start": a, "end": b}
+                    for a, b, seed in places if (around := context(text, a, b))[0]
                 ])
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], pa.array(spans, span_type), pa.array(candidates, candidate_type)],
@@ -103,26 +120,28 @@ def scan(rows: DataFrame) -> DataFrame:
             )
 
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    candidate_type = pa.list_(pa.struct([("pattern", pa.string()), ("instance", pa.int64()), ("seed", pa.bool_()), ("start", pa.int32()), ("end", pa.int32())]))
+    candidate_type = pa.list_(pa.struct([("before", pa.string()), ("behind", pa.string()), ("instance", pa.int64()), ("seed", pa.bool_()), ("start", pa.int32()), ("end", pa.int32())]))
     texts = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     return texts.mapInArrow(scanned, f"row long, doc_id long, spans {SPANS}, candidates {CANDIDATES}")
 
 
 def trusted_patterns(candidates: DataFrame) -> DataFrame:
-    """The patterns whose instances are identifiers, from (pattern, instance, seed).
+    """The patterns whose instances are identifiers, from (pattern, nearest, instance, seed).
 
     A seed has score 1. Each round scores a pattern by the mean score of its distinct instances, and
     any other instance by 1 - product of (1 - score) over its trusted patterns. The score that counts
-    for a pattern leaves out what the pattern itself vouched for, so it only rises by what is known
-    from elsewhere."""
-    edges = candidates.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    for a pattern leaves out what was vouched for by patterns with the same nearest word before the
+    instance, itself among them: they stand at the same places, and it should only rise by what is
+    known from elsewhere."""
+    edges = candidates.groupBy("pattern", "nearest", "instance").agg(F.max("seed").alias("seed"))
     edges = staged(edges.withColumn("score", F.col("seed").cast("double")), "pattern-graph")
     for _ in range(ROUNDS):
         doubts = trusted(edges).select("pattern", F.log(1 - F.least("trust", F.lit(0.999))).alias("doubt"))
-        in_all = edges.join(doubts, "pattern").groupBy("instance").agg(F.sum("doubt").alias("doubts"))
+        own = edges.join(doubts, "pattern").groupBy("instance", "nearest").agg(F.min("doubt").alias("doubt"))
+        in_all = own.groupBy("instance").agg(F.sum("doubt").alias("doubts"))
         others = F.coalesce("doubts", F.lit(0.0)) - F.coalesce("doubt", F.lit(0.0))
-        edges = staged(edges.join(doubts, "pattern", "left").join(in_all, "instance", "left").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp(others)).alias("score")
+        edges = staged(edges.join(own, ["instance", "nearest"], "left").join(in_all, "instance", "left").select(
+            "pattern", "nearest", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp(others)).alias("score")
         ), "pattern-graph")
     return trusted(edges).select("pattern")
 
@@ -146,9 +165,12 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     """
     rows = numbered(docs.select("doc_id", "text"), "identifier-documents")
     found = staged(scan(rows), "identifiers")
-    candidates = found.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
+    candidates = found.select("row", F.explode("candidates").alias("c")).select(
+        "row", F.explode(patterns_of(F.col("c.before"), F.col("c.behind"))).alias("pattern"),
+        F.substring_index("c.before", " ", -1).alias("nearest"), "c.instance", "c.seed", "c.start", "c.end",
+    )
     others = candidates.where("not seed").join(trusted_patterns(candidates), "pattern").groupBy("row").agg(
-        F.collect_list(F.struct(F.lit("other").alias("kind"), "start", "end")).alias("others")
+        F.collect_set(F.struct(F.lit("other").alias("kind"), "start", "end")).alias("others")
     )
     # The kinds found by form are in order already, and no other span starts where one of them does.
     merged = F.array_sort(

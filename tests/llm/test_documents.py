@@ -224,5 +224,13 @@ def test_context_of_ordinary_numbers_is_not_trusted(documents):
     assert sum(r.n_email for r in found) == 10 and sum(r.n_other for r in found) == 0
 
 
+def test_labels_and_words_behind_discover_identifiers(documents):
+    # Made-up contacts: most are given by email, the others by a number or a user name.
+    known = [(i, f"Dear all\nContact: person{i}@mail.example\nperson{i}@post.example is my address") for i in range(12)]
+    new = [(50, "Contact: X1234567"), (51, "Dear all\nContact: jane_doe"), (52, "K-778899 is my address"), (53, "Invoice: X7654321")]
+    found = {r.doc_id: r.spans for r in identifiers.find_identifiers(documents(*known, *new)).collect()}
+    assert [found[i] for i, _ in new] == ["other:9:17", "other:18:26", "other:0:8", ""]
+
+
 def test_identifiers_of_odd_rows(clashing):
     assert identifiers.find_identifiers(clashing).count() == 9
