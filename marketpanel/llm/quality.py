@@ -2,8 +2,10 @@
 
 A small convolutional network in numpy. A text is cut into chunks that overlap by more than a
 filter's width, so that every window of the whole text is seen. Learned filters slide over the
-chunks; their largest response in each chunk is kept, and the largest and the mean of those over all
-chunks are combined into one probability.
+chunks, and their largest response in each chunk is kept. A second layer reads the responses of a
+whole chunk together, so it also notices what a chunk lacks: where one word is repeated, most of what
+prose has is missing. The largest and the mean of both layers over all chunks are combined into one
+probability.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from marketpanel.llm.labelled import THRESHOLD, fold, sampled_texts, with_scores
 from marketpanel.llm.rows import read_documents
 
 CHUNK, OVERLAP = 256, 32
-WIDTH, STRIDE, FILTERS = 8, 2, 16
+WIDTH, STRIDE, FILTERS, UNITS = 8, 2, 16, 16
 #: Chunks whose responses are in memory at once.
 AT_ONCE = 1_024
 #: Labelled texts to train on, and how many chunks of each (spread over the text) a training step sees.
@@ -36,10 +38,13 @@ def chunks_of(text: str) -> np.ndarray:
 
 @dataclass
 class ByteNetwork:
-    """filters: a response for each place in the window, byte and filter."""
+    """filters: a response for each place in the window, byte and filter; units: the weight of each
+    filter's largest response in a chunk for each unit of the second layer."""
 
     filters: np.ndarray
     bias: np.ndarray
+    units: np.ndarray
+    unit_bias: np.ndarray
     weights: np.ndarray
     offset: float
 
@@ -56,15 +61,19 @@ class ByteNetwork:
         parts = [self.responses(chunks[i : i + AT_ONCE]).max(axis=1) for i in range(0, len(chunks), AT_ONCE)]
         return np.maximum(np.concatenate(parts), 0)
 
-    def combined(self, pooled: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def with_units(self, pooled: np.ndarray) -> np.ndarray:
+        """The responses of both layers to each chunk."""
+        return np.hstack([pooled, np.maximum(pooled @ self.units + self.unit_bias, 0)])
+
+    def combined(self, layers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Largest and mean response of each text whose chunks begin at ``starts``."""
-        return np.hstack([np.maximum.reduceat(pooled, starts), np.add.reduceat(pooled, starts) / sizes[:, None]])
+        return np.hstack([np.maximum.reduceat(layers, starts), np.add.reduceat(layers, starts) / sizes[:, None]])
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         chunks = [chunks_of(t) for t in texts]
         sizes = np.array([len(c) for c in chunks])
-        pooled = self.pooled(np.concatenate(chunks))
-        logits = self.combined(pooled, np.cumsum(sizes) - sizes, sizes) @ self.weights + self.offset
+        layers = self.with_units(self.pooled(np.concatenate(chunks)))
+        logits = self.combined(layers, np.cumsum(sizes) - sizes, sizes) @ self.weights + self.offset
         return 1 / (1 + np.exp(-np.clip(logits.astype(np.float64), -30, 30)))
 
 
@@ -75,7 +84,8 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 6
     rng = np.random.default_rng(seed)
     net = ByteNetwork(
         rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
-        rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), 0.0,
+        rng.normal(0, 0.3, (FILTERS, UNITS)).astype(np.float32), np.full(UNITS, 0.1, np.float32),
+        rng.normal(0, 0.1, 2 * (FILTERS + UNITS)).astype(np.float32), 0.0,
     )
     rate = (labels.sum() + 1) / (len(labels) + 2)
     if len(set(labels.tolist())) < 2:
@@ -84,7 +94,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 6
     chunks = [chunks_of(t) for t in texts]
     chunks = [c[np.linspace(0, len(c) - 1, min(len(c), TRAINING_CHUNKS)).astype(int)] for c in chunks]
     importance = np.where(labels > 0, 0.5 / rate, 0.5 / (1 - rate))
-    values = [net.filters, net.bias, net.weights, np.zeros(1, np.float32)]
+    values = [net.filters, net.bias, net.units, net.unit_bias, net.weights, np.zeros(1, np.float32)]
     means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
     for epoch in range(epochs):
         order = rng.permutation(len(texts))
@@ -96,13 +106,20 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 6
             responses = net.responses(data)
             best = responses.argmax(axis=1)
             pooled = np.maximum(np.take_along_axis(responses, best[:, None], 1)[:, 0], 0)
-            both = net.combined(pooled, starts, sizes)
-            wrong = 1 / (1 + np.exp(-np.clip(both @ net.weights + values[3][0], -30, 30))) - labels[own]
+            layers = net.with_units(pooled)
+            both = net.combined(layers, starts, sizes)
+            wrong = 1 / (1 + np.exp(-np.clip(both @ net.weights + values[-1][0], -30, 30))) - labels[own]
             wrong = (wrong * importance[own] / len(own)).astype(np.float32)
             text = np.repeat(np.arange(len(own)), sizes)
-            largest = pooled == both[text, :FILTERS]
-            back = wrong[text, None] * (largest * net.weights[:FILTERS] + net.weights[FILTERS:] / sizes[text, None]) * (pooled > 0)
-            slopes = [np.zeros_like(net.filters), back.sum(axis=0), both.T @ wrong, wrong.sum(keepdims=True)]
+            of_largest, of_mean = np.split(net.weights, 2)
+            largest = layers == both[text, : FILTERS + UNITS]
+            back = wrong[text, None] * (largest * of_largest + of_mean / sizes[text, None]) * (layers > 0)
+            back, unit_back = back[:, :FILTERS], back[:, FILTERS:]
+            back = ((back + unit_back @ net.units.T) * (pooled > 0)).astype(np.float32)
+            slopes = [
+                np.zeros_like(net.filters), back.sum(axis=0), pooled.T @ unit_back, unit_back.sum(axis=0),
+                both.T @ wrong, wrong.sum(keepdims=True),
+            ]
             filter_ = np.broadcast_to(np.arange(FILTERS), best.shape)
             for k in range(WIDTH):
                 np.add.at(slopes[0][k], (data[np.arange(len(data))[:, None], best * STRIDE + k], filter_), back)
@@ -112,7 +129,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 6
                 square += 0.001 * (slope**2 - square)
                 value -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     # Back to the share of labels in the training texts.
-    net.offset = float(values[3][0] + np.log(rate / (1 - rate)))
+    net.offset = float(values[-1][0] + np.log(rate / (1 - rate)))
     return net
 
 

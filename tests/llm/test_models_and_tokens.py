@@ -51,6 +51,19 @@ def test_quality_of_held_out_texts():
     assert ((model(texts[160:]) >= 0.5) == labels[160:]).mean() > 0.95
 
 
+def test_quality_notices_any_repeated_word():
+    # Made-up texts; half of them end in one word 80 times, another one in every text.
+    rng = random.Random(5)
+    def text(good: bool) -> str:
+        words = ["".join(rng.choices(["an", "be", "co", "du", "er", "fi", "go", "hu"], k=rng.randint(1, 4))) for _ in range(rng.randint(100, 600))]
+        return " ".join(words if good else words[:-80] + words[-1:] * 80)
+
+    labels = np.arange(900) % 2
+    texts = [text(bool(x)) for x in labels]
+    model = quality.train(texts[:700], labels[:700].astype(float))
+    assert ((model(texts[700:]) >= 0.5) == labels[700:]).mean() > 0.95
+
+
 @pytest.mark.parametrize("size", [0, 1, 31, 32, 255, 256, 257, 480, 481, 5_000])
 def test_chunks_cover_the_text(size):
     data = bytes(1 + i % 250 for i in range(size)).decode("latin-1").encode("ascii", "replace").decode()
