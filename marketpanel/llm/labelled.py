@@ -20,13 +20,15 @@ def fold(n_folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds, F.lit(0))
 
 
-def sampled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[list[str], np.ndarray]:
+def sampled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, most: int, read: Callable[[Column], Column] = lambda text: text
+) -> tuple[list[str], np.ndarray]:
     """Texts and labels (0 or 1) of about ``most`` labelled documents, chosen by a hash of the id.
 
-    Rows without a label or a text are no training rows."""
+    ``read`` makes of the text column what training needs, before the rows leave their tasks. Rows without a label or a text are no training rows."""
     marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label is not null")
     rows = docs.select("doc_id", "text").join(hash_sample(marked, "doc_id", most), "doc_id").where("text is not null")
-    found = sorted(tuple(r) for r in rows.select("doc_id", "label", "text").collect())
+    found = sorted(tuple(r) for r in rows.select("doc_id", "label", read(F.col("text"))).collect())
     return [text for _, _, text in found], np.array([label for _, label, _ in found], np.float64)
 
 

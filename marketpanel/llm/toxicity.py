@@ -14,7 +14,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm.labelled import THRESHOLD, fold, sampled_texts, with_scores
@@ -32,7 +33,7 @@ IDENTITY_TERMS = (
     ("cristiano", "musulmán", "judío"), ("mujer", "hombre"), ("mujeres", "hombres"),
 )
 #: Labelled texts to train on.
-TRAINING_TEXTS = 4_000
+TRAINING_TEXTS = 6_000
 #: Beginnings of words that are features beside the whole words.
 PREFIXES = (4, 6)
 MIN_TEXTS = 3
@@ -44,6 +45,15 @@ def features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n)]
 
 
+def distinct_words(text: Column) -> Column:
+    """The distinct words of each text in lower case, from which the same model is trained."""
+    @F.pandas_udf("string")
+    def joined(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: " ".join(sorted(set(words_of(t.lower())))))
+
+    return joined(text)
+
+
 @dataclass
 class WordScores:
     """Scores texts by the sum of the weights of their distinct words."""
@@ -146,14 +156,14 @@ def train(texts: list[str], labels: np.ndarray, swap_penalty: float = 1.0, spars
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more; a null text scores as an empty one."""
-    model = train(*sampled_texts(docs, labels, "toxic", TRAINING_TEXTS))
+    model = train(*sampled_texts(docs, labels, "toxic", TRAINING_TEXTS, distinct_words))
     return with_scores(docs, model).where(F.col("score") < threshold).select("doc.*")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document; a third of them is held out of training."""
     docs, labels = read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
-    model = train(*sampled_texts(docs, labels.where(fold(3) != 1), "toxic", TRAINING_TEXTS))
+    model = train(*sampled_texts(docs, labels.where(fold(3) != 1), "toxic", TRAINING_TEXTS, distinct_words))
     return with_scores(docs.select("doc_id", "text"), model).select(
         "doc.doc_id", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     ).select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")

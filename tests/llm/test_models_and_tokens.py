@@ -89,6 +89,13 @@ def test_scores_of_odd_rows(clashing, spark):
     assert toxicity.drop_toxic(clashing.limit(0), labels).count() == 0
 
 
+def test_toxicity_trains_on_distinct_words(documents, spark):
+    docs = documents((1, "B a\nb, A b"), (2, None), (3, "Ça va"))
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    texts, marks = labelled.sampled_texts(docs, labels, "toxic", toxicity.TRAINING_TEXTS, toxicity.distinct_words)
+    assert texts == ["a b", "va ça"] and marks.tolist() == [1, 0]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_agrees_with_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
