@@ -1,8 +1,8 @@
 """Fingerprints of documents that do not depend on the order of their paragraphs.
 
-A document is the multiset of its paragraphs and of the sentences in them. Every element is hashed
-to 128 bits, and a fingerprint counts, for each bit, the elements that have it set. Counts add up:
-the fingerprint of a text with a paragraph added or removed is the sum or difference of the two
+A document is the multiset of its paragraphs and of the phrases in them. Every element is hashed to
+128 bits, and a fingerprint counts, for each bit, the elements that have it set. Counts add up: the
+fingerprint of a text with a paragraph added or removed is the sum or difference of the two
 fingerprints, and texts with the same paragraphs in another order have the same one. Written out,
 the counts are taken modulo 2^16.
 
@@ -12,32 +12,29 @@ texts share, which gives a likeness between 0 and 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.rows import numbered, read_documents, staged, text_of, with_next
+from marketpanel.llm.rows import numbered, text_of
 
-LANES = 128
-SENTENCE_END = r"(?<=[.!?]) "
+#: A phrase is up to four words and ends with its sentence.
+PHRASE = r"(?:[^ ]*[^ .!?] +){0,3}[^ ]+ *"
 #: The lowest bit of each half of a long: two counts fit in one sum, as no text has 2^31 elements.
 HALVES = (1 << 32) + 1
 
 
 def element_sums(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """(keys, n_elements long, counts array of 128 longs) of each text, one row for each value of
+    """(keys, n_elements long, counts array of 128 ints) of each text, one row for each value of
     ``keys``. An empty text has one empty paragraph."""
     paragraphs = texts.select(*keys, F.explode(F.split(text, "\n")).alias("paragraph"))
-    elements = paragraphs.select(
-        *keys, F.explode(F.concat(F.array("paragraph"), F.split("paragraph", SENTENCE_END))).alias("element")
-    ).select(*keys, F.xxhash64("element").alias("h0"), F.xxhash64("element", F.lit(1)).alias("h1"))
-    sums = [
-        F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(HALVES))).alias(f"{h}_{i}")
-        for h in ("h0", "h1") for i in range(32)
-    ]
-    packed = elements.groupBy(*keys).agg(F.count("*").alias("n_elements"), *sums)
+    phrases = F.regexp_extract_all("paragraph", F.lit(PHRASE), F.lit(0))
+    elements = paragraphs.select(*keys, F.explode(F.concat(F.array("paragraph"), phrases)).alias("element"))
+    hashes = elements.select(*keys, F.xxhash64("element").alias("h0"), F.xxhash64(F.lit(1), "element").alias("h1"))
     names = [f"{h}_{i}" for h in ("h0", "h1") for i in range(32)]
-    low = [F.col(c).bitwiseAND(F.lit((1 << 32) - 1)) for c in names]
-    high = [F.shiftrightunsigned(c, 32) for c in names]
+    sums = [F.sum(F.shiftrightunsigned(n[:2], int(n[3:])).bitwiseAND(F.lit(HALVES))).alias(n) for n in names]
+    packed = hashes.groupBy(*keys).agg(F.count("*").alias("n_elements"), *sums)
+    low = [F.col(c).bitwiseAND(F.lit((1 << 32) - 1)).cast("int") for c in names]
+    high = [F.shiftrightunsigned(c, 32).cast("int") for c in names]
     return packed.select(*keys, "n_elements", F.array(*low, *high).alias("counts"))
 
 
@@ -59,50 +56,8 @@ def likeness(a: str, b: str) -> Column:
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), shared)))
 
 
-def fingerprint_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every document and of the same document with its end replaced.
-
-    The edited text has the last quarter of the characters replaced by the first as many (or all)
-    of the next document in ascending doc_id; the last document is followed by the first. A null
-    text is the empty text. Null ids come first; documents of one id keep the order of their rows,
-    and repeated rows each give a row. Other columns of ``docs`` are ignored.
-    """
-    rows = numbered(docs.select("doc_id", "text"), "fingerprint-documents")
-    sizes = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.length(text_of()).cast("long").alias("n_chars"))
-    order = with_next(sizes, ["doc_id", "row"], ["row"]).select(
-        "row", "doc_id", "n_chars", F.col("next.row").alias("next_row")
-    )
-    cut = F.floor(F.col("n_chars") / 4).cast("int")
-    texts = rows.select("row", text_of().alias("text"))
-    replacements = texts.withColumnRenamed("row", "next_row").join(
-        order.select("row", "next_row", cut.alias("cut")), "next_row"
-    ).select("row", F.expr("substring(text, 1, cut)").alias("replacement"))
-    edited = texts.join(order, "row").join(replacements, "row").select(
-        "row", "doc_id", "n_chars", "next_row", "text",
-        F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - cut).cast("int")), "replacement").alias("edited"),
-    )
-    versions = edited.select(
-        "row",
-        F.explode(F.array(
-            F.struct(F.lit(False).alias("is_edited"), F.col("text"), F.lit(None).cast("string").alias("sha256")),
-            F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"), F.sha2("edited", 256).alias("sha256")),
-        )).alias("v"),
-    ).select("row", "v.*")
-    sums = element_sums(versions, ["row", "is_edited", "sha256"], "text")
-    vector = F.struct("n_elements", "counts")
-    both = staged(sums.groupBy("row").agg(
-        F.max(F.when(~F.col("is_edited"), vector)).alias("own"),
-        F.max(F.when(F.col("is_edited"), vector)).alias("changed"),
-        F.max("sha256").alias("edited_sha256"),
-    ), "fingerprints")
-    following = both.select(F.col("row").alias("next_row"), F.col("own").alias("following"))
-    return both.join(order, "row").join(following, "next_row").select(
-        "doc_id", "n_chars", "edited_sha256",
-        written("own.counts").alias("fingerprint"), written("changed.counts").alias("edited_fingerprint"),
-        likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"),
-    )
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents, of their edited texts, and how alike they are."""
-    return fingerprint_edits(read_documents(spark, tables_dir))
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """(doc, fingerprint): every document as a struct, with its fingerprint. A null text is empty."""
+    rows = numbered(docs, "fingerprint-documents")
+    sums = element_sums(rows.select("row", text_of().alias("text")), ["row"], "text")
+    return rows.join(sums, "row").select("doc", written("counts").alias("fingerprint"))

@@ -1,8 +1,8 @@
-"""Reading documents, giving each row a lasting number, and putting rows in order."""
+"""Reading documents and giving each row a lasting number."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.session import scratch_path
@@ -46,21 +46,3 @@ def hash_sample(df: DataFrame, key: str, most: int) -> DataFrame:
 def text_of(column: str = "doc.text"):
     """The text column, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
-
-
-def with_next(rows: DataFrame, order: list[str], carried: list[str]) -> DataFrame:
-    """Adds ``next``, a struct of the ``carried`` columns of the row that follows in ``order``.
-
-    The last row is followed by the first. Rows are range-partitioned, so that no task sees more
-    than one range; where a range ends, the first row of the next range with rows is taken from a
-    table of one row per partition.
-    """
-    key = F.struct(*order, F.struct(*carried).alias("carried"))
-    ranged = staged(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ordered")
-    after = Window.partitionBy(F.lit(0)).orderBy("range")
-    heads = ranged.groupBy("range").agg(F.min(key).alias("head")).select(
-        "range", F.coalesce(F.lead("head").over(after), F.first("head").over(after)).alias("head")
-    )
-    within = Window.partitionBy("range").orderBy(*order)
-    linked = ranged.withColumn("next", F.lead(key).over(within)).join(heads, "range")
-    return linked.withColumn("next", F.coalesce("next", "head")["carried"]).drop("range", "head")

@@ -109,18 +109,23 @@ def test_fingerprints_add_up_and_ignore_order(spark):
     assert (by["ab"] == by["ba"]).all() and (by["a"] + by["b"] == by["ab"]).all() and (by["ab"] != by["other"]).any()
 
 
-def test_edited_texts(odd):
-    rows = fingerprints.fingerprint_edits(odd).collect()
-    assert len(rows) == 9
-    texts = [(None, "no id here at all"), (1, ""), (2, ""), (3, "same row twice"), (3, "same row twice"), (4, " \t\n \n"), (5, "x" * 50_000), (6, "é ü ñ 漢字 🙂\nzwei Zeilen"), (7, "a b c " * 3_000)]
-    expected = []
-    for i, (doc_id, text) in enumerate(texts):
-        cut = len(text) // 4
-        edited = text[: len(text) - cut] + texts[(i + 1) % len(texts)][1][:cut]
-        expected.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()))
-    assert collections.Counter(tuple(r[:3]) for r in rows) == collections.Counter(expected)
-    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in rows)
-    assert len({r.fingerprint for r in rows if r.doc_id in (1, 2)}) == 1
+def test_likeness_follows_the_share_of_common_elements(spark):
+    rng = random.Random(8)
+    paragraphs = [sentence(rng, 4) for _ in range(120)]
+    rows = [(k, "\n".join(paragraphs[:80]), "\n".join(paragraphs[80 - k : 160 - k])) for k in (0, 20, 40, 60, 80)]
+    texts = spark.createDataFrame(rows, "k int, a string, b string")
+    sides = [fingerprints.element_sums(texts, ["k"], c).select("k", F.struct("n_elements", "counts").alias(c)) for c in "ab"]
+    found = sides[0].join(sides[1], "k").select("k", fingerprints.likeness("a", "b")).collect()
+    for k, near in found:
+        common = len(set(rows[k // 20][1].split("\n")) & set(rows[k // 20][2].split("\n"))) / 80
+        assert abs(near - common) < 0.25
+
+
+def test_document_fingerprints_on_odd_rows(clashing, spark):
+    rows = fingerprints.fingerprint_documents(clashing).collect()
+    assert len(rows) == 9 and {len(r.fingerprint) for r in rows} == {512}
+    assert len({r.fingerprint for r in rows if r.doc.doc_id in (1, 2)}) == 1 == len({r.fingerprint for r in rows if r.doc.doc_id == 3})
+    assert fingerprints.fingerprint_documents(clashing.limit(0)).count() == 0
 
 
 # Mixing
