@@ -7,7 +7,8 @@ too little. A word is cut into the longest grams that the dictionary has.
 An error at one place can only change the grams near it. How many grams that affects, and which ones
 survive, is known for each word and place. Two words one error apart have all survivors in common, so
 instead of merging the word list of each gram, the lists of all survivors are merged at once: words
-meet where their survivors on both sides of a place are equal. Each pair that meets is then compared.
+meet where their survivors on both sides of a place are equal. Pairs that meet are compared at once by
+a checksum of their other letters, and those that agree letter by letter.
 """
 
 from __future__ import annotations
@@ -61,20 +62,24 @@ def grams_of(word: str, dictionary: frozenset[str]) -> list[tuple[int, int]]:
     return found
 
 
-def survivors(word: str, dictionary: frozenset[str]) -> Iterator[tuple[int, int, int, bool]]:
-    """(letters before, letters behind, checksum of the surviving grams, whether a letter is missing)
-    for an error at each letter of the word, and for a letter missing at each place between."""
+def checksums(parts: list[bytes]) -> list[int]:
+    """Checksums of the first 0, 1, 2 … parts."""
+    return list(accumulate(parts, lambda crc, part: zlib.crc32(part, crc), initial=0))
+
+
+def survivors(word: str, dictionary: frozenset[str]) -> Iterator[tuple[int, int, bool]]:
+    """(checksum of the surviving grams and their places, checksum of the other letters, whether a
+    letter is missing) for an error at each letter, and for a letter missing at each place between."""
     grams = grams_of(word, dictionary)
-    texts = [word[start:end].encode() + b" " for start, end in grams]
-    left = list(accumulate(texts, lambda crc, gram: zlib.crc32(gram, crc), initial=0))
-    right = list(accumulate(reversed(texts), lambda crc, gram: zlib.crc32(gram, crc), initial=0))[::-1]
-    starts, ends = [s for s, _ in grams], [e for _, e in grams]
-    for place in range(len(word) + 1):
-        before = left[bisect_right(starts, place - LONG)]
-        for missing in (False, True) if place < len(word) else (True,):
-            behind = place + (not missing)
-            key = before << 32 | right[bisect_left(ends, behind + LONG)]
-            yield place, len(word) - behind, key - (1 << 64 if key >> 63 else 0), missing
+    texts, letters = [word[start:end].encode() + b" " for start, end in grams], [c.encode() for c in word]
+    left, right = checksums(texts), checksums(texts[::-1])[::-1]
+    head, tail = checksums(letters), checksums(letters[::-1])[::-1]
+    starts, ends, n = [s for s, _ in grams], [e for _, e in grams], len(word)
+    for place in range(n + 1):
+        before = left[bisect_right(starts, place - LONG)] ^ place
+        for behind in (place, place + 1) if place < n else (place,):
+            after = right[bisect_left(ends, behind + LONG)] ^ (n - behind)
+            yield (before - (1 << 31)) << 32 | after, head[place] << 16 ^ tail[behind], behind == place
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -82,15 +87,17 @@ def near_words(words: DataFrame) -> DataFrame:
     tells apart, each pair in both directions. Words have at least LEAST_LETTERS letters."""
     shared = words.sparkSession.sparkContext.broadcast(gram_dictionary(words))
 
-    @F.pandas_udf("array<struct<before: int, behind: int, grams: long, missing: boolean>>")
+    @F.pandas_udf("array<struct<grams: long, others: long, missing: boolean>>")
     def places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield batch.map(lambda word: list(survivors(word, shared.value)))
 
-    index = staged(words.select("id", F.explode(places("word")).alias("place")).select("id", "place.*"), "gram-index")
-    changed, key = index.where("not missing"), ["before", "behind", "grams"]
-    other = index.select(*key, F.col("id").alias("other"), F.col("missing").alias("longer"))
-    pairs = changed.join(other, key).where("longer or id < other").select("id", "other").distinct()
+    index = words.select("id", F.explode(places("word")).alias("place")).select("id", "place.*")
+    # No condition concerns one side alone, so Spark shuffles the index once for both sides.
+    pairs = index.alias("x").join(index.alias("y"), F.expr("""
+        x.grams = y.grams AND x.others ^ y.others = 0
+        AND (x.missing < y.missing OR (x.missing = y.missing AND x.missing < (x.id < y.id)))
+    """)).select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).distinct()
     texts = words.select(F.col("id").alias("other"), F.col("word").alias("other_word"))
     near = staged(pairs.join(words, "id").join(texts, "other").where(F.levenshtein("word", "other_word", 1) == 1).select("id", "other"), "near-words")
     return near.select(F.col("id").alias("a"), F.col("other").alias("b")).union(near.select("other", "id"))
