@@ -42,7 +42,6 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.letters = byte_letters()
         self.merge = self.tokenizer.model.tokenize
         self.lowers = self.plain("A") == self.plain("a")

@@ -99,7 +99,6 @@ def test_toxicity_trains_on_distinct_words(documents, spark):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_agrees_with_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     encoder = Encoder(tokenizer_path(name))
     for text in ODD_TEXTS:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
@@ -107,7 +106,6 @@ def test_encoder_agrees_with_the_tokenizer(name):
 
 def reference_ids(name: str, text: str | None, end: int) -> bytes:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
 
 
