@@ -33,6 +33,11 @@ def micros_to_ntz(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
 
 
+def utc_date(instant: Column | str) -> Column:
+    """UTC date of an instant, computed from epoch seconds so that no session time zone is involved."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def to_exchange_time(instant: Column, tz: str = EXCHANGE_TZ) -> Column:
     """The instant as exchange wall-clock time, daylight saving included."""
     return micros_to_ntz(wall_clock_micros(instant, tz))

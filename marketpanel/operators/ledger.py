@@ -49,22 +49,21 @@ def value_ledger(
     """(run, step, date, cash, account_value, reward) per step that has fills, or per row of
     ``steps`` (run, step, date), which must hold every step of the fills.
 
-    ``fills``: (run, step, date, tic, shares), one row per (run, step, tic); ``prices``: (date,
+    ``fills``: (run, step, date, tic, shares), where costs are due for each row; ``prices``: (date,
     tic, close), one row per key. A missing price needed by a fill makes cash null from then on;
     one needed to value a holding makes that step's account value null."""
     steps = steps if steps is not None else fills.select("run", "step", "date").distinct()
     tickers = fills.select("run", "tic").distinct()
-    grid = steps.join(tickers, "run").join(
-        fills.select("run", "step", "tic", F.col("shares").alias("__fill")), ["run", "step", "tic"], "left"
-    )
+    traded = fills.groupBy("run", "step", "tic").agg(F.sum("shares").alias("__fill"), F.sum(F.abs("shares")).alias("__turnover"))
+    grid = steps.join(tickers, "run").join(traded, ["run", "step", "tic"], "left")
     held = F.sum(F.coalesce(F.col("__fill"), F.lit(0.0))).over(
         Window.partitionBy("run", "tic").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     )
     grid = grid.withColumn("__held", held)
     priced = grid.join(asof_close(grid, prices), ["tic", "date"], "left")
-    notional = F.col("__fill") * F.col("price")
+    spent_on_fills = (F.col("__fill") + F.lit(cost) * F.col("__turnover")) * F.col("price")
     per_step = priced.groupBy("run", "step", "date").agg(
-        F.sum(F.when(F.col("__fill").isNotNull(), notional + F.lit(cost) * F.abs(notional))).alias("__flow"),
+        F.sum(spent_on_fills).alias("__flow"),
         F.count_if(F.col("__fill").isNotNull() & F.col("price").isNull()).alias("__flow_missing"),
         F.sum(F.when(F.col("__held") != 0, F.col("__held") * F.col("price"))).alias("__value"),
         F.count_if((F.col("__held") != 0) & F.col("price").isNull()).alias("__value_missing"),

@@ -31,23 +31,19 @@ def universe_rows(daily: DataFrame, requests: DataFrame, members: DataFrame, ded
     """(basket, date, tic, open, high, low, close, adj_close, volume) of every daily universe.
 
     Joined on ticker and month, so that a ticker that every universe asks for is spread over many
-    tasks instead of meeting all of them in one."""
+    tasks instead of meeting all of them in one. The months are those of the data; as text, a month lies
+    in a universe's range if any day of it can."""
     bars = unique_daily(daily) if dedup else daily
-    uni = daily_universe_members(requests, members).withColumn(
-        "__month", F.explode(F.sequence(_month_of_text("start_date"), _month_of_text("end_date")))
-    )
-    month = F.year("date") * 12 + F.month("date")
-    return bars.withColumn("__month", month).join(uni, ["tic", "__month"]).where(in_text_range("date")).select(
+    span = [F.trunc(f("date"), "month") for f in (F.min, F.max)]
+    months = F.sequence(*(daily.agg(d.alias("month")).scalar() for d in span), F.expr("interval 1 month"))
+    asked = daily_universe_members(requests, members).withColumn("__month", F.explode(months))
+    first, last = F.date_format("__month", "yyyy-MM-01"), F.date_format("__month", "yyyy-MM-31")
+    asked = asked.where((last >= F.col("start_date")) & (first < F.col("end_date")))
+    return bars.withColumn("__month", F.trunc("date", "month")).join(asked, ["tic", "__month"]).where(in_text_range("date")).select(
         "basket", *bars.columns
     )
 
 
-def _month_of_text(bound: str):
-    """Months since year 0 of an ISO date text, which may name an impossible day."""
-    part = F.split(bound, "-")
-    return F.get(part, F.lit(0)).try_cast("int") * 12 + F.coalesce(F.get(part, F.lit(1)).try_cast("int"), F.lit(1))
-
-
 def vix_series(market: DataFrame, name: str = "vix") -> DataFrame:
     return market.where((F.col("series") == F.lit(name)) & F.col("value").isNotNull()).select("date", "value")
 

@@ -209,15 +209,17 @@ def route_actions(schedule: DataFrame, actions: DataFrame, holdings: DataFrame,
     return out.select("ensemble_id", "step", "tic", "phase", "candidate", final.alias("final_action"))
 
 
-def selection_counts(schedule: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(ensemble_id, candidate, selections, total): rebalances won per candidate, zeros kept."""
+def selection_counts(schedule: DataFrame, ensembles: DataFrame, n_candidates: int = 5) -> DataFrame:
+    """(ensemble_id, candidate, selections, total): rebalances won by each of the candidates from 0 to
+    ``n_candidates`` - 1, zeros kept, for every ensemble_id of ``ensembles``."""
     rebalances = schedule.where(F.col("phase") == "rebalance")
     won = rebalances.groupBy("ensemble_id", F.col("leader").alias("candidate")).agg(
         F.count(F.lit(1)).alias("selections")
     )
     totals = rebalances.groupBy("ensemble_id").agg(F.count(F.lit(1)).alias("total"))
     return (
-        candidates.select("ensemble_id", "candidate").distinct()
+        ensembles.select("ensemble_id").distinct()
+        .withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1))))
         .join(won, ["ensemble_id", "candidate"], "left")
         .join(totals, "ensemble_id", "left")
         .select(

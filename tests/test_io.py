@@ -13,6 +13,7 @@ from marketpanel.operators.clean import chunk_dedup
 from marketpanel.plans.sql import INCREMENTAL_DOLLAR_BARS_SQL
 from marketpanel.schemas import BASKET_REQUESTS, MINUTE_BARS
 from marketpanel.sources.files import read_panel, write_panel
+from marketpanel.sources import coverage
 from marketpanel.sources.ingest import ingest_chunks, ingest_log, plan_chunks, read_store
 from marketpanel.sources.tables import read_table
 from marketpanel.streaming.dollar_bars import read_bars, start_incremental_bars
@@ -82,6 +83,57 @@ def test_extended_request_lands_its_new_rows(spark, scratch_dir):
     assert read_store(spark, store).count() == 2
 
 
+def test_shortened_request_drops_its_later_rows(spark, scratch_dir):
+    requests = [_requests(spark, [("a", "minute", "2025-01-01", end, 1, None, "made-up request")]) for end in ("2025-01-31", "2025-01-10", "2025-01-03")]
+    minutes = spark.createDataFrame([_minute(date(2025, 1, 31), day, 1.0) for day in (5, 9, 10, 20)], MINUTE_BARS)
+    store = os.path.join(scratch_dir, "store")
+    reports = [ingest_chunks(spark, r, minutes, store).report.first()["stored_rows"] for r in requests]
+    assert reports == [4, 2, 0]
+
+
+def test_store_follows_members_and_dates_of_a_request(spark, scratch_dir):
+    """Fetches only what is new, drops what is no longer asked for, and does nothing the second time."""
+    store = os.path.join(scratch_dir, "store")
+    rows = [("a", t, datetime(2025, m, d, 15, tzinfo=timezone.utc), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for t in ("X", "Y", "Z") for m in (1, 2, 3) for d in (1, 15, 28)]
+    schema = "basket string, symbol string, timestamp timestamp, open double, high double, low double, close double, volume double, trade_count double, vwap double"
+    bars = spark.createDataFrame(rows, schema)
+
+    def align(start, end, tickers, vendor=bars):
+        requests = _requests(spark, [("a", "minute", start, end, 1, None, "made-up request"), ("b", "minute", "2025-02-31", end, 1, None, "impossible date")])
+        members = spark.createDataFrame([("a", t, 0) for t in tickers] + [("b", "X", 0)], "basket string, tic string, position int")
+        found = coverage.align_store(spark, requests, members, vendor, store).collect()
+        stored = {(r.symbol, r.timestamp.month, r.timestamp.day) for r in coverage.read_bars(spark, store).collect()}
+        assert coverage.read_bars(spark, store).count() == len(stored)
+        return stored, {(r.chunk_start.month, r.tic): (r.stored_rows, r.fetched_rows) for r in found}
+
+    def expected(tickers, first, last):
+        return {(t, m, d) for t in tickers for m in (1, 2, 3) for d in (1, 15, 28) if first <= (m, d) < last}
+
+    assert align("2025-01-15", "2025-03-15", [" x", "Y"]) == (
+        expected("XY", (1, 15), (3, 15)), {(m, t): (3, 3) for m in (1, 2) for t in "XY"})
+    stored, report = align("2025-01-01", "2025-02-15", ["Y", "Z"])
+    assert stored == expected("YZ", (1, 1), (2, 15))
+    assert report == {(1, "Y"): (3, 1), (1, "Z"): (3, 3), (2, "Y"): (1, 0), (2, "Z"): (1, 1)}
+    files = sorted(os.path.join(d, f) for d, _, names in os.walk(scratch_dir) for f in names)
+    assert align("2025-01-01", "2025-02-15", ["Y", "Z"], bars.limit(0)) == (stored, {k: (n, 0) for k, (n, _) in report.items()})
+    assert files == sorted(os.path.join(d, f) for d, _, names in os.walk(scratch_dir) for f in names)
+    assert align("2025-01-01", "2025-02-15", []) == (set(), {})
+
+
+def test_store_repairs_a_run_that_stopped_before_its_coverage_was_written(spark, scratch_dir, monkeypatch):
+    store = os.path.join(scratch_dir, "store")
+    schema = "basket string, symbol string, timestamp timestamp, open double, high double, low double, close double, volume double, trade_count double, vwap double"
+    bars = spark.createDataFrame([("a", "X", datetime(2025, 1, d, 15, tzinfo=timezone.utc), *[1.0] * 7) for d in range(1, 20)], schema)
+    requests = _requests(spark, [("a", "minute", "2025-01-01", "2025-01-20", 1, None, "made-up request")])
+    members = spark.createDataFrame([("a", "X", 0)], "basket string, tic string, position int")
+    replace = coverage._replace
+    monkeypatch.setattr(coverage, "_replace", lambda rows, path, *folders: None if path.endswith("-coverage") else replace(rows, path, *folders))
+    coverage.align_store(spark, requests, members, bars, store)
+    monkeypatch.undo()
+    assert coverage.align_store(spark, requests, members, bars, store).first()["stored_rows"] == 19
+    assert coverage.read_bars(spark, store).count() == 19
+
+
 def test_empty_chunks_and_rejections_are_recorded_once(spark, scratch_dir):
     requests = _requests(spark, [
         ("a", "minute", "2025-01-01", "2025-02-01", 1, None, "made-up request without rows"),

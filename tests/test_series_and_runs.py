@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from marketpanel.operators import runs as R
 from marketpanel.operators import switching as S
 from marketpanel.operators.indicators import INDICATORS, add_indicators
-from marketpanel.operators.ledger import backtest_states, value_ledger
+from marketpanel.operators.ledger import backtest_states, strategy_and_index, value_ledger
+from marketpanel.operators.panel import universe_rows
 from marketpanel.operators.series import price_variants, smoothed_closes
 from marketpanel.operators.state import state_vectors
 from marketpanel.operators.turbulence import squared_distance, turbulence
@@ -198,6 +199,32 @@ def test_switch_schedule_matches_replay(spark):
             assert r["selections"] == sum(1 for x in rebal if x[2] == r["candidate"])
 
 
+def test_selection_counts_name_all_candidates(spark):
+    schedule = spark.createDataFrame([("e", 20, "rebalance", 1), ("e", 21, "rebalance", 1), ("e", 22, "hold", 2)], "ensemble_id string, step long, phase string, leader int")
+    curves = spark.createDataFrame([("e", c) for c in (0, 1, 2)] + [("idle", 0)], "ensemble_id string, candidate int")
+    got = {tuple(r) for r in S.selection_counts(schedule, curves).collect()}
+    assert got == {("e", c, 2 * (c == 1), 2) for c in range(5)} | {("idle", c, 0, 0) for c in range(5)}
+
+
+def test_account_of_two_fills_on_one_day(spark):
+    """Two steps of one date buy 10 and sell 4 shares at 5: 6 shares are held and costs are due for 14."""
+    day = date(2024, 1, 2)
+    fills = spark.createDataFrame([("r", 0, day, "A", 10.0), ("r", 1, day, "A", -4.0)], "run string, step long, date date, tic string, shares double")
+    prices = spark.createDataFrame([(day, "A", 5.0), (date(2024, 1, 3), "A", 7.0)], "date date, tic string, close double")
+    got = strategy_and_index(fills, prices).collect()
+    assert [(r["step"], round(r["strategy"], 6), r["index"]) for r in got] == [(0, round(1e6 - 0.001 * 70, 6), 5.0)]
+
+
+def test_universe_bounds_are_compared_as_text(spark):
+    bars = [(date(2023, m, 28), "A", *[1.0] * 6) for m in (1, 2, 3, 10, 12)]
+    daily = spark.createDataFrame(bars, "date date, tic string, open double, high double, low double, close double, adj_close double, volume double")
+    bounds = {"padded": ("2023-02-01", "2023-03-29"), "single digit": ("2023-02", "2023-3-01"), "impossible": ("2023-02-30", "2023-12-31"), "empty": ("x", "y")}
+    requests = spark.createDataFrame([(b, "daily", *r) for b, r in bounds.items()], "basket string, kind string, start_date string, end_date string")
+    members = spark.createDataFrame([(b, "a ", 0) for b in bounds], "basket string, tic string, position int")
+    got = {(r["basket"], r["date"].month) for r in universe_rows(daily, requests, members).collect()}
+    assert got == {(b, d.month) for b, (start, end) in bounds.items() for d, *_ in bars if start <= d.isoformat() < end}
+
+
 def test_route_actions_match_brute_force(spark):
     rng = np.random.default_rng(5)
     steps, tics = 40, ["AAA", "BBB", "CCC"]
