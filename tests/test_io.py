@@ -7,6 +7,7 @@ import os
 from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketpanel.operators.clean import chunk_dedup
@@ -16,6 +17,7 @@ from marketpanel.sources.files import read_panel, write_panel
 from marketpanel.sources import coverage
 from marketpanel.sources.ingest import ingest_chunks, ingest_log, plan_chunks, read_store
 from marketpanel.sources.tables import read_table
+from marketpanel.streaming import dollar_bars
 from marketpanel.streaming.dollar_bars import read_bars, start_incremental_bars
 from marketpanel.streaming.incremental import merge_batch, start_incremental_ingest
 from marketpanel.streaming.incremental import read_store as read_current
@@ -187,6 +189,35 @@ def test_streamed_bars_do_not_depend_on_order_or_restarts(spark, data_root, scra
     assert compare_frames(read_bars(spark, root).toPandas(), expected) == []
 
 
+def test_new_days_of_bars_read_no_earlier_minutes(spark, data_root, scratch_dir, monkeypatch):
+    """The last days arrive one by one, with a late and a revised row among them."""
+    tables = os.path.join(data_root, "sf0.001")
+    sources = (read_table(spark, tables, "basket_members"), read_table(spark, tables, "basket_requests"))
+    rows = read_table(spark, tables, "minute_bars").toPandas()
+    day = rows["timestamp"].dt.strftime("%Y-%m-%d")
+    last = sorted(day.unique())[-4:]
+    late = rows.index[day == last[1]][:40]
+    parts = [rows[(day < last[1])], rows[(day == last[1]) & ~rows.index.isin(late)], rows[day == last[2]], rows[(day == last[3]) | rows.index.isin(late)]]
+    read = []
+    changed = dollar_bars.changed_minutes
+
+    def recorded(restart, root):
+        found = changed(restart, root)
+        read.append((restart.where("from_date is null").count(), str(found.agg(F.min("timestamp").cast("date")).first()[0])))
+        return found
+
+    monkeypatch.setattr(dollar_bars, "changed_minutes", recorded)
+    source, root, open_bars = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "bars"), []
+    for k, part in enumerate(parts):
+        spark.createDataFrame(part, MINUTE_BARS).coalesce(1).write.mode("append").parquet(source)
+        start_incremental_bars(spark, source, *sources, root).awaitTermination()
+        begun = read_bars(spark, root).groupBy("basket").agg(F.max("start_time").alias("start"))
+        open_bars.append(str(begun.agg(F.min("start").cast("date")).first()[0]))
+    assert read[0][0] > 0 and [n for n, _ in read[1:]] == [0, 0, 0]
+    assert all(first >= start > min(day) for (_, first), start in zip(read[1:3], open_bars))
+    assert compare_frames(read_bars(spark, root).toPandas(), duckdb_result(INCREMENTAL_DOLLAR_BARS_SQL, tables)) == []
+
+
 def test_replayed_batch_leaves_the_store_unchanged(spark, data_root, scratch_dir):
     rows = read_table(spark, os.path.join(data_root, "odd"), "minute_bars")
     store, staging = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "staging")
