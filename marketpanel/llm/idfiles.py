@@ -27,20 +27,23 @@ from marketpanel.session import scratch_path
 
 END_OF_DOCUMENT = 2
 DICTIONARY_BYTES = 112_640
-#: The dictionary is trained on the first ids of about so many documents, chosen by a hash of the row.
+#: The dictionary is trained on a slice of the ids of about so many documents. Documents and the places
+#: of their slices are chosen by a hash of the row.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 4_000, 4_096
 #: A block is closed once it has so many compressed bytes.
 BLOCK_BYTES = 4_000_000
 
 BLOCKS = (
-    "range int, block int, dictionary_sha256 string, n_tokens long, "
+    "range int, block int, first_id long, last_id long, dictionary_sha256 string, n_tokens long, "
     "doc_ids array<long>, offsets array<long>, tokens array<long>, payload binary"
 )
 
 
 def train_dictionary(encoded: DataFrame) -> bytes:
     """A zstandard dictionary for id arrays; empty if there is too little to train on."""
-    samples = sorted(bytes(ids) for (ids,) in encoded.select(F.substring("ids", 1, SAMPLE_BYTES)).collect())
+    places = F.greatest(F.col("n_tokens") - SAMPLE_BYTES // 4, F.lit(0)) + 1
+    start = (4 * F.pmod(F.xxhash64("row"), places) + 1).cast("int")
+    samples = sorted(bytes(ids) for (ids,) in encoded.select(F.substring("ids", start, F.lit(SAMPLE_BYTES))).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -71,8 +74,9 @@ def write_blocks(documents: DataFrame, dictionary: bytes, path: str) -> None:
         doc_ids, offsets, tokens, frames, block, range_ = [], [0], [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
+            named = [i for i in doc_ids if i is not None]
             row = {
-                "range": range_, "block": block, "dictionary_sha256": sha256, "n_tokens": sum(tokens),
+                "range": range_, "block": block, "first_id": min(named, default=None), "last_id": max(named, default=None), "dictionary_sha256": sha256, "n_tokens": sum(tokens),
                 "doc_ids": doc_ids, "offsets": offsets, "tokens": tokens, "payload": b"".join(frames),
             }
             return pa.RecordBatch.from_pylist([row], schema)
@@ -93,7 +97,7 @@ def write_blocks(documents: DataFrame, dictionary: bytes, path: str) -> None:
 
     longs = pa.list_(pa.int64())
     schema = pa.schema([
-        ("range", pa.int32()), ("block", pa.int32()), ("dictionary_sha256", pa.string()), ("n_tokens", pa.int64()),
+        ("range", pa.int32()), ("block", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("dictionary_sha256", pa.string()), ("n_tokens", pa.int64()),
         ("doc_ids", longs), ("offsets", longs), ("tokens", longs), ("payload", pa.binary()),
     ])
     ordered = documents.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
@@ -114,7 +118,9 @@ def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarra
     """The ids of the documents with ``doc_id``; only their own bytes are decompressed."""
     sha256, dictionary = stored_dictionary(spark, path)
     at = F.explode(F.filter(F.sequence(F.lit(0), F.size("doc_ids") - 1), lambda i: F.get("doc_ids", i) == doc_id))
-    found = spark.read.parquet(f"{path}/blocks").where(F.array_contains("doc_ids", F.lit(doc_id).cast("long"))).select("*", at.alias("i"))
+    # The first and last id let Parquet skip the other blocks.
+    blocks = spark.read.parquet(f"{path}/blocks").where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
+    found = blocks.select("*", at.alias("i"))
     frames = found.select(
         "dictionary_sha256",
         F.expr("substring(payload, cast(offsets[i] + 1 as int), cast(offsets[i + 1] - offsets[i] as int))"),
