@@ -3,27 +3,25 @@
 Conventions: rows are taken in ``order`` within ``keys``; rolling frames accept partial
 windows; ``ewm(x, a)[t] = Σ_k (1-a)^k x[t-k] / Σ_k (1-a)^k`` over all rows so far.
 
-Frame-based indicators (SMA, Bollinger, CCI) are window expressions and stay in the JVM. The
-exponentially weighted ones (MACD, RSI, DX) are recurrences that window aggregates cannot
-express; they run in one Arrow-batched pandas pass per series, after the window stage, so the
-pass reuses the window's partitioning. A series is one ticker's rows (daily) or one basket
-ticker's bars (about ten a day), so a group is bounded by the calendar, not by data volume.
+All are window expressions and stay in the JVM; the exponentially weighted ones (MACD, RSI, DX) are
+running sums over segments of a series (:func:`decayed_sums`). A series is one ticker's rows (daily) or
+one basket ticker's bars (about ten a day), so it is bounded by the calendar, not by data volume.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketpanel.schemas import INDICATORS
 
 EWM_INDICATORS = ("macd", "rsi_30", "dx_30")
 CCI_CONSTANT = 0.015
+#: A weight that no longer changes a double.
+NEGLIGIBLE = 1e-20
 
 
 def _last_n(keys: Sequence[str], order: str, n: int):
@@ -70,35 +68,53 @@ def add_cci(df: DataFrame, keys, order, n: int = 30, name: str = "cci_30") -> Da
     return out.withColumn(name, cci).drop(*lags, "__cci_n", "__cci_mean", "__cci_mad")
 
 
-def _ewm(x: np.ndarray, alpha: float) -> np.ndarray:
-    return pd.Series(x).ewm(alpha=alpha, adjust=True).mean().to_numpy()
-
-
-def ewm_indicator_frame(pdf: pd.DataFrame, order: str) -> pd.DataFrame:
-    """Adds macd, rsi_30 and dx_30 to one series' rows (sorted here; Spark gives no order)."""
-    pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-    close = pdf["close"].to_numpy(dtype="float64")
-    high = pdf["high"].to_numpy(dtype="float64")
-    low = pdf["low"].to_numpy(dtype="float64")
-    pdf["macd"] = _ewm(close, 2 / 13) - _ewm(close, 2 / 27)
-
-    d = np.diff(close, prepend=close[:1]) if len(close) else close
-    up_moves = _ewm(np.maximum(d, 0.0), 1 / 30)
-    down_moves = _ewm(np.maximum(-d, 0.0), 1 / 30)
-    total = up_moves + down_moves
-    with np.errstate(divide="ignore", invalid="ignore"):
-        pdf["rsi_30"] = np.where(total != 0, 100.0 * up_moves / total, np.nan)
-
-    up = np.diff(high, prepend=high[:1]) if len(high) else high
-    down = -np.diff(low, prepend=low[:1]) if len(low) else low
-    pdm = np.where((up > down) & (up > 0), up, 0.0)
-    mdm = np.where((down > up) & (down > 0), down, 0.0)
-    p = _ewm(pdm, 1 / 30)
-    m = _ewm(mdm, 1 / 30)
-    s = p + m
-    with np.errstate(divide="ignore", invalid="ignore"):
-        pdf["dx_30"] = np.where(s != 0, 100.0 * np.abs(p - m) / s, np.nan)
-    return pdf
+def decayed_sums(df: DataFrame, keys: Sequence[str], order: str, sums: dict[str, tuple[Column, float]]) -> DataFrame:
+    """Adds ``Σ_k d^k x[t-k]`` over all rows so far, for each name of ``sums`` with its x and d.
+
+    A series is cut into segments so long that d to that power is below what a double resolves. Within a
+    segment the terms are scaled by their place, which makes the recurrence a running sum; of what came
+    before, only the previous segment's end still counts. Null and NaN values add nothing."""
+    whole = Window.partitionBy(*keys).orderBy(order)
+    out, results = df.withColumn("__place", F.row_number().over(whole) - 1), {}
+    for d in sorted({d for _, d in sums.values()}):
+        length = math.ceil(math.log(NEGLIGIBLE) / math.log(d))
+        at, own = F.col("__place") % length, {f"__own_{name}": x for name, (x, decay) in sums.items() if decay == d}
+        segment = Window.partitionBy(*keys, "__segment").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumns({"__segment": F.floor(F.col("__place") / length), "__growth": F.pow(F.lit(d), -at)})
+        out = out.withColumns({c: F.sum(F.when(~F.isnan(x), x) * F.col("__growth")).over(segment) for c, x in own.items()})
+        out = out.withColumns({c: F.coalesce(c, F.lit(0.0)) / F.col("__growth") for c in own})
+        before = whole.rowsBetween(Window.unboundedPreceding, -1)
+        for c in own:
+            end = F.last(F.when(at == length - 1, F.col(c)), ignorenulls=True).over(before)
+            results[c.removeprefix("__own_")] = F.col(c) + F.coalesce(end, F.lit(0.0)) * F.pow(F.lit(d), at + 1)
+    return out.withColumns(results).drop("__place", "__segment", "__growth", *(f"__own_{name}" for name in sums))
+
+
+def add_ewm_indicators(df: DataFrame, keys: Sequence[str], order: str, names: Sequence[str]) -> DataFrame:
+    """Adds those of macd, rsi_30 and dx_30 that ``names`` has.
+
+    The two averages that RSI and DX compare have the same weights, so their sums are compared."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    change = {c: F.when(F.row_number().over(w) == 1, F.col(c) - F.col(c)).otherwise(F.col(c) - F.lag(c).over(w)) for c in ("high", "low", "close")}
+    out = df.withColumns({f"__d_{c}": F.nullif(v, F.lit(float("nan"))) for c, v in change.items()})
+    move, up, down = F.col("__d_close"), F.col("__d_high"), -F.col("__d_low")
+    one = F.when(F.col("close").isNotNull() & ~F.isnan("close"), F.lit(1.0))
+    slow, zero = 1 - 1 / 30, F.lit(0.0)
+    sums, results = {}, {}
+    if "macd" in names:
+        for n in (12, 26):
+            sums |= {f"__x{n}": (F.col("close"), 1 - 2 / (n + 1)), f"__n{n}": (one, 1 - 2 / (n + 1))}
+        results["macd"] = F.try_divide("__x12", "__n12") - F.try_divide("__x26", "__n26")
+    if "rsi_30" in names:
+        sums |= {"__gain": (F.when(move > 0, move).otherwise(zero), slow), "__loss": (F.when(move < 0, -move).otherwise(zero), slow)}
+        results["rsi_30"] = F.try_divide(100.0 * F.col("__gain"), F.col("__gain") + F.col("__loss"))
+    if "dx_30" in names:
+        sums |= {
+            "__plus": (F.when((up > down) & (up > 0), up).otherwise(zero), slow),
+            "__minus": (F.when((down > up) & (down > 0), down).otherwise(zero), slow),
+        }
+        results["dx_30"] = F.try_divide(100.0 * F.abs(F.col("__plus") - F.col("__minus")), F.col("__plus") + F.col("__minus"))
+    return decayed_sums(out, keys, order, sums).withColumns(results).drop(*sums, *(f"__d_{c}" for c in change))
 
 
 def add_indicators(df: DataFrame, keys: Sequence[str], order: str, names: Sequence[str] = INDICATORS) -> DataFrame:
@@ -122,13 +138,5 @@ def add_indicators(df: DataFrame, keys: Sequence[str], order: str, names: Sequen
         out = add_cci(out, keys, order)
     ewm_names = [n for n in EWM_INDICATORS if n in names]
     if ewm_names:
-        schema = StructType(list(out.schema.fields) + [StructField(n, DoubleType(), True) for n in EWM_INDICATORS])
-
-        def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-            return ewm_indicator_frame(pdf, order)[[f.name for f in schema.fields]]
-
-        out = out.groupBy(*keys).applyInPandas(per_series, schema)
-        drop = [n for n in EWM_INDICATORS if n not in names]
-        if drop:
-            out = out.drop(*drop)
+        out = add_ewm_indicators(out, keys, order, ewm_names)
     return out.select(*df.columns, *[n for n in INDICATORS if n in names])

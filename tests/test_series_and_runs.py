@@ -199,6 +199,30 @@ def test_switch_schedule_matches_replay(spark):
             assert r["selections"] == sum(1 for x in rebal if x[2] == r["candidate"])
 
 
+def test_decayed_indicators_over_many_segments(spark):
+    """A series of several segments, with flat parts and missing prices, against pandas."""
+    rng = np.random.default_rng(2)
+    steps = rng.normal(0, 1, (3, 3_500)) * (rng.random(3_500) < 0.7)
+    high, low, close = (100 + np.abs(np.cumsum(steps, axis=1))).tolist()
+    close[5] = close[1_700] = None
+    rows = [("A", i, *x) for i, x in enumerate(zip(high, low, close))] + [("B", 0, 1.0, 1.0, 1.0), ("C", 0, None, None, None)]
+    df = spark.createDataFrame(rows, "tic string, step int, high double, low double, close double")
+    got = {(r["tic"], r["step"]): r for r in add_indicators(df, ["tic"], "step", ["macd", "rsi_30", "dx_30"]).collect()}
+
+    def ewm(x, alpha):
+        return pd.Series(x).ewm(alpha=alpha, adjust=True).mean().to_numpy()
+
+    h, lo, c = (np.array(x, dtype=float) for x in (high, low, close))
+    move, up, down = np.diff(c, prepend=c[0]), np.diff(h, prepend=h[0]), -np.diff(lo, prepend=lo[0])
+    gain, loss = ewm(np.maximum(move, 0), 1 / 30), ewm(np.maximum(-move, 0), 1 / 30)
+    plus, minus = ewm(np.where((up > down) & (up > 0), up, 0), 1 / 30), ewm(np.where((down > up) & (down > 0), down, 0), 1 / 30)
+    expected = {"macd": ewm(c, 2 / 13) - ewm(c, 2 / 27), "rsi_30": 100 * gain / (gain + loss), "dx_30": 100 * abs(plus - minus) / (plus + minus)}
+    for name, values in expected.items():
+        found = np.array([got["A", i][name] for i in range(3_500)], dtype=float)
+        assert np.allclose(found, values, rtol=1e-9, atol=1e-9, equal_nan=True), name
+    assert tuple(got["B", 0])[-3:] == (0.0, None, None) and tuple(got["C", 0])[-3:] == (None, None, None)
+
+
 def test_selection_counts_name_all_candidates(spark):
     schedule = spark.createDataFrame([("e", 20, "rebalance", 1), ("e", 21, "rebalance", 1), ("e", 22, "hold", 2)], "ensemble_id string, step long, phase string, leader int")
     curves = spark.createDataFrame([("e", c) for c in (0, 1, 2)] + [("idle", 0)], "ensemble_id string, candidate int")
