@@ -191,11 +191,58 @@ def test_base_counts_and_verdicts(documents):
         assert r.base_failed == (len(words) < 10 or 5 * len(often) > len(words)) and not (r.base_failed and r.kept)
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    rng = np.random.default_rng(0)
-    keys, counts = np.unique(rng.zipf(1.3, 5_000) % perplexity.SYMBOLS**perplexity.ORDER, return_counts=True)
-    table = np.exp(perplexity.kneser_ney(keys.astype(np.int32), counts).table().reshape(-1, perplexity.SYMBOLS).astype(np.float64))
-    assert np.allclose(table.sum(axis=1), 1, atol=1e-3)
+def plain_kneser_ney(texts):
+    """Probability of a byte behind up to four others, by the textbook recursion over dictionaries."""
+    order = perplexity.ORDER
+    levels = {order: collections.Counter(t[i : i + order] for t in texts for i in range(len(t) - order + 1))}
+    for k in range(order - 1, 0, -1):
+        levels[k] = collections.Counter(gram[1:] for gram in levels[k + 1])
+    steps = {k: perplexity.discounts([sum(n == m for n in level.values()) for m in (1, 2, 3, 4)]) for k, level in levels.items()}
+
+    def probability(gram):
+        if not gram:
+            return 1 / 256
+        level, step = levels[len(gram)], steps[len(gram)]
+        same = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not same:
+            return probability(gram[1:])
+        n = level[gram]
+        left = sum(step[min(m, 3) - 1] for m in same)
+        return (n - (step[min(n, 3) - 1] if n else 0) + left * probability(gram[1:])) / sum(same)
+
+    return probability
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 300, 1])
+def test_perplexity_against_the_plain_recursion(documents, monkeypatch, frequent):
+    """With few or no frequent n-grams, the rare ones come from the join; the result is the same."""
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    rng = random.Random(5)
+    texts = [sentence(rng, rng.randint(1, 25)) for _ in range(25)] + ["née à 漢字 née à", "abc", "", "aaaa bbbb | cc " * 3]
+    raw = [t.encode() for t in texts]
+    probability = plain_kneser_ney(raw)
+    assert abs(sum(probability(b"e a" + bytes([c])) for c in range(256)) - 1) < 1e-9
+    found = {r.doc_id: r for r in perplexity.with_perplexity(documents(*enumerate(texts))).collect()}
+    assert len(found) == len(texts)
+    for i, t in enumerate(raw):
+        logs = [-np.log(probability(t[k : k + 5])) for k in range(len(t) - 4)]
+        lettered = sum(any(c.isalnum() for c in w) for w in texts[i].split())
+        if logs:
+            assert np.isclose(found[i].per_byte, np.mean(logs), rtol=1e-5)
+            assert np.isclose(found[i].per_word, sum(logs) / lettered, rtol=1e-5)
+        else:
+            assert found[i].per_byte is None and found[i].per_word is None
+
+
+def test_bands_reject_signs_and_noise(documents):
+    """Made-up texts: clean sentences, words with signs behind or between them, and random letters."""
+    rng = random.Random(6)
+    clean = [sentence(rng, 80) for _ in range(150)]
+    junk = [" ".join(w + rng.choice(["$$$", "%%%", "&&&"]) for w in sentence(rng, 80).split()) for _ in range(4)]
+    junk += [" ".join("".join(rng.choices("qxzjkvwy", k=7)) for _ in range(80)) for _ in range(4)]
+    kept = {r.doc_id: r.kept for r in perplexity.judge(documents(*enumerate(clean + junk))).collect()}
+    assert sum(kept[i] for i in range(len(clean))) >= len(clean) - 1
+    assert not any(kept[i] for i in range(len(clean), len(kept)))
 
 
 def test_rules_on_odd_rows(clashing):
