@@ -8,11 +8,14 @@ minute) → :func:`fill_minutes`. :func:`null_audit` reports what the fill had t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.timecols import in_session, session_minute, to_exchange_time
 from marketpanel.operators.fill import fill_gaps, first_present, last_present
+from marketpanel.operators.frames import date_ticker_frame
 from marketpanel.schemas import PRICE_COLUMNS
 from marketpanel.sources.universe import normalized_members
 
@@ -22,6 +25,8 @@ SESSION_MINUTES = 391
 CARRY_COLUMNS = ("open", "high", "low", "close", "vwap")
 ZERO_COLUMNS = ("volume", "trade_count")
 DEDUP_KEY = ("basket", "symbol", "timestamp")
+#: A file of the written panel holds a month of about so many tickers (half a million minutes).
+TICKERS_PER_FILE = 64
 
 
 def select_members(bars: DataFrame, members: DataFrame, symbol: str = "symbol") -> DataFrame:
@@ -110,13 +115,13 @@ def align_to_grid(
     """One row per (basket, grid minute, traded member), prices null where nothing traded.
 
     Grid dates come from any landed symbol of the basket. The date × ticker frame per basket
-    is built first (small), then exploded to minutes, so no task expands a whole basket; the
+    is built first, in blocks of dates, then exploded to minutes, so no task expands a whole basket; the
     left join to the traded rows is an equi-join on the full key.
     """
     member_rows = session_rows.join(normalized_members(members), ["basket", "tic"], "left_semi")
     dates = session_rows.select("basket", "exchange_date").distinct()
     tickers = member_rows.select("basket", "tic").distinct()
-    frame = dates.join(tickers, "basket").select(
+    frame = date_ticker_frame(dates, tickers, "basket", "exchange_date").select(
         "basket", "exchange_date", "tic",
         F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("minute_index"),
     ).select(
@@ -143,13 +148,14 @@ def fill_minutes(aligned: DataFrame, backfill: bool = True) -> DataFrame:
     )
 
 
-def day_carry(member_rows: DataFrame, frame: DataFrame, backfill: bool = True) -> DataFrame:
+def day_carry(member_rows: DataFrame, frame: DataFrame, backfill: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """The value each carried column takes before the first bar of a (basket, tic, exchange_date).
 
     That is the last value of an earlier date of the series, else (with ``backfill``) the first
     value of the whole series, which then lies on or after the date. Computed from one
     first/last row per traded day (combined map-side), completed to every date of ``frame`` and
-    windowed per series over dates only, so it is small next to the minutes.
+    windowed per series over dates only, so it is small next to the minutes. ``keep`` names further
+    columns of ``frame`` to return.
     """
     seg_keys = ["basket", "tic", "exchange_date"]
     traded_days = member_rows.groupBy(*seg_keys).agg(
@@ -165,11 +171,18 @@ def day_carry(member_rows: DataFrame, frame: DataFrame, backfill: bool = True) -
         prior = F.last(F.col(f"__last_{c}"), ignorenulls=True).over(before)
         head = F.first(F.col(f"__first_{c}"), ignorenulls=True).over(whole)
         carried[f"__carry_{c}"] = F.coalesce(prior, head) if backfill else prior
-    return days.select(*seg_keys, *[v.alias(k) for k, v in carried.items()])
+    return days.select(*seg_keys, *keep, *[v.alias(k) for k, v in carried.items()])
+
+
+def members_in_parts(members: DataFrame) -> DataFrame:
+    """(basket, tic, part): each basket's members dealt into parts of about TICKERS_PER_FILE."""
+    size = F.count("*").over(Window.partitionBy("basket"))
+    parts = F.ceil(size / TICKERS_PER_FILE)
+    return normalized_members(members).select("basket", "tic", F.pmod(F.xxhash64("tic"), parts).alias("part"))
 
 
 def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
-                  open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES, by_range: bool = False) -> DataFrame:
+                  open_: str = SESSION_OPEN, minutes: int = SESSION_MINUTES, by_basket: bool = False) -> DataFrame:
     """Landed bars → dense regular-session panel (basket, exchange_time, exchange_date, tic, prices).
 
     The same result as :func:`fill_minutes` of :func:`align_to_grid`, planned without
@@ -181,42 +194,45 @@ def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
     before the minutes are generated, so no task generates a whole ticker's grid, and the generated
     minutes meet the traded rows without being shuffled.
 
-    ``by_range`` spreads the panel by key ranges instead, for a writer that makes one folder per
-    basket: a task then holds few baskets and writes few files.
+    ``by_basket`` keeps a month of up to about TICKERS_PER_FILE tickers of a basket together instead, for a
+    writer that makes one folder per basket: small baskets get few files, large ones many.
     """
     rows = regular_session_rows(bars)
     # the date is never null (the timestamp is not); stated here, the traded rows and the
     # per-day carry table plan the same deduplicated scan, which Spark then runs once (the
     # carry table's join would otherwise add this filter to its own copy only)
-    member_rows = grid_values(rows.join(normalized_members(members), ["basket", "tic"], "left_semi").where(
-        F.col("exchange_date").isNotNull()
-    ))
+    asked = members_in_parts(members) if by_basket else normalized_members(members)
+    member_rows = grid_values(rows.join(asked, ["basket", "tic"]).where(F.col("exchange_date").isNotNull()))
     dates = rows.select("basket", "exchange_date").distinct()
-    tickers = member_rows.select("basket", "tic").distinct()
+    part = ["part"] if by_basket else []
+    tickers = member_rows.select("basket", "tic", *part).distinct()
     keys = ["basket", "tic", "exchange_date"]
-    frame = dates.join(tickers, "basket")
-    days = day_carry(member_rows, frame, backfill).repartition(*keys)
+    together = ["basket", "part", "month"] if by_basket else keys
+
+    def spread(df: DataFrame) -> DataFrame:
+        return df.withColumn("month", F.trunc("exchange_date", "month")).repartition(*together)
+
+    frame = date_ticker_frame(dates, tickers, "basket", "exchange_date")
+    days = spread(day_carry(member_rows, frame, backfill, part))
+    kept = [*keys, *(c for c in together if c not in keys)]
     null = F.lit(None).cast("double")
     grid = days.select(
-        *keys, *[f"__carry_{c}" for c in CARRY_COLUMNS],
+        *kept, *[f"__carry_{c}" for c in CARRY_COLUMNS],
         F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("minute_index"),
     ).select(
-        *keys,
+        *kept,
         session_minute(F.col("exchange_date"), F.col("minute_index"), open_).alias("exchange_time"),
         *[null.alias(c) for c in PRICE_COLUMNS],
         *[f"__carry_{c}" for c in CARRY_COLUMNS],
         F.lit(1).alias("__grid"),
     )
-    traded = member_rows.select(
-        *keys, "exchange_time", *PRICE_COLUMNS,
+    traded = spread(member_rows).select(
+        *kept, "exchange_time", *PRICE_COLUMNS,
         *[null.alias(f"__carry_{c}") for c in CARRY_COLUMNS],
         F.lit(0).alias("__grid"),
     )
-    if by_range:
-        both = grid.unionByName(traded).repartitionByRange(*keys)
-    else:
-        both = grid.unionByName(traded.repartition(*keys))
-    w = Window.partitionBy(*keys).orderBy("exchange_time", "__grid")
+    both = grid.unionByName(traded)
+    w = Window.partitionBy(*kept).orderBy("exchange_time", "__grid")
     inside = w.rowsBetween(Window.unboundedPreceding, 0)
     same_minute = F.lag("exchange_time").over(w) == F.col("exchange_time")
     panel = both.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -121,8 +121,14 @@ def null_cells(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return total
 
 
-def assert_no_nulls(df: DataFrame, columns: Sequence[str] | None = None, what: str = "table") -> None:
-    """Raise when any of ``columns`` holds a null. Runs one aggregation."""
-    n = df.agg(null_cells(df, columns).alias("n")).first()["n"]
+def counting_nulls(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """``df``, and the number of its null cells in ``columns``, which is known once ``df`` was written."""
+    seen = Observation()
+    return df.observe(seen, null_cells(df, columns).alias("nulls")), seen
+
+
+def assert_none_counted(seen: Observation, what: str) -> None:
+    """Raise when the written rows held a null; they aren't read again. No rows hold none."""
+    n = seen.get.get("nulls")
     if n:
         raise ValueError(f"{what}: {n} null cells remain after filling")

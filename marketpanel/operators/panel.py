@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.fill import fill_gaps, null_cells
+from marketpanel.operators.frames import date_ticker_frame
 from marketpanel.operators.indicators import INDICATORS, add_indicators
 from marketpanel.operators.turbulence import turbulence
 from marketpanel.sources.universe import daily_universe_members, in_text_range
@@ -74,7 +75,7 @@ def densify(rows: DataFrame, values: Sequence[str], by: str = "basket", fill: fl
     source = keys if keys is not None else rows
     dates = source.select(by, "date").distinct()
     tickers = source.select(by, "tic").distinct()
-    frame = dates.join(tickers, by)
+    frame = date_ticker_frame(dates, tickers, by, "date")
     out = frame.join(rows.select(by, "date", "tic", *values), [by, "date", "tic"], "left")
     return out.fillna(fill, subset=list(values))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import bars as B
 from marketpanel.operators import clean as C
-from marketpanel.operators.fill import assert_no_nulls, fill_gaps, null_cells
+from marketpanel.operators.fill import assert_none_counted, counting_nulls, fill_gaps, null_cells
 from marketpanel.operators.indicators import INDICATORS, add_indicators
 from marketpanel.operators.panel import with_step
 from marketpanel.operators.revisions import revision_audit
@@ -87,23 +87,28 @@ def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_minutes(_minutes(spark, tables_dir), _members(spark, tables_dir))
 
 
-def staged_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged_panel(spark: SparkSession, tables_dir: str, checked: bool = False) -> DataFrame:
     """The clean panel written once to the shared folder and read back.
 
     Bar jobs use the panel three times (basket value, bar ids, cells); reading it back from
     the written table cuts the lineage, so a lost executor recomputes from the table and the
-    cleaning shuffles run once."""
-    return stage(clean_panel(spark, tables_dir), spark, "minute-panel")
+    cleaning shuffles run once. ``checked`` raises if a null is left; they are counted
+    while writing."""
+    panel, nulls = counting_nulls(clean_panel(spark, tables_dir), PRICE_COLUMNS)
+    written = stage(panel, spark, "minute-panel")
+    if checked:
+        assert_none_counted(nulls, "minute panel")
+    return written
 
 
 def clean_minute_panel_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Clean, check that no null remains, write partitioned by basket and return the written panel."""
-    panel = C.clean_minutes(_minutes(spark, tables_dir), _members(spark, tables_dir), by_range=True)
+    panel = C.clean_minutes(_minutes(spark, tables_dir), _members(spark, tables_dir), by_basket=True)
+    panel, nulls = counting_nulls(panel, PRICE_COLUMNS)
     path = out or scratch_path(spark, "minute-panel")
     panel.write.mode("overwrite").partitionBy("basket").parquet(path)
-    written = spark.read.schema(panel.schema).parquet(path)
-    assert_no_nulls(written, PRICE_COLUMNS, "minute panel")
-    return written.select(*PANEL_COLUMNS)
+    assert_none_counted(nulls, "minute panel")
+    return spark.read.schema(panel.schema).parquet(path).select(*PANEL_COLUMNS)
 
 
 def minute_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,8 +228,7 @@ def basket_bar_dataset_job(spark: SparkSession, tables_dir: str, out: str | None
     """Clean (written once to the shared folder, null-checked), cut bars, add the nine custom
     features and eight indicators, fill, and write one CSV dataset per basket in (bar_id, tic)
     order, and their profile (:func:`dataset_report`) beside them. Returns the written dataset."""
-    panel = staged_panel(spark, tables_dir)
-    assert_no_nulls(panel, PRICE_COLUMNS, "minute panel")
+    panel = staged_panel(spark, tables_dir, checked=True)
     dataset = stage(basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel))), spark, "bar-dataset")
     out = out or scratch_path(spark, "bar-dataset-csv")
     write_panel(dataset, out, keys=["bar_id", "tic"], partition_by=["basket"])

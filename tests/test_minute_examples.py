@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import bars as B
 from marketpanel.operators import clean as C
+from marketpanel.operators.fill import assert_none_counted, counting_nulls
+from marketpanel.operators.frames import date_ticker_frame
 from marketpanel.schemas import BASKET_MEMBERS, MINUTE_BARS
 
 UTC = timezone.utc
@@ -106,6 +108,37 @@ def test_clean_panel_equals_fill_of_aligned_grid(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_panel_for_basket_folders_has_the_same_rows_and_shuffles_no_generated_minute(spark, monkeypatch):
+    monkeypatch.setattr(C, "TICKERS_PER_FILE", 1)  # several parts for a basket of two tickers
+    bars, m = _panel(spark)
+    plain, parts = C.clean_minutes(bars, m), C.clean_minutes(bars, m, by_basket=True)
+    assert plain.columns == parts.columns
+    assert plain.exceptAll(parts).count() == 0 and parts.exceptAll(plain).count() == 0
+    for panel in (plain, parts):
+        plan = panel._jdf.queryExecution().executedPlan().toString()
+        minutes = [i for i, line in enumerate(plan.splitlines()) if "Generate explode" in line and "minute_index" in line]
+        assert minutes and not any("Exchange" in line for line in plan.splitlines()[: minutes[0]])
+
+
+def test_frame_of_dates_and_tickers(spark):
+    dates = spark.createDataFrame([(b, date(2025, 1, d)) for b, n in (("a", 28), ("b", 1)) for d in range(1, n + 1)], "basket string, day date")
+    tickers = spark.createDataFrame([("a", "X"), ("a", "Y"), ("b", "X"), ("c", "Z")], "basket string, tic string")
+    found = sorted(map(tuple, date_ticker_frame(dates, tickers, "basket", "day").select("basket", "day", "tic").collect()))
+    assert found == sorted([("a", date(2025, 1, d), t) for d in range(1, 29) for t in "XY"] + [("b", date(2025, 1, 1), "X")])
+
+
+def test_nulls_are_counted_while_writing(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, None), (None, None), (3, 4)], "a int, b int")
+    for df, n in ((rows, 3), (rows.where("b is not null"), 0), (rows.limit(0), 0)):
+        counted, nulls = counting_nulls(df, ["a", "b"])
+        counted.write.mode("overwrite").parquet(f"{scratch_dir}/counted-{n}")
+        if n:
+            with pytest.raises(ValueError, match="3 null cells"):
+                assert_none_counted(nulls, "table")
+        else:
+            assert_none_counted(nulls, "table")
+
+
 def test_null_audit_reports_members_that_never_traded(spark):
     bars, m = _panel(spark)
     audit = {(r["tic"], r["column_name"]): r["nulls"] for r in C.null_audit(C.regular_session_rows(bars), m).collect()}
