@@ -5,7 +5,7 @@ documents and works out their probabilities in joins, so the model grows with th
 in partitions. As the texts to be judged are the corpus, each of their n-grams is in the model.
 
 Most bytes of a text end n-grams that are frequent in the whole corpus. Those that make up at least
-one in 2^20 of all n-grams (so 2^20 of them at most) go to every task as a sorted array of hashes. The
+one in 2^22 of all n-grams (so 2^22 of them at most, 50 MB) go to every task as a sorted array of hashes. The
 others are looked up in a join, where no key is frequent.
 
 A document is kept if it passes the base rules and its perplexity is usual for its language, for each
@@ -33,7 +33,7 @@ WINDOW_WORDS = 5
 #: Copies and boilerplate make ordinary texts predictable, so there is more room below.
 BELOW, ABOVE = 6.0, 4.0
 #: An n-gram is frequent if it makes up at least one in so many of all n-grams.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 22
 #: Texts are worked on in slices of about so many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 2_000_000
 #: Distinct n-grams that a counting task holds before it hands them on.
@@ -132,7 +132,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 class HashArrays:
     """Values of n-grams behind a sorted array of hashes, with the first place of each range of hashes."""
 
-    BITS = 21
+    BITS = 22
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         hashes = self.hashed(keys)

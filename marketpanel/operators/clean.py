@@ -202,7 +202,9 @@ def clean_minutes(bars: DataFrame, members: DataFrame, backfill: bool = True,
     # per-day carry table plan the same deduplicated scan, which Spark then runs once (the
     # carry table's join would otherwise add this filter to its own copy only)
     asked = members_in_parts(members) if by_basket else normalized_members(members)
-    member_rows = grid_values(rows.join(asked, ["basket", "tic"]).where(F.col("exchange_date").isNotNull()))
+    member_rows = grid_values(rows.join(asked, ["basket", "tic"], "inner" if by_basket else "left_semi").where(
+        F.col("exchange_date").isNotNull()
+    ))
     dates = rows.select("basket", "exchange_date").distinct()
     part = ["part"] if by_basket else []
     tickers = member_rows.select("basket", "tic", *part).distinct()
