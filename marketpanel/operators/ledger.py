@@ -94,18 +94,30 @@ def trading_days(fills: DataFrame, prices: DataFrame) -> DataFrame:
     return days.select("run", (F.row_number().over(order) - 1).cast("long").alias("step"), "date")
 
 
-def strategy_and_index(fills: DataFrame, prices: DataFrame) -> DataFrame:
-    """(run, step, date, strategy, index) per trading day: the run's account value, and the sum of the
-    latest closes of those of its tickers that have one on the first day."""
+def strategy_values(fills: DataFrame, prices: DataFrame) -> DataFrame:
+    """(run, step, date, strategy): each run's account value on each of its :func:`trading_days`."""
     days = trading_days(fills, prices)
     dated = fills.select("run", "date", "tic", "shares").join(days, ["run", "date"])
-    account = value_ledger(dated, prices, steps=days).select("run", "step", "date", F.col("account_value").alias("strategy"))
+    return value_ledger(dated, prices, steps=days).select("run", "step", "date", F.col("account_value").alias("strategy"))
 
-    cells = days.join(fills.select("run", "tic").distinct(), "run")
+
+def strategy_and_index(fills: DataFrame, prices: DataFrame) -> DataFrame:
+    """(run, step, date, strategy, index) per trading day: the run's account value, and the sum of the
+    latest closes of those of its tickers that have one on the first day."""
+    cells = trading_days(fills, prices).join(fills.select("run", "tic").distinct(), "run")
     priced = cells.join(asof_close(cells, prices), ["tic", "date"]).where(F.col("price").isNotNull())
     members = priced.where("step = 0").select("run", "tic")
     index = priced.join(members, ["run", "tic"], "left_semi").groupBy("run", "step").agg(F.sum("price").alias("index"))
-    return account.join(index, ["run", "step"], "left")
+    return strategy_values(fills, prices).join(index, ["run", "step"], "left")
+
+
+def series_statistics(values: DataFrame, name: str) -> DataFrame:
+    """(run, {name}_return, {name}_sharpe, {name}_max_drawdown) of a column of values by run and step."""
+    series = values.select(F.col("run").alias("path"), F.col("step").alias("line"), F.col(name).alias("account_value"))
+    return performance_stats(series).select(
+        F.col("path").alias("run"), F.col("cumulative_return").alias(f"{name}_return"),
+        F.col("sharpe").alias(f"{name}_sharpe"), F.col("max_drawdown").alias(f"{name}_max_drawdown"),
+    )
 
 
 def index_comparison(values: DataFrame) -> DataFrame:
@@ -114,11 +126,7 @@ def index_comparison(values: DataFrame) -> DataFrame:
     index}_sharpe, {strategy, index}_max_drawdown). Pass a written table, as it is read several times."""
     out = values.groupBy("run").agg(F.count(F.lit(1)).cast("long").alias("days"))
     for name in ("strategy", "index"):
-        series = values.select(F.col("run").alias("path"), F.col("step").alias("line"), F.col(name).alias("account_value"))
-        out = out.join(performance_stats(series).select(
-            F.col("path").alias("run"), F.col("cumulative_return").alias(f"{name}_return"),
-            F.col("sharpe").alias(f"{name}_sharpe"), F.col("max_drawdown").alias(f"{name}_max_drawdown"),
-        ), "run", "left")
+        out = out.join(series_statistics(values, name), "run", "left")
     return out.select(
         "run", "days", "strategy_return", "index_return",
         (F.col("strategy_return") - F.col("index_return")).alias("excess_return"),

@@ -1,4 +1,4 @@
-"""Finding landed chunks whose values the vendor has revised since.
+"""Finding landed chunks, and bars built from them, whose values the vendor has revised since.
 
 Vendors adjust past prices, after a split for example, so a chunk that was landed earlier can hold
 stale values. A later landing of the same minutes, in any chunk, shows it.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.operators.bars import BAR_COLUMNS
 from marketpanel.schemas import PRICE_COLUMNS
 
 
@@ -45,3 +46,39 @@ def revision_audit(bars: DataFrame) -> DataFrame:
         F.count_if(again & differs).alias("revised"),
         F.when(F.count_if(first_close == 0) == 0, F.avg(ratio)).alias("close_ratio"),
     )
+
+
+def one_landing(bars: DataFrame, latest: bool) -> DataFrame:
+    """Each (basket, symbol, timestamp) as it was landed first, or as it was landed last.
+
+    Rows that were landed together are taken by their chunk_start in the same direction."""
+    key = ["basket", "symbol", "timestamp"]
+    pick = F.max_by if latest else F.min_by
+    rest = [c for c in bars.columns if c not in key]
+    chosen = pick(F.struct(*rest), F.struct("fetched_at", "chunk_start"))
+    return bars.groupBy(*key).agg(chosen.alias("__row")).select(*key, "__row.*").select(*bars.columns)
+
+
+def compare_bars(first: DataFrame, revised: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """(basket, bar_id, tic, status, first_end, revised_end, first_close, revised_close) of every bar in
+    either build; status is removed, added, changed or same.
+
+    Numbers differ from a relative distance of ``tolerance`` on; two nulls are equal."""
+    key = ["basket", "bar_id", "tic"]
+    columns = [c for c in BAR_COLUMNS if c != "duration"]
+    old, new = (df.select(*key, F.struct(*columns).alias(name)) for df, name in ((first, "old"), (revised, "new")))
+    differs = F.lit(False)
+    for c in columns:
+        a, b = F.col(f"old.{c}"), F.col(f"new.{c}")
+        if c in ("start_time", "end_time"):
+            differs = differs | ~a.eqNullSafe(b)
+        else:
+            far = F.abs(a - b) > tolerance * F.greatest(F.abs(a), F.abs(b))
+            differs = differs | F.coalesce(far, a.isNull() != b.isNull())
+    status = (
+        F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").when(differs, "changed").otherwise("same")
+    )
+    return old.join(new, key, "full").select(
+        *key, status.alias("status"), F.col("old.end_time").alias("first_end"), F.col("new.end_time").alias("revised_end"),
+        F.col("old.close").alias("first_close"), F.col("new.close").alias("revised_close"),
+    )

@@ -17,7 +17,8 @@ from marketpanel.operators import clean as C
 from marketpanel.operators.fill import assert_none_counted, counting_nulls, fill_gaps, null_cells
 from marketpanel.operators.indicators import INDICATORS, add_indicators
 from marketpanel.operators.panel import with_step
-from marketpanel.operators.revisions import revision_audit
+from marketpanel.operators.revisions import compare_bars, one_landing, revision_audit
+from marketpanel.operators.sampling import clock_bars, feature_correlations, sampling_quality
 from marketpanel.operators.state import state_vectors
 from marketpanel.schemas import PRICE_COLUMNS
 from marketpanel.sources.files import stage, write_panel
@@ -29,6 +30,7 @@ DEFAULT_START = datetime(2025, 2, 15, tzinfo=timezone.utc)
 DEFAULT_END = datetime(2025, 3, 10, tzinfo=timezone.utc)
 PANEL_COLUMNS = ("basket", "exchange_time", "tic", *PRICE_COLUMNS)
 BAR_FEATURES = ("hhi", "cs_vol", "agg_imbalance", "time_sin", "time_cos", "day_sin", "day_cos")
+STATE_FEATURES = (*INDICATORS, "duration", "avg_tick_size", *BAR_FEATURES)
 DATASET_COLUMNS = (
     "basket", "bar_id", "tic", *B.BAR_COLUMNS, *BAR_FEATURES[:3], *BAR_FEATURES[3:], *INDICATORS, "date",
 )
@@ -266,18 +268,49 @@ def step_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def training_state_vectors_job(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """One model-input vector per (basket, step) of each basket's training slice.
+def training_slice(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The rows of each basket's bar dataset that a policy is trained on.
 
     Unless ``start``/``end`` (ISO text) are given, the slice runs from the request's start up to the
     first day of the month its end date names: that last month is kept for trading."""
     panel = staged_panel(spark, tables_dir)
     dataset = stage(basket_bar_frame(panel, _thresholds(spark, tables_dir, B.basket_dollar(panel))), spark, "bar-dataset")
     req = _requests(spark, tables_dir).select("basket", "start_date", "end_date")
-    sliced = dataset.join(req, "basket")
     lo = F.lit(start) if start else F.col("start_date")
     hi = F.lit(end) if end else F.concat(F.substring("end_date", 1, 7), F.lit("-01"))
-    sliced = sliced.where((F.col("date") >= lo) & (F.col("date") < hi)).drop("start_date", "end_date")
-    stepped = with_step(sliced, "basket", "date")
-    features = [*INDICATORS, "duration", "avg_tick_size", *BAR_FEATURES]
-    return state_vectors(stepped, features, by="basket")
+    return dataset.join(req, "basket").where((F.col("date") >= lo) & (F.col("date") < hi)).drop("start_date", "end_date")
+
+
+def training_state_vectors_job(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """One model-input vector per (basket, step) of each basket's :func:`training_slice`."""
+    stepped = with_step(training_slice(spark, tables_dir, start, end), "basket", "date")
+    return state_vectors(stepped, list(STATE_FEATURES), by="basket")
+
+
+def feature_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which bar features foretell the next bar's return, and which repeat each other, in the
+    :func:`training_slice` alone: the month kept for trading plays no part in choosing features."""
+    return feature_correlations(training_slice(spark, tables_dir), STATE_FEATURES)
+
+
+def bar_sampling_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dollar bars beside bars of equal time: evenness of traded value, tails of the returns and their
+    correlation from bar to bar."""
+    panel = staged_panel(spark, tables_dir)
+    dollar = stage(B.basket_dollar(panel), spark, "basket-dollar")
+    thresholds = _thresholds(spark, tables_dir, dollar)
+    by_value = B.bar_ids(dollar, thresholds).join(dollar.select("basket", "exchange_time", "dollar"), ["basket", "exchange_time"])
+    minutes = by_value.select("basket", F.lit("dollar").alias("scheme"), "exchange_time", F.col("bar_id").alias("bar"), "dollar")
+    by_time = clock_bars(dollar, thresholds).select("basket", F.lit("clock").alias("scheme"), "exchange_time", "bar", "dollar")
+    return sampling_quality(minutes.unionByName(by_time), panel)
+
+
+def bar_revision_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The finished dollar bars that differ between the vendor's first and latest values."""
+
+    def built(latest: bool) -> DataFrame:
+        landed = one_landing(_minutes(spark, tables_dir), latest)
+        panel = stage(C.clean_minutes(landed, _members(spark, tables_dir)), spark, "minute-panel")
+        return B.bars_only(_stats(spark, tables_dir, panel))
+
+    return compare_bars(built(latest=False), built(latest=True))

@@ -181,6 +181,46 @@ INCREMENTAL_DOLLAR_BARS_SQL = _with(*_MINUTE_CHAIN, DOLLAR, _TRAINING_THRESHOLDS
   basket, bar_id, tic, start_time, end_time,
   CAST(duration AS BIGINT) AS duration, open, high, low, close, volume, trade_count, avg_tick_size, vwap FROM bars"""
 
+BAR_SAMPLING_COMPARISON_SQL = _with(*_MINUTE_CHAIN, DOLLAR, THRESHOLDS, IDS) + """, minutes AS (
+  SELECT i.basket, 'dollar' AS scheme, i.exchange_time, i.bar_id AS bar, d.dollar
+  FROM ids i JOIN dollar d ON d.basket = i.basket AND d.exchange_time = i.exchange_time
+  UNION ALL
+  SELECT d.basket, 'clock', d.exchange_time,
+    (d.exchange_date - DATE '1970-01-01') * t.num_bars_per_day + g.minute_index * t.num_bars_per_day // 391, d.dollar
+  FROM dollar d JOIN thresholds t ON t.basket = d.basket JOIN grid g ON g.basket = d.basket AND g.exchange_time = d.exchange_time
+),
+made AS (SELECT basket, scheme, bar, sum(dollar) AS value, max(exchange_time) AS last FROM minutes GROUP BY ALL),
+moves AS (
+  SELECT m.basket, scheme, tic, bar, close / nullif(lag(close) OVER w, 0) - 1 AS ret
+  FROM made m JOIN panel p ON p.basket = m.basket AND p.exchange_time = m.last
+  WINDOW w AS (PARTITION BY m.basket, scheme, tic ORDER BY bar)
+),
+pairs AS (SELECT *, lag(ret) OVER (PARTITION BY basket, scheme, tic ORDER BY bar) AS before FROM moves),
+shape AS (
+  SELECT basket, scheme, kurtosis_pop(ret) AS kurtosis, corr(ret, before) AS autocorrelation FROM pairs GROUP BY ALL
+)
+SELECT v.basket, v.scheme, v.bars, v.value_cv, s.kurtosis, CASE WHEN isfinite(s.autocorrelation) THEN s.autocorrelation END AS autocorrelation
+FROM (SELECT basket, scheme, count(*) AS bars, stddev_samp(value) / avg(value) AS value_cv FROM made GROUP BY ALL) v
+JOIN shape s ON s.basket = v.basket AND s.scheme = v.scheme"""
+
+
+def _bars_of_landing(direction: str) -> str:
+    chosen = DEDUP.replace("ORDER BY chunk_start, fetched_at DESC", f"ORDER BY fetched_at {direction}, chunk_start {direction}")
+    return _with(*(chosen if part is DEDUP else part for part in _BAR_CHAIN), BARS) + "SELECT * FROM bars"
+
+
+_BAR_CHANGED = " OR ".join(
+    [f"o.{c} IS DISTINCT FROM n.{c}" for c in ("start_time", "end_time")]
+    + [
+        f"(o.{c} IS NULL) <> (n.{c} IS NULL) OR coalesce(abs(o.{c} - n.{c}) > 1e-9 * greatest(abs(o.{c}), abs(n.{c})), false)"
+        for c in ("open", "high", "low", "close", "volume", "trade_count", "avg_tick_size", "vwap")
+    ]
+)
+BAR_REVISION_COMPARISON_SQL = f"""SELECT basket, bar_id, tic,
+  CASE WHEN n.end_time IS NULL THEN 'removed' WHEN o.end_time IS NULL THEN 'added' WHEN {_BAR_CHANGED} THEN 'changed' ELSE 'same' END AS status,
+  o.end_time AS first_end, n.end_time AS revised_end, o.close AS first_close, n.close AS revised_close
+FROM ({_bars_of_landing("ASC")}) o FULL JOIN ({_bars_of_landing("DESC")}) n USING (basket, bar_id, tic)"""
+
 PARTICIPATION_RATE_SQL = _with(*_BAR_CHAIN) + """SELECT basket, exchange_time, tic, bar_id, close * volume AS dollar_vol,
   close * volume / nullif(sum(close * volume) OVER (PARTITION BY basket, bar_id), 0) AS rate
 FROM cells"""
@@ -526,6 +566,36 @@ SELECT d.run, d.days, s.cumulative_return AS strategy_return, i.cumulative_retur
 FROM (SELECT run, count(*) AS days FROM days GROUP BY run) d
 LEFT JOIN stats s ON s.path = 'strategy ' || d.run LEFT JOIN stats i ON i.path = 'index ' || d.run"""
 
+BACKTEST_GAIN_ATTRIBUTION_SQL = """WITH u AS (SELECT DISTINCT date, tic, close FROM daily_bars WHERE close IS NOT NULL),
+paid AS (SELECT f.*, p.close AS price FROM trade_fills f ASOF LEFT JOIN u p ON p.tic = f.tic AND p.date <= f.date),
+months AS (
+  SELECT run, last, unnest(generate_series(date_trunc('month', first), date_trunc('month', last), INTERVAL 1 MONTH)) AS start
+  FROM (SELECT run, min(date) AS first, max(date) AS last FROM trade_fills GROUP BY run)
+),
+cells AS (
+  SELECT m.run, t.tic, strftime(m.start, '%Y-%m') AS month, least(last_day(m.start), m.last) AS day
+  FROM months m JOIN (SELECT DISTINCT run, tic FROM trade_fills) t ON t.run = m.run
+),
+valued AS (
+  SELECT c.*, p.close AS price,
+    (SELECT coalesce(sum(f.shares), 0) FROM paid f WHERE f.run = c.run AND f.tic = c.tic AND f.date <= c.day) AS holding
+  FROM cells c ASOF LEFT JOIN u p ON p.tic = c.tic AND p.date <= c.day
+),
+flows AS (
+  SELECT run, tic, strftime(date, '%Y-%m') AS month, count(*) = count(price) AS complete,
+    sum(abs(shares * price)) AS traded, sum(shares * price) AS bought
+  FROM paid GROUP BY ALL
+),
+worths AS (
+  SELECT v.run, v.month, v.tic, v.holding, CASE WHEN v.holding = 0 THEN 0 ELSE v.holding * v.price END AS worth,
+    CASE WHEN f.run IS NULL THEN 0 WHEN f.complete THEN f.traded END AS traded,
+    CASE WHEN f.run IS NULL THEN 0 WHEN f.complete THEN f.bought END AS bought
+  FROM valued v LEFT JOIN flows f ON f.run = v.run AND f.tic = v.tic AND f.month = v.month
+)
+SELECT run, month, tic, traded, 0.001 * traded AS cost, holding,
+  worth - lag(worth, 1, 0) OVER (PARTITION BY run, tic ORDER BY month) - bought - 0.001 * traded AS gain
+FROM worths"""
+
 # ---------------------------------------------------------------- switching
 
 CURVES = "w AS (SELECT DISTINCT ensemble_id, candidate, step, account_value FROM switch_curves)"

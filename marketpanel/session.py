@@ -4,17 +4,17 @@ folder that jobs use to cut lineage and stage written tables."""
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "marketpanel", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with adaptive execution on and the UI off."""
+def local_session(shared: str, app: str = "marketpanel", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+    """A local session with adaptive execution on and the UI off, whose jobs stage tables below ``shared``."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.checkpoint.dir", shared)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -31,9 +31,8 @@ def local_session(app: str = "marketpanel", cores: str = "*", shuffle_partitions
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
-    On a local master with neither set, a fresh temporary folder is created and
-    registered; on a cluster an unset folder is an error, because a machine-local
-    folder would not survive the loss of an executor.
+    Neither being set is an error: a folder that only one machine sees would not survive the loss of an
+    executor.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -42,13 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="marketpanel-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
 def _ensure_context_dir(spark: SparkSession, path: str) -> None:
