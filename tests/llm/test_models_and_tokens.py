@@ -123,6 +123,23 @@ def test_packing_places_every_token_once(documents):
         assert sequence.length.sum().item().bit_count() == 1 and sequence.length.sum() <= 64
 
 
+def test_every_partition_has_the_mixture_of_all_documents(documents):
+    words = "one two three four five six seven eight nine ten "
+    docs = documents((0, words * 3_000, "long"), *((i, words * 10, "web") for i in range(1, 500)), *((i, words, None) for i in range(500, 1000)))
+    encoder = tokenizer_path("byte_bpe_50k.json")
+    pieces = packing.pack_documents(docs, encoder, sequence_tokens=256, partition_tokens=8_000).toPandas()
+    pieces["source"] = pieces["source"].fillna("none")
+    by_sequence = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = by_sequence[by_sequence.sum(axis=1) == 256]
+    assert len(full) > 300
+    shares = by_sequence.sum() / by_sequence.sum().sum()
+    assert ((full / 256 - shares).abs() < 0.04).all(axis=None)
+    for _, own in pieces.sort_values("start").groupby("doc_id"):
+        ends = own["start"] + own["length"]
+        assert own["start"].iloc[0] == 0 and ends.iloc[-1] == own["doc_tokens"].iloc[0]
+        assert (ends.iloc[:-1].to_numpy() == own["start"].iloc[1:].to_numpy()).all()
+
+
 def test_packing_keeps_the_mixture(documents):
     docs = documents(*((i, "word " * 40, "a" if i < 150 else "b") for i in range(200)))
     pieces = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), sequence_tokens=256).toPandas()
