@@ -23,8 +23,9 @@ CHUNK, OVERLAP = 256, 32
 WIDTH, STRIDE, FILTERS, UNITS = 8, 2, 16, 16
 #: Chunks whose responses are in memory at once.
 AT_ONCE = 1_024
-#: Labelled texts to train on, and how many chunks of each (spread over the text) a training step sees.
-TRAINING_TEXTS, TRAINING_CHUNKS = 4_000, 12
+#: Labelled texts to train on, and the most bytes that one of them may have. Training sees the whole of
+#: each; longer texts take no part in it, which bounds what the driver holds to 64 MB.
+TRAINING_TEXTS, TRAINING_BYTES = 4_000, 16_000
 
 
 def chunks_of(text: str) -> np.ndarray:
@@ -92,7 +93,6 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 6
         net.weights[:], net.offset = 0, float(np.log(rate / (1 - rate)))
         return net
     chunks = [chunks_of(t) for t in texts]
-    chunks = [c[np.linspace(0, len(c) - 1, min(len(c), TRAINING_CHUNKS)).astype(int)] for c in chunks]
     importance = np.where(labels > 0, 0.5 / rate, 0.5 / (1 - rate))
     values = [net.filters, net.bias, net.units, net.unit_bias, net.weights, np.zeros(1, np.float32)]
     means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
@@ -136,7 +136,8 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 6
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; a quarter of them is held out of training."""
     docs, labels = read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
-    model = train(*sampled_texts(docs, labels.where(fold(4) != 2), "quality", TRAINING_TEXTS))
+    short = docs.where(F.octet_length("text") <= TRAINING_BYTES)
+    model = train(*sampled_texts(short, labels.where(fold(4) != 2), "quality", TRAINING_TEXTS))
     return with_scores(docs.select("doc_id", "text"), model).select(
         "doc.doc_id", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     ).select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
