@@ -36,6 +36,12 @@ WORDS_PER_GRAM = 1_000
 TIMES_AS_COMMON = 10
 
 
+def word_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` staged for joins that are sorted and merged. The files of a word list are so much smaller than
+    its rows in memory that Spark would otherwise take it for small and collect it for a broadcast."""
+    return staged(df, name).hint("merge")
+
+
 def words_of(docs: DataFrame) -> DataFrame:
     """(doc_id, word): every run of letters of every text, with A-Z in lower case. A null text has none."""
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run"))
@@ -99,7 +105,7 @@ def near_words(words: DataFrame) -> DataFrame:
         AND (x.missing < y.missing OR (x.missing = y.missing AND x.missing < (x.id < y.id)))
     """)).select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).distinct()
     texts = words.select(F.col("id").alias("other"), F.col("word").alias("other_word"))
-    near = staged(pairs.join(words, "id").join(texts, "other").where(F.levenshtein("word", "other_word", 1) == 1).select("id", "other"), "near-words")
+    near = word_table(pairs.join(words, "id").join(texts, "other").where(F.levenshtein("word", "other_word", 1) == 1).select("id", "other"), "near-words")
     return near.select(F.col("id").alias("a"), F.col("other").alias("b")).union(near.select("other", "id"))
 
 
@@ -110,7 +116,7 @@ def with_roots(links: DataFrame, most: int) -> DataFrame:
     Each round doubles the steps taken."""
     found = links.withColumn("root", F.col("form"))
     for _ in range(len(str(most)).bit_length()):
-        found = staged(found, "roots")
+        found = word_table(found, "roots")
         onward = found.select(F.col("word").alias("root"), F.col("root").alias("further"))
         found = found.join(onward, "root", "left").select("word", "form", F.coalesce("further", "root").alias("root"))
     return found
@@ -126,13 +132,13 @@ def spelling_variants(found: DataFrame) -> DataFrame:
     columns are ignored; without words there are no rows.
     """
     counts = found.where(F.length("word") >= LEAST_LETTERS).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
-    words = staged(counts.select(F.monotonically_increasing_id().alias("id"), "word", "n"), "words")
+    words = word_table(counts.select(F.monotonically_increasing_id().alias("id"), "word", "n"), "words")
     partner = words.select(F.col("id").alias("b"), F.struct((-F.col("n")).alias("n"), "word").alias("partner"))
     best = near_words(words.select("id", "word")).join(partner, "b").groupBy(F.col("a").alias("id")).agg(
         F.count("*").alias("n_near"), F.min("partner").alias("best")
     )
     common = -F.col("best.n") >= TIMES_AS_COMMON * F.col("n")
-    judged = staged(words.join(best, "id", "left").select(
+    judged = word_table(words.join(best, "id", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(common, F.col("best.word")).alias("form"), F.when(common, -F.col("best.n")).alias("form_n"),
     ), "forms")

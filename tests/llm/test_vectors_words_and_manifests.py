@@ -90,6 +90,17 @@ def test_spelling_variants_against_all_pairs(spark, monkeypatch, share):
     assert any(r.root != (r.form or r.word) for r in found)
 
 
+def test_word_lists_are_not_sent_whole_to_every_machine(spark, monkeypatch, capsys):
+    """The files of a long word list can be small enough for Spark to broadcast it, which takes many times as much memory."""
+    staged = spelling.staged
+    monkeypatch.setattr(spelling, "staged", lambda df, name: (df.explain(), staged(df, name))[1])
+    rows = [("wordabcd",)] * 30 + [("wordabcx",)] * 2
+    found = spelling.spelling_variants(spark.createDataFrame(rows, "word string"))
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_words_of_odd_rows(clashing, documents):
     assert {r.word for r in spelling.words_of(documents((1, "Été Ab1cD\nÀ-b"), (2, None))).collect()} == {"Été", "ab", "cd", "À", "b"}
     found = spelling.spelling_variants(spelling.words_of(clashing)).collect()
