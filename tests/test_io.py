@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketpanel.operators.clean import chunk_dedup
+from marketpanel.plans.ingest import incremental_minute_ingest_job
 from marketpanel.plans.sql import INCREMENTAL_DOLLAR_BARS_SQL
 from marketpanel.schemas import BASKET_REQUESTS, MINUTE_BARS
 from marketpanel.sources.files import read_panel, write_panel
@@ -174,6 +175,18 @@ def test_streaming_upsert_survives_a_restart(spark, data_root, scratch_dir):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_streamed_table_may_be_a_file_or_a_folder(spark, data_root, scratch_dir):
+    """Other tables beside it, and a file with a similar name, are not read."""
+    rows = read_table(spark, os.path.join(data_root, "odd"), "minute_bars")
+    expected = sorted(chunk_dedup(rows).collect())
+    assert expected
+    tables = os.path.join(scratch_dir, "tables")
+    rows.repartition(3).write.parquet(os.path.join(tables, "minute_bars.parquet"))
+    rows.withColumn("symbol", F.lit("OTHER")).coalesce(1).write.parquet(os.path.join(tables, "old_minute_bars.parquet"))
+    for source in (tables, os.path.join(data_root, "odd")):
+        assert sorted(incremental_minute_ingest_job(spark, source).collect()) == expected
+
+
 def test_streamed_bars_do_not_depend_on_order_or_restarts(spark, data_root, scratch_dir):
     tables = os.path.join(data_root, "sf0.001")
     table = pq.read_table(os.path.join(tables, "minute_bars.parquet"))
