@@ -10,12 +10,14 @@ without a second pass over the minutes.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.measures import measure_columns
 from marketpanel.functions.timecols import bar_date_text, weekday_embedding
+from marketpanel.operators.clean import every_minute
 from marketpanel.sources.universe import DEFAULT_BARS_PER_DAY
 
 BAR_COLUMNS = (
@@ -81,7 +83,7 @@ def bar_ids(dollar: DataFrame, thresholds: DataFrame) -> DataFrame:
         Window.unboundedPreceding, 0
     )
     running = (
-        dollar.join(thresholds.select("basket", "threshold"), "basket")
+        dollar.join(F.broadcast(thresholds.select("basket", "threshold")), "basket")  # one row for each basket
         .withColumn("__in_day", F.sum("dollar").over(within))
         .join(offsets, ["basket", "exchange_date"])
         .withColumn("running", F.col("offset") + F.col("__in_day"))
@@ -102,6 +104,19 @@ def attach_bar_ids(panel: DataFrame, ids: DataFrame) -> DataFrame:
     return panel.join(ids.select("basket", "exchange_time", "bar_id"), ["basket", "exchange_time"])
 
 
+def attach_to_runs(runs: DataFrame, minutes: DataFrame, columns: Sequence[str] = ("bar_id",)) -> DataFrame:
+    """:func:`attach_bar_ids` for a panel in runs of minutes (:func:`minute_runs`): its cells with ``columns``
+    of ``minutes``, which has every session minute of the accepted baskets.
+
+    A basket's day meets its minutes before they are made, so the cells are neither shuffled nor sorted.
+    The hint keeps the ids, which grow with the dates, from being sent to every machine."""
+    sorted_minutes = F.sort_array(F.collect_list(F.struct("exchange_time", *columns))).alias("__minutes")
+    days = minutes.groupBy("basket", "exchange_date").agg(sorted_minutes).select(
+        "basket", "exchange_date", *[F.col(f"__minutes.{c}").alias(c) for c in columns]
+    )
+    return every_minute(runs.join(days.hint("shuffle_hash"), ["basket", "exchange_date"]), by_minute=columns)
+
+
 def bar_cell_stats(cells: DataFrame) -> DataFrame:
     """One row per (basket, bar_id, tic): the bar's OHLCV columns plus partial sums
     (``__sd``, ``__sd2``, ``__spd``, ``__n``, ``__mean``, ``__m2``) for the pooled bar features."""
@@ -165,14 +180,18 @@ def bar_features(stats: DataFrame) -> DataFrame:
     )
 
 
+def bar_totals(cells: DataFrame) -> DataFrame:
+    """(basket, bar_id, bar_total): close × volume summed over each bar's cells."""
+    return cells.groupBy("basket", "bar_id").agg(F.sum(F.col("close") * F.col("volume")).alias("bar_total"))
+
+
 def participation_rate(cells: DataFrame) -> DataFrame:
     """(basket, exchange_time, tic, bar_id, dollar_vol, rate): the cell's close × volume over its
-    bar's total (null when that total is 0)."""
+    ``bar_total`` (null when that total is 0)."""
     d = cells.withColumn("dollar_vol", F.col("close") * F.col("volume"))
-    totals = d.groupBy("basket", "bar_id").agg(F.sum("dollar_vol").alias("__bar_total"))
-    return d.join(totals, ["basket", "bar_id"]).select(
+    return d.select(
         "basket", "exchange_time", "tic", "bar_id", "dollar_vol",
-        F.try_divide(F.col("dollar_vol"), F.when(F.col("__bar_total") != 0, F.col("__bar_total"))).alias("rate"),
+        F.try_divide(F.col("dollar_vol"), F.when(F.col("bar_total") != 0, F.col("bar_total"))).alias("rate"),
     )
 
 

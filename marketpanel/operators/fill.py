@@ -121,10 +121,13 @@ def null_cells(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return total
 
 
-def counting_nulls(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Observation]:
-    """``df``, and the number of its null cells in ``columns``, which is known once ``df`` was written."""
+def counting_nulls(df: DataFrame, columns: Sequence[str], times: Column | None = None) -> tuple[DataFrame, Observation]:
+    """``df``, and the number of its null cells in ``columns``, which is known once ``df`` was written.
+
+    With ``times``, each row counts as so many."""
     seen = Observation()
-    return df.observe(seen, null_cells(df, columns).alias("nulls")), seen
+    nulls = null_cells(df, columns) if times is None else F.sum(times * sum(F.col(c).isNull().cast("long") for c in columns))
+    return df.observe(seen, nulls.alias("nulls")), seen
 
 
 def assert_none_counted(seen: Observation, what: str) -> None:
