@@ -6,6 +6,8 @@ stale values. A later landing of the same minutes, in any chunk, shows it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,15 +50,15 @@ def revision_audit(bars: DataFrame) -> DataFrame:
     )
 
 
-def one_landing(bars: DataFrame, latest: bool) -> DataFrame:
+def one_landing(bars: DataFrame, latest: bool, keep: Sequence[str] = ()) -> DataFrame:
     """Each (basket, symbol, timestamp) as it was landed first, or as it was landed last.
 
-    Rows that were landed together are taken by their chunk_start in the same direction."""
-    key = ["basket", "symbol", "timestamp"]
+    Rows that were landed together are taken by their chunk_start in the same direction. ``keep`` is
+    that of :func:`chunk_dedup`, in whose place this can stand."""
+    key = ["basket", "symbol", "timestamp", *keep]
     pick = F.max_by if latest else F.min_by
-    rest = [c for c in bars.columns if c not in key]
-    chosen = pick(F.struct(*rest), F.struct("fetched_at", "chunk_start"))
-    return bars.groupBy(*key).agg(chosen.alias("__row")).select(*key, "__row.*").select(*bars.columns)
+    chosen = pick(F.struct(*PRICE_COLUMNS), F.struct("fetched_at", "chunk_start"))
+    return bars.groupBy(*key).agg(chosen.alias("__row")).select(*key, "__row.*")
 
 
 def compare_bars(first: DataFrame, revised: DataFrame, tolerance: float = 1e-9) -> DataFrame:
