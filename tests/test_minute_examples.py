@@ -3,6 +3,7 @@ for the tests)."""
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timezone
 
 import pytest
@@ -12,6 +13,7 @@ from marketpanel.operators import bars as B
 from marketpanel.operators import clean as C
 from marketpanel.operators.fill import assert_none_counted, counting_nulls
 from marketpanel.operators.frames import date_ticker_frame
+from marketpanel.plans import minute
 from marketpanel.schemas import BASKET_MEMBERS, MINUTE_BARS
 
 UTC = timezone.utc
@@ -241,3 +243,16 @@ def test_bars_off_the_full_minute_belong_to_no_grid_minute(spark):
     assert panel.where("tic = 'AAA' and close <> 10").count() == 0
     nulls = {(r["tic"], r["column_name"]): r["nulls"] for r in C.null_audit(session, who).collect()}
     assert nulls["AAA", "close"] == 2 * C.SESSION_MINUTES - 1 and nulls["BBB", "close"] == 2 * C.SESSION_MINUTES
+
+
+@pytest.mark.parametrize("job", [minute.aggregate_bars_job, minute.participation_rate_job, minute.bar_revision_comparison_job])
+def test_minutes_are_summed_before_anything_is_shuffled(spark, data_root, monkeypatch, capsys, job):
+    """Of the steps above the one that makes the minutes, no shuffle or sort comes before a partial sum."""
+    stage = minute.stage
+    monkeypatch.setattr(minute, "stage", lambda df, *args: (df.explain(), stage(df, *args))[1])
+    job(spark, os.path.join(data_root, "sf0.001")).explain()
+    plans = [p.split("Generate explode(sequence(first_minute")[0] for p in capsys.readouterr().out.split("== Physical Plan ==") if "explode(sequence(first_minute" in p]
+    assert len(plans) >= 2
+    for plan in plans:
+        unsummed = plan[plan.rfind("partial_") + 1 :]
+        assert "Exchange" not in unsummed and "Sort " not in unsummed
