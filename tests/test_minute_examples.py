@@ -4,6 +4,7 @@ for the tests)."""
 from __future__ import annotations
 
 import os
+import re
 from datetime import date, datetime, timezone
 
 import pytest
@@ -14,7 +15,7 @@ from marketpanel.operators import clean as C
 from marketpanel.operators.fill import assert_none_counted, counting_nulls
 from marketpanel.operators.frames import date_ticker_frame
 from marketpanel.plans import minute
-from marketpanel.schemas import BASKET_MEMBERS, MINUTE_BARS
+from marketpanel.schemas import BASKET_MEMBERS, MINUTE_BARS, PRICE_COLUMNS
 
 UTC = timezone.utc
 
@@ -256,3 +257,18 @@ def test_minutes_are_summed_before_anything_is_shuffled(spark, data_root, monkey
     for plan in plans:
         unsummed = plan[plan.rfind("partial_") + 1 :]
         assert "Exchange" not in unsummed and "Sort " not in unsummed
+
+
+def test_bar_frame_brings_each_series_together_once(spark):
+    """Also when the pooled features are too many to be sent to every machine."""
+    cells = spark.createDataFrame(
+        [("b", 0, "AAA", datetime(2025, 2, 3, 9, 30), *[1.0] * len(PRICE_COLUMNS))],
+        "basket string, bar_id long, tic string, exchange_time timestamp_ntz, " + ", ".join(f"{c} double" for c in PRICE_COLUMNS),
+    )
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = minute.bar_frame(B.bar_cell_stats(cells))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"Exchange hashpartitioning\(basket#\d+, tic#\d+, \d+\)", plan)) == 1
